@@ -94,13 +94,15 @@ def arrival_code_rules(code_lists: DataFrame, ports: DataFrame) -> list[CodeRule
     ]
 
 
-def build_arrival_fact(arrivals: DataFrame, code_lists: DataFrame, ports: DataFrame) -> DataFrame:
+def build_arrival_fact(arrivals: DataFrame, code_lists: DataFrame, ports: DataFrame,
+                       keep: tuple[str, ...] = ()) -> DataFrame:
     """The arrival fact: one row per staged row, numbers narrowed, six codes conformed, four dates decoded.
 
     The lookups are broadcast after a size check, so the fact is scanned once
-    and never shuffled.
+    and never shuffled.  Columns named in ``keep`` are carried through after
+    the fact's own columns.
     """
-    staged = arrivals.select(*schemas.ARRIVAL_COLUMNS)
+    staged = arrivals.select(*schemas.ARRIVAL_COLUMNS, *keep)
     conformed = conform_codes(staged, arrival_code_rules(code_lists, ports))
     derived = {
         "cicid": F.col("cicid").cast("int"),
@@ -115,7 +117,8 @@ def build_arrival_fact(arrivals: DataFrame, code_lists: DataFrame, ports: DataFr
         "dtaddto": guarded_date("dtaddto"),
         "admnum": F.col("admnum").cast("bigint"),
     }
-    return conformed.select(*[derived[c].alias(c) if c in derived else F.col(c) for c in schemas.ARRIVAL_COLUMNS])
+    columns = [derived[c].alias(c) if c in derived else F.col(c) for c in schemas.ARRIVAL_COLUMNS]
+    return conformed.select(*columns, *keep)
 
 
 def build_city_demographics(cities: DataFrame) -> DataFrame:

@@ -14,6 +14,11 @@ from pyspark.sql import types as T
 
 from tern import schemas
 
+# Read-side null marker that no field holds.  The CSV parser hands an empty
+# unquoted field to Spark as this marker (so it becomes NULL) and a quoted
+# empty field as '', which keeps the two apart.
+_UNQUOTED_EMPTY = "\u0000"
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One Parquet table ``<data_dir>/<name>.parquet``."""
@@ -33,7 +38,7 @@ def read_csv_typed(spark: SparkSession, path: str, schema: T.StructType, sep: st
         .option("sep", sep)
         .option("quote", '"')
         .option("escape", '"')
-        .option("nullValue", "")
+        .option("nullValue", _UNQUOTED_EMPTY)
         .option("emptyValue", "")
         .option("mode", "FAILFAST")
         .option("enforceSchema", True)
