@@ -20,10 +20,15 @@ HOUR_MS = 3_600_000
 PROFILED_COLUMNS = ["length", "itemInSession", "sessionId", "status", "ts"]
 
 
+def hourly_plays(log: DataFrame) -> DataFrame:
+    """Song plays per UTC hour of day (unordered; also usable on a stream)."""
+    plays = log.where(F.col("page") == SONG_PAGE).groupBy(epoch_hour_of_day("ts").alias("hour"))
+    return plays.agg(F.count(F.lit(1)).alias("plays"))
+
+
 def plays_per_hour(log: DataFrame) -> DataFrame:
     """Song plays per UTC hour of day, in hour order."""
-    plays = log.where(F.col("page") == SONG_PAGE).groupBy(epoch_hour_of_day("ts").alias("hour"))
-    return plays.agg(F.count(F.lit(1)).alias("plays")).orderBy("hour")
+    return hourly_plays(log).orderBy("hour")
 
 
 def label_downgrade_phases(log: DataFrame, bucket_width: int = HOUR_MS) -> DataFrame:

@@ -88,8 +88,18 @@ def read_csv_untyped(spark: SparkSession, path: str, sep: str = ",", header: boo
 
 
 def read_csv_inferred(spark: SparkSession, path: str, sep: str = ",") -> DataFrame:
-    """CSV with column types inferred from the data (one extra pass over the files)."""
-    return spark.read.option("header", True).option("sep", sep).option("inferSchema", True).csv(path)
+    """CSV with column types inferred from the data (one extra pass over the files).
+
+    Whole-number columns are widened to bigint, as JSON inference does, so an
+    id column keeps one type whether or not this batch holds a value beyond
+    32 bits.  A column with any value that is not a number or timestamp stays text.
+    """
+    df = spark.read.option("header", True).option("sep", sep).option("inferSchema", True).csv(path)
+    return df.select(*[
+        F.col(f.name).cast("bigint").alias(f.name) if isinstance(f.dataType, (T.IntegerType, T.ShortType))
+        else F.col(f.name)
+        for f in df.schema.fields
+    ])
 
 
 def read_parquet_tree(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:

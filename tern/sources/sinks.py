@@ -20,7 +20,8 @@ def write_csv_new(df: DataFrame, path: str, sep: str = ",") -> None:
     """Write CSV files with a header into a folder that must not exist yet.
 
     Quotes are doubled inside quoted fields; NULL is written as an empty
-    unquoted field and '' as a quoted empty field, so both survive a round trip.
+    unquoted field and '' as a quoted empty field, so both survive a round trip;
+    leading and trailing blanks are written as they are.
     If the folder exists the write fails and leaves it untouched.
     """
     (
@@ -31,5 +32,7 @@ def write_csv_new(df: DataFrame, path: str, sep: str = ",") -> None:
         .option("escape", '"')
         .option("nullValue", "")
         .option("emptyValue", '""')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )

@@ -45,6 +45,8 @@ def _has_icu(con) -> bool:
 
 
 def _norm(v):
+    if hasattr(v, "asDict"):
+        v = v.asDict()
     if isinstance(v, float):
         if math.isnan(v):
             return ("nan",)
