@@ -34,57 +34,63 @@ def bounded_broadcast(small: DataFrame, max_rows: int = MAX_BROADCAST_ROWS, know
 
 @dataclass(frozen=True)
 class CodeRule:
-    """How one coded column is conformed against a lookup.
+    """How one coded column is conformed against a code list.
 
-    ``value`` is the staged column, ``match`` the expression of it compared
-    with the lookup code, ``code`` the matching expression over the lookup's
-    ``code`` column, ``keep`` the value written when the code is found and
-    ``default`` the value written otherwise (NULL codes included).
-    ``small`` records whether the lookup passed the broadcast size check.
+    ``list_name`` selects the list in the combined lookup, ``key`` is the
+    staged column normalised the same way as that list's codes, ``keep`` the
+    value written when the code is listed and ``default`` the value written
+    otherwise (NULL codes included).
     """
 
     column: str
-    lookup: DataFrame
-    match: Column
-    code: Column
+    list_name: str
+    key: Column
     keep: Column
     default: Column
-    small: bool = True
 
 
-def conform_codes(df: DataFrame, rules: Sequence[CodeRule]) -> DataFrame:
-    """Replace each coded column by its value when listed in its lookup, else by the rule's default.
+def _flag_joins(df: DataFrame, lookup: DataFrame, rules: Sequence[CodeRule], small: bool | None) -> DataFrame:
+    """Left-join ``lookup`` (list_name, key; distinct) once per rule, adding a boolean ``__hit_<i>``.
 
-    Lookup codes are de-duplicated before the join, so a code listed twice
-    never multiplies fact rows.  Each lookup is a small checked broadcast and
-    the fact side is never shuffled.  A lookup that failed its size check is
-    joined with a shuffle instead.
+    Every join reads the very same lookup relation, so Spark builds its
+    broadcast once and reuses it; the join condition picks the rule's list.
+    ``small`` True forces a broadcast (the caller has checked the size),
+    False forbids it, None leaves the choice to Spark's size-based planning.
     """
+    table = F.broadcast(lookup) if small else lookup
     out = df
-    replacements: dict[str, Column] = {}
     for i, rule in enumerate(rules):
-        key, hit = f"__code_{i}", f"__hit_{i}"
-        codes = rule.lookup.select(rule.code.alias(key)).where(F.col(key).isNotNull()).distinct()
-        codes = bounded_broadcast(codes.withColumn(hit, F.lit(True)), known_small=rule.small)
-        out = out.join(codes, rule.match == F.col(key), "left")
-        replacements[rule.column] = F.when(F.col(hit), rule.keep).otherwise(rule.default)
-    cols = [replacements[c].alias(c) if c in replacements else F.col(c) for c in df.columns]
-    return out.select(*cols)
+        side = table.select(F.col("list_name").alias(f"__l_{i}"), F.col("key").alias(f"__k_{i}"),
+                            F.lit(True).alias(f"__hit_{i}"))
+        cond = (F.col(f"__l_{i}") == F.lit(rule.list_name)) & (F.col(f"__k_{i}") == rule.key)
+        out = out.join(side, cond, "left").drop(f"__l_{i}", f"__k_{i}")
+    return out
 
 
-def match_flags(df: DataFrame, rules: Sequence[CodeRule]) -> DataFrame:
-    """Add a boolean ``<column>__listed`` per rule: whether the staged value is in its lookup."""
-    out = df
-    for i, rule in enumerate(rules):
-        key, hit = f"__code_{i}", f"__hit_{i}"
-        codes = rule.lookup.select(rule.code.alias(key)).where(F.col(key).isNotNull()).distinct()
-        codes = bounded_broadcast(codes.withColumn(hit, F.lit(True)), known_small=rule.small)
-        out = (
-            out.join(codes, rule.match == F.col(key), "left")
-            .withColumn(f"{rule.column}__listed", F.coalesce(F.col(hit), F.lit(False)))
-            .drop(key, hit)
-        )
-    return out
+def conform_codes(df: DataFrame, lookup: DataFrame, rules: Sequence[CodeRule],
+                  small: bool | None = None) -> DataFrame:
+    """Replace each coded column by its value when listed, else by the rule's default.
+
+    ``lookup`` holds distinct (list_name, key) pairs, so a code listed twice
+    never multiplies rows.  By default Spark decides how to join: a lookup
+    whose estimated size is under ``spark.sql.autoBroadcastJoinThreshold`` is
+    broadcast once (and adaptive execution re-checks the measured size), so
+    the fact side is never shuffled; a larger lookup is joined with a shuffle.
+    """
+    joined = _flag_joins(df, lookup, rules, small)
+    replacements = {
+        rule.column: F.when(F.col(f"__hit_{i}"), rule.keep).otherwise(rule.default) for i, rule in enumerate(rules)
+    }
+    return joined.select(*[replacements[c].alias(c) if c in replacements else F.col(c) for c in df.columns])
+
+
+def match_flags(df: DataFrame, lookup: DataFrame, rules: Sequence[CodeRule],
+                small: bool | None = None) -> DataFrame:
+    """Add a boolean ``<column>__listed`` per rule: whether the staged value is in its list."""
+    joined = _flag_joins(df, lookup, rules, small)
+    flags = [F.coalesce(F.col(f"__hit_{i}"), F.lit(False)).alias(f"{rule.column}__listed")
+             for i, rule in enumerate(rules)]
+    return joined.select(*df.columns, *flags)
 
 
 def pivot_sum(

@@ -5,8 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tern.operators.relational import bounded_broadcast, exact_median, match_flags, top_k
-from tern.plans.warehouse import AIRPORT_DIMENSION_SQL, ARRIVAL_FACT_SQL, arrival_code_rules, lookup
+from tern.operators.relational import exact_median, match_flags, top_k
+from tern.plans.warehouse import (
+    AIRPORT_DIMENSION_SQL,
+    ARRIVAL_FACT_SQL,
+    arrival_code_rules,
+    code_lookup,
+    lookup,
+)
 
 CODED_COLUMNS = ["i94cit", "i94res", "i94port", "i94mode", "i94addr", "i94visa"]
 
@@ -27,14 +33,15 @@ def arrivals_by_port_month(fact: DataFrame, ports: DataFrame) -> DataFrame:
     """Records and travellers per conformed port and arrival year and month, with the port's name.
 
     The fact is aggregated first (partial aggregation absorbs a hot port), and
-    only the small result meets the port list.
+    only the small result meets the port list; adaptive execution broadcasts
+    whichever side its measured size allows.
     """
     volumes = _volumes(
         fact.select("i94port", F.year("arrdate").alias("arrival_year"),
                     F.month("arrdate").alias("arrival_month"), "count"),
         ["i94port", "arrival_year", "arrival_month"],
     )
-    names = bounded_broadcast(port_names(ports))
+    names = port_names(ports)
     joined = volumes.join(names, F.rtrim(volumes["i94port"]) == names["__port"], "left")
     return joined.select("i94port", "port_name", "arrival_year", "arrival_month", "records", "travellers")
 
@@ -47,7 +54,7 @@ def arrivals_by_residence_and_visa(fact: DataFrame, code_lists: DataFrame) -> Da
         rows = lookup(code_lists, list_name).select(
             F.col("code").try_cast("int").alias(f"__{alias}"), F.col("label").alias(alias)
         ).where(F.col(f"__{alias}").isNotNull())
-        return bounded_broadcast(rows.groupBy(f"__{alias}").agg(F.min(alias).alias(alias)))
+        return rows.groupBy(f"__{alias}").agg(F.min(alias).alias(alias))
 
     country, visa = labels("country", "country_label"), labels("visa", "visa_label")
     joined = volumes.join(country, volumes["i94res"] == country["__country_label"], "left").join(
@@ -70,8 +77,7 @@ def unknown_code_rates(arrivals: DataFrame, code_lists: DataFrame, ports: DataFr
 
     One scan with six broadcast membership flags and one aggregation.
     """
-    rules = arrival_code_rules(code_lists, ports)
-    flagged = match_flags(arrivals.select(*CODED_COLUMNS), rules)
+    flagged = match_flags(arrivals.select(*CODED_COLUMNS), code_lookup(code_lists, ports), arrival_code_rules())
     parts = []
     for c in CODED_COLUMNS:
         nulls = F.count_if(F.col(c).isNull())
@@ -150,7 +156,7 @@ def port_city_climate(fact: DataFrame, ports: DataFrame, temperatures: DataFrame
     climate = temperatures.where(F.col("country") == "United States").groupBy(
         F.lower(F.trim("city")).alias("__city"), F.month("dt").alias("__month")
     ).agg(F.avg("average_temperature").alias("mean_temperature"))
-    with_city = volumes.join(bounded_broadcast(cities), F.rtrim(volumes["i94port"]) == F.col("__port"), "inner")
+    with_city = volumes.join(cities, F.rtrim(volumes["i94port"]) == F.col("__port"), "inner")
     joined = with_city.join(
         climate,
         (F.lower(F.trim(with_city["us_city"])) == climate["__city"]) & (with_city["month"] == climate["__month"]),

@@ -19,7 +19,7 @@ from tern.functions import (
     signed_degrees,
     split_coordinate,
 )
-from tern.operators.relational import CodeRule, conform_codes, exact_median, fits_broadcast, pivot_sum
+from tern.operators.relational import CodeRule, conform_codes, exact_median, pivot_sum
 
 # Region of US airports whose state is not assigned; such rows are left out of the dimension.
 UNASSIGNED_US_REGION = "US-U-A"
@@ -68,28 +68,47 @@ def lookup(code_lists: DataFrame, list_name: str) -> DataFrame:
     return code_lists.where(F.col("list_name") == F.lit(list_name))
 
 
-def arrival_code_rules(code_lists: DataFrame, ports: DataFrame) -> list[CodeRule]:
+# Code lists whose codes are numbers, compared with the staged doubles by value.
+NUMERIC_LISTS = ("country", "mode", "visa")
+PORT_LIST = "port"
+
+
+def numeric_code_key(value) -> F.Column:
+    """A number (or numeric text) as canonical text, so '100' and 100.0 compare equal and 1.5 matches no code."""
+    return value.try_cast("double").cast("string")
+
+
+def code_lookup(code_lists: DataFrame, ports: DataFrame) -> DataFrame:
+    """All codes of all lists as distinct (list_name, key) pairs, normalised for matching.
+
+    Numeric lists are keyed by canonical number text, state codes exactly,
+    port ids without trailing blanks.  Port ids form the list 'port'.
+    """
+    numeric = code_lists.where(F.col("list_name").isin(*NUMERIC_LISTS)).select(
+        "list_name", numeric_code_key(F.col("code")).alias("key"))
+    states = lookup(code_lists, "state").select("list_name", F.col("code").alias("key"))
+    port_ids = ports.select(F.lit(PORT_LIST).alias("list_name"), F.rtrim("id").alias("key"))
+    return numeric.unionByName(states).unionByName(port_ids).where(F.col("key").isNotNull()).distinct()
+
+
+def arrival_code_rules() -> list[CodeRule]:
     """The six conformance rules of the arrival fact.
 
-    Numeric codes are matched on the staged double, so 1.5 matches nothing and
-    only then narrowed; port ids match ignoring trailing blanks; state codes
-    match exactly.
+    Numeric codes are matched on the staged double, so 1.5 matches nothing,
+    and only then narrowed; port ids match ignoring trailing blanks; state
+    codes match exactly.
     """
-    numeric_code = F.col("code").try_cast("double")
-    lists_small, ports_small = fits_broadcast(code_lists), fits_broadcast(ports)
 
     def numeric(column: str, list_name: str, default: int) -> CodeRule:
-        return CodeRule(column, lookup(code_lists, list_name), F.col(column), numeric_code,
-                        F.col(column).cast("smallint"), F.lit(default).cast("smallint"), lists_small)
+        return CodeRule(column, list_name, numeric_code_key(F.col(column)),
+                        F.col(column).cast("smallint"), F.lit(default).cast("smallint"))
 
     return [
         numeric("i94cit", "country", DEFAULT_COUNTRY),
         numeric("i94res", "country", DEFAULT_COUNTRY),
-        CodeRule("i94port", ports, F.rtrim(F.col("i94port")), F.rtrim(F.col("id")),
-                 F.col("i94port"), F.lit(DEFAULT_PORT), ports_small),
+        CodeRule("i94port", PORT_LIST, F.rtrim(F.col("i94port")), F.col("i94port"), F.lit(DEFAULT_PORT)),
         numeric("i94mode", "mode", DEFAULT_MODE),
-        CodeRule("i94addr", lookup(code_lists, "state"), F.col("i94addr"), F.col("code"),
-                 F.col("i94addr"), F.lit(DEFAULT_STATE), lists_small),
+        CodeRule("i94addr", "state", F.col("i94addr"), F.col("i94addr"), F.lit(DEFAULT_STATE)),
         numeric("i94visa", "visa", DEFAULT_VISA),
     ]
 
@@ -98,12 +117,13 @@ def build_arrival_fact(arrivals: DataFrame, code_lists: DataFrame, ports: DataFr
                        keep: tuple[str, ...] = ()) -> DataFrame:
     """The arrival fact: one row per staged row, numbers narrowed, six codes conformed, four dates decoded.
 
-    The lookups are broadcast after a size check, so the fact is scanned once
-    and never shuffled.  Columns named in ``keep`` are carried through after
-    the fact's own columns.
+    All code lists are combined into one small lookup, which Spark's
+    size-checked planning broadcasts once and reuses for the six joins, so
+    the fact is scanned once and never shuffled.  Columns named in ``keep`` are carried through
+    after the fact's own columns.
     """
     staged = arrivals.select(*schemas.ARRIVAL_COLUMNS, *keep)
-    conformed = conform_codes(staged, arrival_code_rules(code_lists, ports))
+    conformed = conform_codes(staged, code_lookup(code_lists, ports), arrival_code_rules())
     derived = {
         "cicid": F.col("cicid").cast("int"),
         "i94yr": F.col("i94yr").cast("smallint"),
