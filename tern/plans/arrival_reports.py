@@ -181,10 +181,17 @@ def approx_visit_age_quantiles(fact: DataFrame, accuracy: int = 10_000) -> DataF
     )
 
 
-def approx_distinct_admissions(arrivals: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct admission numbers per staged port value (HyperLogLog++, relative error ``rsd``)."""
+def approx_distinct_admissions(arrivals: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """Approximate distinct admission numbers per staged port value.
+
+    A DataSketches HLL sketch per port (2^``lg_config_k`` slots) is built
+    map-side and merged, so a port holding a tenth of all rows costs one small
+    sketch per task; small ports are counted exactly.  Admission numbers are
+    whole numbers and are sketched as bigints.
+    """
     return arrivals.groupBy("i94port").agg(
-        F.approx_count_distinct("admnum", rsd).alias("distinct_admissions")
+        F.hll_sketch_estimate(F.hll_sketch_agg(F.col("admnum").cast("bigint"), lg_config_k))
+        .alias("distinct_admissions")
     )
 
 

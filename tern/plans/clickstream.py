@@ -118,10 +118,17 @@ def song_title_variants(log: DataFrame) -> DataFrame:
     )
 
 
-def approx_daily_listeners(log: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct users per UTC day (HyperLogLog++, relative error ``rsd``)."""
+def approx_daily_listeners(log: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """Approximate distinct users per UTC day.
+
+    Each day keeps a DataSketches HLL sketch of 2^``lg_config_k`` slots,
+    merged map-side: exact while a day has few users, about 0.8% relative
+    error when it has many (at the default size).  Ids are prefixed before
+    sketching because the sketch skips empty text, and the guest id '' counts.
+    """
+    user = F.concat(F.lit("u:"), F.col("userId"))
     return log.groupBy(epoch_day("ts").alias("day")).agg(
-        F.approx_count_distinct("userId", rsd).alias("listeners")
+        F.hll_sketch_estimate(F.hll_sketch_agg(user, lg_config_k)).alias("listeners")
     )
 
 

@@ -71,10 +71,14 @@ def access_daily_unique_hosts(parsed: DataFrame) -> DataFrame:
     )
 
 
-def approx_daily_unique_hosts(parsed: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct hosts (HyperLogLog++, relative error ``rsd``) and exact requests per UTC day."""
+def approx_daily_unique_hosts(parsed: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """Approximate distinct hosts (a mergeable HLL sketch per day) and exact requests per UTC day.
+
+    Hosts are prefixed before sketching because the sketch skips empty text.
+    """
     return _instants(parsed).groupBy(_utc_day().alias("day")).agg(
-        F.approx_count_distinct("host", rsd).alias("hosts"), F.count(F.lit(1)).alias("requests")
+        F.hll_sketch_estimate(F.hll_sketch_agg(F.concat(F.lit("h:"), F.col("host")), lg_config_k)).alias("hosts"),
+        F.count(F.lit(1)).alias("requests"),
     )
 
 
