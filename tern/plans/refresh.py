@@ -38,20 +38,17 @@ class RefreshResult:
     run_folder: str
 
 
-def build_all(staged: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-    """The five warehouse tables as lazy plans over the staged tables."""
+def build_base_tables(staged: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """The four cleaned tables as lazy plans over the staged tables."""
     code_lists = None
     for list_name in staging.CODE_LIST_NAMES:
         part = staged[list_name].select(F.lit(list_name).alias("list_name"), "code", "label")
         code_lists = part if code_lists is None else code_lists.unionByName(part)
-    fact = warehouse.build_arrival_fact(staged["arrivals"], code_lists, staged["ports"])
-    cities = warehouse.build_city_demographics(staged["city_census"])
     return {
         "airport_codes": warehouse.build_airport_dimension(staged["airports"]),
-        "i94_immigration": fact,
-        "us_city_demographics": cities,
+        "i94_immigration": warehouse.build_arrival_fact(staged["arrivals"], code_lists, staged["ports"]),
+        "us_city_demographics": warehouse.build_city_demographics(staged["city_census"]),
         "world_temperatures": warehouse.build_temperature_series(staged["temperatures"]),
-        "us_state_visitor_demographics": warehouse.state_visitor_summary(fact, cities),
     }
 
 
@@ -79,24 +76,32 @@ def full_warehouse_refresh(
     tables: Mapping[str, DataFrame],
     root: str,
     fail_on_check: bool = True,
+    parallel: int = 4,
 ) -> RefreshResult:
     """Rebuild the warehouse from the raw tables.
 
     1. Reset and load the nine staging tables; their count checks gate the rest.
-    2. Build the five tables from the staged tables and write them into a new
-       run folder under ``root``.
+    2. Build the four cleaned tables from the staged tables and write them,
+       as concurrent jobs, into a new run folder under ``root``; then build
+       the summary mart from the written fact and city tables, so the fact
+       is computed once.
     3. Check the written tables; publish them (repoint the catalog tables) only
        if every check passed.  Every check is reported before a failure is raised.
     """
     run_folder = f"{root.rstrip('/')}/run-{uuid.uuid4().hex[:12]}"
-    staging.load_staging_tables(spark, staging.staging_sources(tables), f"{run_folder}/staging")
+    staging.load_staging_tables(spark, staging.staging_sources(tables), f"{run_folder}/staging", parallel=parallel)
     staged = {name: spark.table(staging.staging_table_name(name)) for name in staging.STAGING_SCHEMAS}
-    locations = {}
-    for table, df in build_all(staged).items():
-        path = f"{run_folder}/{table}"
-        df.write.mode("errorifexists").parquet(path)
-        locations[table] = path
-    written = {t: spark.read.schema(PUBLISHED_TABLES[t].schema).parquet(p) for t, p in locations.items()}
+    locations = {table: f"{run_folder}/{table}" for table in PUBLISHED_TABLES}
+
+    def read_back(table: str) -> DataFrame:
+        return spark.read.schema(PUBLISHED_TABLES[table].schema).parquet(locations[table])
+
+    base = build_base_tables(staged)
+    staging.run_concurrently(
+        [lambda t=t: base[t].write.mode("errorifexists").parquet(locations[t]) for t in base], parallel)
+    mart = warehouse.state_visitor_summary(read_back("i94_immigration"), read_back("us_city_demographics"))
+    mart.write.mode("errorifexists").parquet(locations["us_state_visitor_demographics"])
+    written = {t: read_back(t) for t in PUBLISHED_TABLES}
     rows = final_checks(spark, written, staged).collect()
     report = spark.createDataFrame(rows, "check_name string, expected bigint, actual bigint, passed boolean")
     for r in rows:
