@@ -163,6 +163,14 @@ def port_city_climate(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def late_arrival_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    return arrival_reports.late_arrival_records(_t(spark, data_dir, "arrivals"))
+
+
+def visa_type_mix_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    return arrival_reports.visa_type_mix_by_state(arrival_fact(spark, data_dir))
+
+
 def approx_visit_age_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return arrival_reports.approx_visit_age_quantiles(arrival_fact(spark, data_dir))
 

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tern.functions import sas_date
+
 from tern.operators.relational import exact_median, match_flags, top_k
 from tern.plans.warehouse import (
     AIRPORT_DIMENSION_SQL,
@@ -166,6 +168,38 @@ def port_city_climate(fact: DataFrame, ports: DataFrame, temperatures: DataFrame
                          "mean_temperature")
 
 
+def late_arrival_records(arrivals: DataFrame) -> DataFrame:
+    """Per monthly source file, the rows that arrived in an earlier month than the file covers.
+
+    A file's month is the latest arrival month among its rows; rows with an
+    earlier arrival month are late, and a monthly reload of that file touches
+    their months too.  Rows are first counted per (file, arrival month), so
+    the per-file step works on at most a few dozen rows per file.
+    """
+    month_start = F.trunc(sas_date("arrdate"), "month")
+    per_month = arrivals.groupBy("source_file", month_start.alias("arrival_month")).agg(
+        F.count(F.lit(1)).alias("records"), F.sum("count").alias("travellers")
+    )
+    file_month = F.max("arrival_month").over(Window.partitionBy("source_file"))
+    flagged = per_month.withColumn("file_month", file_month)
+    late = F.col("arrival_month") < F.col("file_month")
+    return flagged.groupBy("source_file", "file_month").agg(
+        F.sum("records").cast("bigint").alias("records"),
+        F.sum(F.when(late, F.col("records")).otherwise(0)).cast("bigint").alias("late_records"),
+        F.sum(F.when(late, F.col("travellers")).otherwise(0.0)).alias("late_travellers"),
+        F.min("arrival_month").alias("earliest_arrival_month"),
+    )
+
+
+def visa_type_mix_by_state(fact: DataFrame) -> DataFrame:
+    """Share of each visa type among the arrival records of every destination state and year."""
+    counts = fact.groupBy("i94addr", "i94yr", "visatype").agg(F.count(F.lit(1)).alias("records"))
+    total = F.sum("records").over(Window.partitionBy("i94addr", "i94yr"))
+    return counts.withColumn("share", F.col("records") / total).select(
+        F.col("i94addr").alias("state_code"), F.col("i94yr").alias("visit_year"), "visatype", "records", "share"
+    )
+
+
 def approx_visit_age_quantiles(fact: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Approximate age quartiles per destination state and year.
 
@@ -284,3 +318,24 @@ SELECT v.i94port, c.us_city, v.month, v.records, t.mean_temperature
 FROM v JOIN cities c ON rtrim(v.i94port) = c.port
 LEFT JOIN climate t ON lower(trim(c.us_city)) = t.city AND v.month = t.month
 """
+
+LATE_ARRIVAL_RECORDS_SQL = """
+WITH m AS (
+    SELECT source_file, date_trunc('month', DATE '1960-01-01' + CAST(trunc(arrdate) AS INTEGER)) AS arrival_month,
+           COUNT(*) AS records, SUM(count) AS travellers
+    FROM arrivals GROUP BY 1, 2),
+f AS (SELECT *, MAX(arrival_month) OVER (PARTITION BY source_file) AS file_month FROM m)
+SELECT source_file, CAST(file_month AS DATE) AS file_month, CAST(SUM(records) AS BIGINT) AS records,
+       CAST(SUM(CASE WHEN arrival_month < file_month THEN records ELSE 0 END) AS BIGINT) AS late_records,
+       SUM(CASE WHEN arrival_month < file_month THEN travellers ELSE 0 END) AS late_travellers,
+       CAST(MIN(arrival_month) AS DATE) AS earliest_arrival_month
+FROM f GROUP BY source_file, file_month
+"""
+
+VISA_TYPE_MIX_BY_STATE_SQL = f"""
+WITH fact AS ({ARRIVAL_FACT_SQL}),
+c AS (SELECT i94addr, i94yr, visatype, COUNT(*) AS records FROM fact GROUP BY 1, 2, 3)
+SELECT i94addr AS state_code, i94yr AS visit_year, visatype, records,
+       records / SUM(records) OVER (PARTITION BY i94addr, i94yr) AS share
+FROM c
+"""
