@@ -79,6 +79,34 @@ def annotate_tokens(posts: DataFrame, tagger: Callable[[Column], Column] = rule_
     return titles.withColumn("pos", pos)
 
 
+ANNOTATED_SCHEMA = "id string, text string, pos array<struct<result:string, metadata:map<string,string>>>"
+
+
+def annotate_with_model(posts: DataFrame, tag_batch: Callable[[list[list[str]]], list[list[str]]]) -> DataFrame:
+    """Annotate titles with a user's own tagging model, run on the executors over Arrow batches.
+
+    ``tag_batch`` receives the token lists of a batch of titles and returns
+    one tag per token.  It runs inside ``mapInPandas``, so a model is loaded
+    once per task and sees thousands of titles per call, never one row at a
+    time.  The output has the same shape as ``annotate_tokens``.
+    """
+    tokens = F.filter(F.split(F.trim(F.col("data.title")), WHITESPACE_RUN), lambda t: t != "")
+    titles = posts.where(F.col("data.title").isNotNull()).select(
+        F.col("data.id").alias("id"), F.col("data.title").alias("text"), tokens.alias("tokens")
+    )
+
+    def run(batches):
+        import pandas as pd
+
+        for batch in batches:
+            words = [list(w) for w in batch["tokens"]]
+            tags = tag_batch(words)
+            pos = [[{"result": t, "metadata": {"word": w}} for w, t in zip(ws, ts)] for ws, ts in zip(words, tags)]
+            yield pd.DataFrame({"id": batch["id"], "text": batch["text"], "pos": pos})
+
+    return titles.mapInPandas(run, ANNOTATED_SCHEMA)
+
+
 def proper_noun_count(annotated: DataFrame) -> DataFrame:
     """How often each token tagged NNP or NNPS occurs, most frequent first."""
     tags = annotated.select(F.explode("pos").alias("tag"))

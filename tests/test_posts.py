@@ -65,3 +65,15 @@ def test_proper_noun_count(spark):
                        if t and _python_tag(t) in ("NNP", "NNPS"))
     assert got == dict(expected)
     assert annotated.select(F.explode("pos")).count() > 0
+
+
+def test_model_path_matches_rule_tagger(spark):
+    df = _posts(spark, TITLES)
+
+    def tag_batch(token_lists):
+        return [[_python_tag(t) for t in tokens] for tokens in token_lists]
+
+    by_model = {r.id: [(p.result, p.metadata["word"]) for p in r.pos]
+                for r in posts.annotate_with_model(df, tag_batch).collect()}
+    by_rules = {r.id: [(p.result, p.metadata["word"]) for p in r.pos] for r in posts.annotate_tokens(df).collect()}
+    assert by_model == by_rules
