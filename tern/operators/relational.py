@@ -8,30 +8,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Lookup sides larger than this many rows are joined with a shuffle instead of a broadcast.
-MAX_BROADCAST_ROWS = 2_000_000
-
-
-def _col(c: Column | str) -> Column:
-    return F.col(c) if isinstance(c, str) else c
-
-
-def fits_broadcast(small: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> bool:
-    """True when ``small`` holds at most ``max_rows`` rows (counted, stopping one row past the bound)."""
-    return small.limit(max_rows + 1).count() <= max_rows
-
-
-def bounded_broadcast(small: DataFrame, max_rows: int = MAX_BROADCAST_ROWS, known_small: bool | None = None) -> DataFrame:
-    """Hint ``small`` for a broadcast join only after checking that it holds at most ``max_rows`` rows.
-
-    Above the bound the frame is returned unhinted, so Spark plans a shuffle
-    join (and adaptive execution may still turn it into a broadcast).  Pass
-    ``known_small`` when the bound was already checked on the frame's source.
-    """
-    ok = fits_broadcast(small, max_rows) if known_small is None else known_small
-    return F.broadcast(small) if ok else small
-
-
 @dataclass(frozen=True)
 class CodeRule:
     """How one coded column is conformed against a code list.

@@ -161,15 +161,17 @@ def read_fact_by_file(spark: SparkSession, fact_path: str) -> DataFrame:
     )
 
 
-def write_arrival_fact_layout(fact: DataFrame, path: str, files_per_month: int | None = None) -> None:
+def write_arrival_fact_layout(fact: DataFrame, path: str, partitions: int | None = None) -> None:
     """Store the fact partitioned by arrival year and month, rows sorted by state inside each file.
 
     Range partitioning on (year, month, state, record id) cuts a large month,
     or a state holding a third of a month, across many tasks while each file
     stays sorted by state, so reads filtered by month prune folders and reads
-    filtered by state skip row groups.
+    filtered by state skip row groups.  The number of range partitions
+    defaults to ``spark.sql.shuffle.partitions``, which a cluster sizes for
+    its data.
     """
-    n = files_per_month or fact.sparkSession.sparkContext.defaultParallelism
+    n = partitions or int(fact.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     laid_out = fact.repartitionByRange(n, "i94yr", "i94mon", "i94addr", "cicid").sortWithinPartitions(
         "i94yr", "i94mon", "i94addr"
     )

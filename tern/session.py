@@ -59,13 +59,3 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark._jsc.hadoopConfiguration())
     return bool(fs.exists(hpath))
-
-
-def list_dir(spark: SparkSession, path: str) -> list[str]:
-    """Names of the entries directly inside ``path`` (empty when it does not exist)."""
-    jvm = spark._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark._jsc.hadoopConfiguration())
-    if not fs.exists(hpath):
-        return []
-    return sorted(status.getPath().getName() for status in fs.listStatus(hpath))
