@@ -13,7 +13,7 @@ from tern.functions.columns import (
     trimmed_matches,
     unicode_lower,
 )
-from tern.functions.weblog import LOG_PATTERN, log_instant, parse_log_line
+from tern.functions.weblog import LOG_PATTERN, log_fields, log_instant, log_parts, parse_log_line
 
 __all__ = [
     "LOG_PATTERN",
@@ -22,7 +22,9 @@ __all__ = [
     "epoch_hour_of_day",
     "flexible_timestamp",
     "guarded_date",
+    "log_fields",
     "log_instant",
+    "log_parts",
     "parse_log_line",
     "region_suffix",
     "sas_date",

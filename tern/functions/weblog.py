@@ -25,17 +25,40 @@ LOG_FIELDS = (
 LOG_TIME_FORMAT = "dd/MMM/yyyy:HH:mm:ss Z"
 
 
-def parse_log_line(line: Column | str) -> list[Column]:
-    """Nine columns split from one log line; a line that does not match gives nine NULLs.
+# Every matching line holds a closing quote, a blank, three digits and a
+# blank; a line without that cannot match and skips the full pattern, whose
+# backtracking on long truncated lines is the costly case.
+_NECESSARY = r'" \d{3} '
+
+# Joins the nine groups in one rewritten string.  No group can contain two
+# line breaks in a row: eight are runs of non-blank characters, and the
+# time's single blank lies between a date and an offset.
+_GROUP_SEPARATOR = "\n\n"
+
 
-    ``response_code`` is an int, ``content_size`` a bigint where '-' means 0 and
-    anything else that is not a number gives NULL.
+def log_parts(line: Column | str) -> Column:
+    """The nine groups of a log line as an array, or NULL when the line does not match.
+
+    The pattern runs twice per line (a match test and one rewrite of the line
+    into its groups), which matters for very long request lines.  Project this
+    column on its own and take the fields from it with ``log_fields``, so the
+    rewrite is not repeated for every field.
     """
     value = F.col(line) if isinstance(line, str) else line
-    matched = value.rlike(LOG_PATTERN)
+    rewrite = _GROUP_SEPARATOR.join(f"${i}" for i in range(1, len(LOG_FIELDS) + 1))
+    parts = F.split(F.regexp_replace(value, LOG_PATTERN + "(?s:.*)", rewrite), _GROUP_SEPARATOR, -1)
+    return F.when(value.rlike(_NECESSARY) & value.rlike(LOG_PATTERN), parts)
+
+
+def log_fields(parts: Column | str) -> list[Column]:
+    """The nine typed fields from ``log_parts``: ``response_code`` an int, ``content_size`` a bigint.
+
+    A size of '-' means 0; any other size that is not a number gives NULL.
+    """
+    arr = F.col(parts) if isinstance(parts, str) else parts
 
     def group(i: int) -> Column:
-        return F.when(matched, F.regexp_extract(value, LOG_PATTERN, i))
+        return F.get(arr, i - 1)
 
     size = group(9)
     content_size = F.when(size == "-", F.lit(0).cast("bigint")).otherwise(
@@ -47,6 +70,11 @@ def parse_log_line(line: Column | str) -> list[Column]:
     return columns
 
 
+def parse_log_line(line: Column | str) -> list[Column]:
+    """Nine columns split from one log line; a line that does not match gives nine NULLs."""
+    return log_fields(log_parts(line))
+
+
 def log_instant(date_time: Column | str) -> Column:
     """The instant of a log timestamp with its UTC offset; invalid text gives NULL."""
     c = F.col(date_time) if isinstance(date_time, str) else date_time

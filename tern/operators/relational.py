@@ -19,7 +19,8 @@ class CodeRule:
     ``list_name`` selects the list in the combined lookup, ``key`` is the
     staged column normalised the same way as that list's codes, ``keep`` the
     value written when the code is listed and ``default`` the value written
-    otherwise (NULL codes included).
+    otherwise (NULL codes included).  With ``numeric`` the key is compared
+    with the lookup's ``num`` column (a double), else with its ``key`` text.
     """
 
     column: str
@@ -27,10 +28,11 @@ class CodeRule:
     key: Column
     keep: Column
     default: Column
+    numeric: bool = False
 
 
 def _flag_joins(df: DataFrame, lookup: DataFrame, rules: Sequence[CodeRule], small: bool | None) -> DataFrame:
-    """Left-join ``lookup`` (list_name, key; distinct) once per rule, adding a boolean ``__hit_<i>``.
+    """Left-join ``lookup`` (list_name, key, num; distinct) once per rule, adding a boolean ``__hit_<i>``.
 
     Every join reads the very same lookup relation, so Spark builds its
     broadcast once and reuses it; the join condition picks the rule's list.
@@ -40,7 +42,8 @@ def _flag_joins(df: DataFrame, lookup: DataFrame, rules: Sequence[CodeRule], sma
     table = F.broadcast(lookup) if small else lookup
     out = df
     for i, rule in enumerate(rules):
-        side = table.select(F.col("list_name").alias(f"__l_{i}"), F.col("key").alias(f"__k_{i}"),
+        code = F.col("num") if rule.numeric else F.col("key")
+        side = table.select(F.col("list_name").alias(f"__l_{i}"), code.alias(f"__k_{i}"),
                             F.lit(True).alias(f"__hit_{i}"))
         cond = (F.col(f"__l_{i}") == F.lit(rule.list_name)) & (F.col(f"__k_{i}") == rule.key)
         out = out.join(side, cond, "left").drop(f"__l_{i}", f"__k_{i}")
@@ -51,7 +54,7 @@ def conform_codes(df: DataFrame, lookup: DataFrame, rules: Sequence[CodeRule],
                   small: bool | None = None) -> DataFrame:
     """Replace each coded column by its value when listed, else by the rule's default.
 
-    ``lookup`` holds distinct (list_name, key) pairs, so a code listed twice
+    ``lookup`` holds distinct (list_name, key, num) rows, so a code listed twice
     never multiplies rows.  By default Spark decides how to join: a lookup
     whose estimated size is under ``spark.sql.autoBroadcastJoinThreshold`` is
     broadcast once (and adaptive execution re-checks the measured size), so

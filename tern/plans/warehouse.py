@@ -73,22 +73,21 @@ NUMERIC_LISTS = ("country", "mode", "visa")
 PORT_LIST = "port"
 
 
-def numeric_code_key(value) -> F.Column:
-    """A number (or numeric text) as canonical text, so '100' and 100.0 compare equal and 1.5 matches no code."""
-    return value.try_cast("double").cast("string")
-
-
 def code_lookup(code_lists: DataFrame, ports: DataFrame) -> DataFrame:
-    """All codes of all lists as distinct (list_name, key) pairs, normalised for matching.
+    """All codes of all lists as distinct (list_name, key, num) rows, normalised for matching.
 
-    Numeric lists are keyed by canonical number text, state codes exactly,
-    port ids without trailing blanks.  Port ids form the list 'port'.
+    Numeric lists are keyed by value (``num``, a double, so '100' matches
+    100.0 and 1.5 matches no code), state codes exactly and port ids without
+    trailing blanks (``key``).  Port ids form the list 'port'.
     """
     numeric = code_lists.where(F.col("list_name").isin(*NUMERIC_LISTS)).select(
-        "list_name", numeric_code_key(F.col("code")).alias("key"))
-    states = lookup(code_lists, "state").select("list_name", F.col("code").alias("key"))
-    port_ids = ports.select(F.lit(PORT_LIST).alias("list_name"), F.rtrim("id").alias("key"))
-    return numeric.unionByName(states).unionByName(port_ids).where(F.col("key").isNotNull()).distinct()
+        "list_name", F.lit(None).cast("string").alias("key"), F.col("code").try_cast("double").alias("num"))
+    states = lookup(code_lists, "state").select(
+        "list_name", F.col("code").alias("key"), F.lit(None).cast("double").alias("num"))
+    port_ids = ports.select(F.lit(PORT_LIST).alias("list_name"), F.rtrim("id").alias("key"),
+                            F.lit(None).cast("double").alias("num"))
+    codes = numeric.unionByName(states).unionByName(port_ids)
+    return codes.where(F.col("key").isNotNull() | F.col("num").isNotNull()).distinct()
 
 
 def arrival_code_rules() -> list[CodeRule]:
@@ -100,8 +99,8 @@ def arrival_code_rules() -> list[CodeRule]:
     """
 
     def numeric(column: str, list_name: str, default: int) -> CodeRule:
-        return CodeRule(column, list_name, numeric_code_key(F.col(column)),
-                        F.col(column).cast("smallint"), F.lit(default).cast("smallint"))
+        return CodeRule(column, list_name, F.col(column), F.col(column).cast("smallint"),
+                        F.lit(default).cast("smallint"), numeric=True)
 
     return [
         numeric("i94cit", "country", DEFAULT_COUNTRY),

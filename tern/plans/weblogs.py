@@ -5,15 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tern.functions import log_instant, parse_log_line
+from tern.functions import log_fields, log_instant, log_parts
 from tern.operators.relational import top_k
 
 NOT_FOUND = 404
 
 
 def parse_access_log(lines: DataFrame, column: str = "value") -> DataFrame:
-    """One parsed row per raw line; lines that do not match the log format give all-NULL rows."""
-    return lines.select(*parse_log_line(column))
+    """One parsed row per raw line; lines that do not match the log format give all-NULL rows.
+
+    The groups are projected once as an array and the fields taken from it,
+    so each line is matched by the pattern twice at most.
+    """
+    return lines.select(log_parts(column).alias("__parts")).select(*log_fields("__parts"))
 
 
 def _top_groups(parsed: DataFrame, column: str, k: int) -> DataFrame:
