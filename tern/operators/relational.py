@@ -99,7 +99,9 @@ def exact_median(df: DataFrame, keys: Sequence[str], value: Column | str, alias:
     The values are first counted per (group, value), which Spark does with
     map-side partial aggregation, so a group holding a large share of all rows
     is reduced to at most one row per distinct value before any shuffle.
-    The middle positions are then found on that small histogram.  NULL values
+    The middle positions are then found on that histogram, one group per
+    task, so it suits values from a bounded domain (ages, day counts), where
+    the histogram stays small however many rows a group holds.  NULL values
     are ignored; groups with no value are absent.
     """
     v = _col(value)

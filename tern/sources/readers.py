@@ -127,9 +127,10 @@ def read_text_lines(spark: SparkSession, path: str, partitions: int | None = Non
     """One row per '\\n'-terminated line of (possibly gzip-compressed) text files.
 
     A gzip file cannot be split, so each file is read by a single task; the
-    lines are then spread by a round-robin repartition so that the work after
-    the read runs on all cores of the cluster.
+    lines are then spread by a round-robin repartition (into
+    ``spark.sql.shuffle.partitions`` parts unless ``partitions`` is given) so
+    that the work after the read runs on the whole cluster.
     """
     lines = spark.read.option("lineSep", "\n").text(path)
-    n = partitions or spark.sparkContext.defaultParallelism
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     return lines.repartition(n)
