@@ -1,4 +1,4 @@
-"""Relational operators: checked broadcasts, code conformance, pivots, exact medians, top-k."""
+"""Relational operators: code conformance, pivots, exact medians, ties at the maximum, top-k, running counts."""
 
 from __future__ import annotations
 
@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
@@ -34,8 +35,8 @@ class CodeRule:
 def _flag_joins(df: DataFrame, lookup: DataFrame, rules: Sequence[CodeRule], small: bool | None) -> DataFrame:
     """Left-join ``lookup`` (list_name, key, num; distinct) once per rule, adding a boolean ``__hit_<i>``.
 
-    Every join reads the very same lookup relation, so Spark builds its
-    broadcast once and reuses it; the join condition picks the rule's list.
+    Every join reads the same small lookup; the optimizer pushes each rule's
+    list name into its side, so each broadcast holds one list's codes.
     ``small`` True forces a broadcast (the caller has checked the size),
     False forbids it, None leaves the choice to Spark's size-based planning.
     """
