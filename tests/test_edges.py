@@ -7,6 +7,7 @@ from tern.plans import clickstream, warehouse
 
 
 def _arrival(**values):
+    # Arrival records made up for the test.
     row = {c: None for c in schemas.ARRIVAL_COLUMNS}
     row.update(cicid=1.0, i94yr=2016.0, i94mon=1.0, i94cit=1.0, i94res=1.0, i94port="XXX", arrdate=20545.0,
                i94mode=1.0, count=1.0, admnum=1.0, visatype="B2")
@@ -67,6 +68,7 @@ def test_airport_dimension_drops_unassigned_regions(spark):
 
 
 def _log(spark, events):
+    # Listening events made up for the test.
     rows = []
     for i, (user, ts, page) in enumerate(events):
         rows.append((None, "Logged In", None, "F", i, None, "free", "GET", page, 1, None, 200, ts, user))
@@ -100,6 +102,7 @@ def test_pages_never_visited_by_guests(spark):
 
 
 def test_song_title_variants_case_insensitive(spark):
+    # Song titles made up for the test.
     rows = [(None, "Logged In", None, None, 1, None, "free", "GET", "NextSong", 1, s, 200, 1, "u")
             for s in ["Hello", "HELLO", "hello", "Straße"]]
     got = {r.title: (r.plays, r.variants) for r in

@@ -57,6 +57,7 @@ def test_flexible_timestamp(spark):
 
 
 def test_parse_log_line(spark):
+    # Log lines made up for the test, including a malformed one.
     rows = [('h1 - - [02/Mar/2024:10:00:01 -0400] "GET /a" 304 -',), ("not a log line",), ("",),
             ('h2 - u [02/Mar/2024:10:00:01 -0400] "GET /b HTTP/1.0" 200 12x trailing',)]
     df = spark.createDataFrame(rows, "value string").select(*tf.parse_log_line("value"))

@@ -57,6 +57,7 @@ def test_running_sum_range_and_rows_on_ties(spark):
 
 
 def test_conform_codes_edges(spark):
+    # Lookups and arrival records made up for the test.
     code_lists = spark.createDataFrame(
         [("mode", "1", "Air"), ("mode", "9", "Not reported"), ("visa", "3", "Student"), ("visa", "2", "Pleasure"),
          ("state", "CA", "California"), ("country", "100", "X")],

@@ -10,6 +10,7 @@ from tern.plans import posts
 
 
 def _posts(spark, titles):
+    # Forum posts made up for the test.
     rows = [((None, 0, "f", str(i), 0, 0, t), "post") for i, t in enumerate(titles)]
     return spark.createDataFrame(rows, schemas.POSTS)
 

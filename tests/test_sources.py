@@ -22,6 +22,7 @@ from tern.sources import (
 
 
 def test_csv_round_trip_keeps_empty_apart_from_null(spark, tmp_path):
+    # Rows made up for the test.
     schema = T.StructType([T.StructField("a", T.StringType()), T.StructField("n", T.LongType()),
                            T.StructField("b", T.StringType())])
     rows = [("", 1, None), (None, None, 'say "hi", then go'), ("  padded  ", 3, "Zoë")]
@@ -34,6 +35,7 @@ def test_csv_round_trip_keeps_empty_apart_from_null(spark, tmp_path):
 
 
 def test_typed_csv_fails_on_a_value_that_does_not_fit(spark, tmp_path):
+    # An airport line made up for the test, with an elevation too large for its type.
     path = tmp_path / "airports.csv"
     path.write_text("ident,type,name,elevation_ft,continent,iso_country,iso_region,municipality,gps_code,"
                     "iata_code,local_code,coordinates\n"
@@ -43,6 +45,7 @@ def test_typed_csv_fails_on_a_value_that_does_not_fit(spark, tmp_path):
 
 
 def test_headerless_code_lists_with_crlf_and_quoted_commas(spark, tmp_path):
+    # Code lists made up for the test.
     (tmp_path / "country.csv").write_bytes(b'100,"NORTH, AND SOUTH"\r\n101,PLAIN\r\n')
     (tmp_path / "mode.csv").write_bytes(b"1,Air\r\n9,Not reported\r\n")
     got = read_code_lists(spark, {"country": str(tmp_path / "country.csv"), "mode": str(tmp_path / "mode.csv")})
@@ -52,6 +55,7 @@ def test_headerless_code_lists_with_crlf_and_quoted_commas(spark, tmp_path):
 
 
 def test_semicolon_text_without_quoting(spark, tmp_path):
+    # A census line made up for the test.
     path = tmp_path / "cities.txt"
     path.write_text("City;State;Median Age;Male;Female;Total;Veterans;Foreign;Household;Code;Race;Count\n"
                     'Sào "Town";Stateland;33.5;10;;30;;1;2.5;ST;Asian;5\n', encoding="utf-8")
@@ -60,6 +64,7 @@ def test_semicolon_text_without_quoting(spark, tmp_path):
 
 
 def test_untyped_and_inferred_csv(spark, tmp_path):
+    # Payments made up for the test.
     path = tmp_path / "payments.csv"
     path.write_text("payment_id;customer_id;amount;payment_date\n1; 7;1.5;2007-01-01 10:00:00\n"
                     "2;8;-2;n/a\n3;9;0;\n")

@@ -9,6 +9,7 @@ from tern.plans import clickstream, weblogs
 
 
 def _events(spark, rows):
+    # Listening events made up for the test.
     full = [(None, "Logged In", None, None, 0, None, "free", "GET", page, 1, None, 200, ts, "u")
             for page, ts in rows]
     return spark.createDataFrame(full, schemas.LISTEN_LOG)
@@ -36,6 +37,7 @@ def test_plays_per_hour_stream_survives_restart(spark, tmp_path):
 
 
 def test_status_counts_stream_survives_restart(spark, tmp_path):
+    # Log lines made up for the test.
     landing, result, checkpoint = (str(tmp_path / n) for n in ("landing", "result", "checkpoint"))
     os.makedirs(landing)
     files = [
@@ -55,6 +57,7 @@ def test_status_counts_stream_survives_restart(spark, tmp_path):
 
 
 def test_arrival_files_ingested_exactly_once(spark, tmp_path):
+    # Arrival files made up for the test.
     landing, sink, checkpoint = (str(tmp_path / n) for n in ("landing", "sink", "checkpoint"))
     row = {c: None for c in schemas.STAGED_ARRIVALS_WITH_SOURCE.names}
     months = []
