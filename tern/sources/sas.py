@@ -63,7 +63,7 @@ class SasReader(DataSourceReader):
         import pandas as pd
         import pyarrow as pa
 
-        path = partition.path
+        path = _local_path(partition.path)
         fmt = "xport" if path.lower().endswith((".xpt", ".xport")) else "sas7bdat"
         name = path.rsplit("/", 1)[-1]
         arrow_schema = pa.schema([
@@ -91,6 +91,15 @@ class SasReader(DataSourceReader):
                 yield pa.RecordBatch.from_arrays(arrays, schema=arrow_schema)
 
 
+def _local_path(path: str) -> str:
+    """A ``file:`` URI as a plain path; other URLs are handed to pandas as they are."""
+    if path.startswith("file://"):
+        return path[len("file://"):]
+    if path.startswith("file:"):
+        return path[len("file:"):]
+    return path
+
+
 def _text(value):
     if isinstance(value, bytes):
         value = value.decode("utf-8", errors="replace")
