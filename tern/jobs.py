@@ -17,12 +17,14 @@ from tern.plans import (
     climate,
     posts,
     quality_reports,
+    refresh,
     revenue,
+    staging,
     warehouse,
     weblogs,
 )
 from tern.session import new_work_dir
-from tern.sources import read_table
+from tern.sources import read_csv_typed, read_table, write_csv_new
 from tern.sources.sinks import write_parquet
 
 
@@ -326,27 +328,23 @@ _RAW_TABLES = ("arrivals", "airports", "city_census", "temperatures", "code_list
 
 def stage_arrival_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage each monthly arrival file into its own Parquet folder, then read all staged folders back."""
-    from tern.plans import staging
     return staging.stage_arrival_batches(spark, _t(spark, data_dir, "arrivals"), new_work_dir(spark, "staged"))
 
 
 def load_staging_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the nine staging tables and report their count checks (fails after reporting if one differs)."""
-    from tern.plans import staging
     tables = {name: _t(spark, data_dir, name) for name in _RAW_TABLES}
     return staging.load_staging_tables(spark, staging.staging_sources(tables), new_work_dir(spark, "staging"))
 
 
 def full_warehouse_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild, check and publish the whole warehouse; returns the report of the final checks."""
-    from tern.plans import refresh
     tables = {name: _t(spark, data_dir, name) for name in _RAW_TABLES}
     return refresh.full_warehouse_refresh(spark, tables, new_work_dir(spark, "warehouse")).report
 
 
 def incremental_month_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the fact stored by source file, then reload the first monthly file in place; returns the fact."""
-    from tern.plans import refresh
     arrivals, code_lists, ports = (_t(spark, data_dir, n) for n in ("arrivals", "code_lists", "ports"))
     fact_path = new_work_dir(spark, "fact-by-file")
     refresh.write_fact_by_file(refresh.build_fact_by_file(arrivals, code_lists, ports), fact_path)
@@ -356,7 +354,6 @@ def incremental_month_reload(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def write_arrival_fact_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the fact partitioned by arrival year and month, sorted by state in files; read it back."""
-    from tern.plans import refresh
     path = new_work_dir(spark, "fact-by-month")
     refresh.write_arrival_fact_layout(arrival_fact(spark, data_dir), path)
     return refresh.read_arrival_fact_layout(spark, path)
@@ -364,7 +361,6 @@ def write_arrival_fact_layout(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_listen_log_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the event log as CSV with a header into a new folder, then read the folder back."""
-    from tern.sources import read_csv_typed, write_csv_new
     path = new_work_dir(spark, "listen-log-csv")
     write_csv_new(_log(spark, data_dir), path)
     return read_csv_typed(spark, path, schemas.LISTEN_LOG)
