@@ -171,9 +171,10 @@ def count_flags_at_or_after(
     """
     f = _col(flag).cast("long")
     gk = null_safe_key(df, keys)
-    base = df.withColumn("__gk", gk).withColumn("__b", F.floor(F.col(order) / F.lit(bucket_width))).withColumn(
-        "__f", f
-    )
+    # A NULL order sorts last in descending order, so its rows see every flag
+    # of their group; the lowest bucket gives them exactly that.
+    bucket = F.coalesce(F.floor(F.col(order) / F.lit(bucket_width)), F.lit(-(1 << 63)))
+    base = df.withColumn("__gk", gk).withColumn("__b", bucket).withColumn("__f", f)
     per_bucket = base.groupBy("__gk", "__b").agg(F.sum("__f").alias("__bt"))
     later = per_bucket.withColumn(
         "__later",

@@ -26,13 +26,20 @@ def test_exact_median_property(spark, rows):
 
 @SETTINGS
 @given(
-    rows=st.lists(st.tuples(KEYS, st.integers(0, 30), st.integers(0, 1)), min_size=1, max_size=60),
+    rows=st.lists(st.tuples(KEYS, st.one_of(st.none(), st.integers(0, 30)), st.integers(0, 1)),
+                  min_size=1, max_size=60),
     width=st.integers(1, 12),
     strict=st.booleans(),
 )
 def test_count_flags_property(spark, rows, width, strict):
     df = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "id int, k string, ts long, f int")
     got = {r.id: r.n for r in count_flags_at_or_after(df, ["k"], "ts", "f", "n", width, strict=strict).collect()}
+    def after(t2, ts):
+        # Descending order with NULLs last: a NULL comes after every value and ties with other NULLs.
+        if ts is None:
+            return t2 is not None if strict else True
+        return t2 is not None and (t2 > ts if strict else t2 >= ts)
+
     for i, (k, ts, _) in enumerate(rows):
-        want = sum(f for k2, t2, f in rows if k2 == k and (t2 > ts if strict else t2 >= ts))
+        want = sum(f for k2, t2, f in rows if k2 == k and after(t2, ts))
         assert got[i] == want
