@@ -107,15 +107,26 @@ def exact_median(df: DataFrame, keys: Sequence[str], value: Column | str, alias:
     """
     v = _col(value)
     hist = df.where(v.isNotNull()).groupBy(*keys, v.alias("__v")).agg(F.count(F.lit(1)).alias("__n"))
+    return median_from_histogram(hist, keys, "__v", "__n", alias)
+
+
+def median_from_histogram(hist: DataFrame, keys: Sequence[str], value: str, count: str,
+                          alias: str = "median") -> DataFrame:
+    """Exact median per group from a histogram of (group, value, count) rows; NULL values are ignored.
+
+    Lets a job build one histogram and take other per-group figures from it
+    too, so the large input is shuffled once.
+    """
+    hist = hist.where(F.col(value).isNotNull() & (F.col(count) > 0))
     group = Window.partitionBy(*keys)
     hist = hist.withColumn(
-        "__cum", F.sum("__n").over(group.orderBy("__v").rowsBetween(Window.unboundedPreceding, 0))
-    ).withColumn("__tot", F.sum("__n").over(group))
+        "__cum", F.sum(count).over(group.orderBy(value).rowsBetween(Window.unboundedPreceding, 0))
+    ).withColumn("__tot", F.sum(count).over(group))
     low_pos = F.floor((F.col("__tot") + 1) / 2)
     high_pos = F.floor(F.col("__tot") / 2) + 1
     return hist.groupBy(*keys).agg(
-        ((F.min(F.when(F.col("__cum") >= low_pos, F.col("__v")))
-          + F.min(F.when(F.col("__cum") >= high_pos, F.col("__v")))) / 2).cast("double").alias(alias)
+        ((F.min(F.when(F.col("__cum") >= low_pos, F.col(value)))
+          + F.min(F.when(F.col("__cum") >= high_pos, F.col(value)))) / 2).cast("double").alias(alias)
     )
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tern.functions import sas_date
 
-from tern.operators.relational import exact_median, match_flags, top_k
+from tern.operators.relational import match_flags, median_from_histogram, top_k
 from tern.plans.warehouse import (
     AIRPORT_DIMENSION_SQL,
     ARRIVAL_FACT_SQL,
@@ -97,17 +97,19 @@ def unknown_code_rates(arrivals: DataFrame, code_lists: DataFrame, ports: DataFr
 def stay_length_by_visa(fact: DataFrame) -> DataFrame:
     """Stay in days (departure minus arrival) per visa category: counts, mean and exact median.
 
-    Negative stays are counted and left out of the mean and median.  The
-    median is computed from per-(visa, stay) counts, so it never gathers the
-    stays of a large visa category in one task.
+    Negative stays are counted and left out of the mean and median.  Every
+    figure comes from one histogram of (visa, stay) counts, so the fact is
+    shuffled once and a large visa category never lands whole in one task.
     """
     stays = fact.select("i94visa", F.date_diff("depdate", "arrdate").alias("stay"))
-    counts = stays.groupBy("i94visa").agg(
-        F.count("stay").alias("with_departure"),
-        F.count_if(F.col("stay") < 0).cast("bigint").alias("negative_stays"),
-        F.avg(F.when(F.col("stay") >= 0, F.col("stay"))).alias("mean_stay"),
+    hist = stays.groupBy("i94visa", "stay").agg(F.count(F.lit(1)).alias("__n"))
+    kept = F.col("stay") >= 0
+    counts = hist.groupBy("i94visa").agg(
+        F.sum(F.when(F.col("stay").isNotNull(), F.col("__n")).otherwise(0)).cast("bigint").alias("with_departure"),
+        F.sum(F.when(F.col("stay") < 0, F.col("__n")).otherwise(0)).cast("bigint").alias("negative_stays"),
+        (F.sum(F.when(kept, F.col("stay") * F.col("__n"))) / F.sum(F.when(kept, F.col("__n")))).alias("mean_stay"),
     )
-    median = exact_median(stays.where(F.col("stay") >= 0), ["i94visa"], "stay", "median_stay")
+    median = median_from_histogram(hist.where(kept), ["i94visa"], "stay", "__n", "median_stay")
     return counts.join(median, ["i94visa"], "left").select(
         "i94visa", "with_departure", "negative_stays", "mean_stay", "median_stay"
     )

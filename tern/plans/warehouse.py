@@ -19,7 +19,7 @@ from tern.functions import (
     signed_degrees,
     split_coordinate,
 )
-from tern.operators.relational import CodeRule, conform_codes, exact_median, pivot_sum
+from tern.operators.relational import CodeRule, conform_codes, median_from_histogram, pivot_sum
 
 # Region of US airports whose state is not assigned; such rows are left out of the dimension.
 UNASSIGNED_US_REGION = "US-U-A"
@@ -176,14 +176,25 @@ def census_by_state(cities: DataFrame) -> DataFrame:
 
 
 def visitors_by_state_year(fact: DataFrame) -> DataFrame:
-    """Visitor age and gender per destination state and year of the arrival fact."""
+    """Visitor age and gender per destination state and year of the arrival fact.
+
+    The fact is aggregated once, into one row per (state, year, age) with its
+    gender counts and travellers; totals and the exact median age both come
+    from that small histogram, so the fact is shuffled a single time.
+    """
     keys = ["i94addr", "i94yr"]
-    counts = fact.groupBy(*keys).agg(
-        F.count_if(F.col("gender") == "M").cast("int").alias("visit_male"),
-        F.count_if(F.col("gender") == "F").cast("int").alias("visit_female"),
-        F.sum("count").cast("int").alias("visit_total"),
+    hist = fact.groupBy(*keys, "i94bir").agg(
+        F.count(F.lit(1)).alias("__n"),
+        F.count_if(F.col("gender") == "M").alias("__m"),
+        F.count_if(F.col("gender") == "F").alias("__f"),
+        F.sum("count").alias("__t"),
+    )
+    counts = hist.groupBy(*keys).agg(
+        F.sum("__m").cast("int").alias("visit_male"),
+        F.sum("__f").cast("int").alias("visit_female"),
+        F.sum("__t").cast("int").alias("visit_total"),
     )
-    median = exact_median(fact, keys, "i94bir", "__median")
+    median = median_from_histogram(hist, keys, "i94bir", "__n", "__median")
     return counts.join(median, keys, "left").withColumn(
         "visit_median_age", F.round(F.col("__median"), 1).cast("float")
     ).drop("__median")
