@@ -36,3 +36,18 @@ def write_csv_new(df: DataFrame, path: str, sep: str = ",") -> None:
         .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
+
+
+def write_bucketed(df: DataFrame, table: str, path: str, buckets: int, key: Sequence[str],
+                   sort: Sequence[str] = ()) -> None:
+    """Save ``df`` as a catalog table at ``path``, hashed into ``buckets`` by ``key`` and sorted inside buckets.
+
+    Later joins and aggregations on ``key`` between tables bucketed the same
+    way need no shuffle.  Choose a key with many values: a key such as a
+    state code caps the parallelism of every bucket-wise step at its number
+    of values, which is why the arrival fact is laid out by month instead.
+    """
+    writer = df.write.mode("errorifexists").option("path", path).bucketBy(buckets, *key)
+    if sort:
+        writer = writer.sortBy(*sort)
+    writer.saveAsTable(table)
