@@ -187,6 +187,10 @@ def country_yearly_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
     return climate.country_yearly_temperature(_t(spark, data_dir, "temperatures"))
 
 
+def temperature_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    return climate.temperature_coverage(_t(spark, data_dir, "temperatures"))
+
+
 def warmest_city_months(spark: SparkSession, data_dir: str) -> DataFrame:
     return climate.warmest_city_months(temperature_series(spark, data_dir))
 

@@ -17,6 +17,23 @@ def country_yearly_temperature(temperatures: DataFrame) -> DataFrame:
     )
 
 
+def temperature_coverage(temperatures: DataFrame) -> DataFrame:
+    """Per country: rows, readings, missing readings, cities and the first and last month of the series.
+
+    Shows how far back a country's readings are usable before joining them
+    to arrivals; many early months carry no reading.
+    """
+    return temperatures.groupBy("country").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count("average_temperature").alias("readings"),
+        F.count_if(F.col("average_temperature").isNull()).cast("bigint").alias("missing_readings"),
+        F.count_distinct("city").alias("cities"),
+        F.min("dt").alias("first_month"),
+        F.max("dt").alias("last_month"),
+        F.min(F.when(F.col("average_temperature").isNotNull(), F.col("dt"))).alias("first_reading_month"),
+    )
+
+
 def warmest_city_months(series: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` warmest city-months of the built temperature series, in a total order."""
     readings = series.where(F.col("avg_temp").isNotNull()).select(
@@ -42,3 +59,11 @@ SELECT CAST(ROW_NUMBER() OVER (ORDER BY avg_temp DESC, country, city, dt, latitu
 FROM ({TEMPERATURE_SERIES_SQL}) WHERE avg_temp IS NOT NULL
 ORDER BY rank LIMIT 10
 """
+
+TEMPERATURE_COVERAGE_SQL = """
+SELECT country, COUNT(*) AS rows, COUNT(average_temperature) AS readings,
+       COUNT(*) FILTER (WHERE average_temperature IS NULL) AS missing_readings,
+       COUNT(DISTINCT city) AS cities, MIN(dt) AS first_month, MAX(dt) AS last_month,
+       MIN(dt) FILTER (WHERE average_temperature IS NOT NULL) AS first_reading_month
+FROM temperatures GROUP BY country
+"""

@@ -16,7 +16,7 @@ NATIVE_JOBS = [
     "arrivals_by_port_month", "arrivals_by_residence_and_visa", "monthly_arrivals_by_mode", "unknown_code_rates",
     "stay_length_by_visa", "top_airlines_by_travellers", "state_airports_and_arrivals", "port_city_climate",
     "late_arrival_records", "visa_type_mix_by_state", "approx_visit_age_quantiles", "approx_distinct_admissions",
-    "country_yearly_temperature", "warmest_city_months", "plays_per_hour", "label_downgrade_phases",
+    "country_yearly_temperature", "warmest_city_months", "temperature_coverage", "plays_per_hour", "label_downgrade_phases",
     "mean_songs_between_home_visits", "mean_songs_between_home_visits_rows", "pages_never_visited_by_guests",
     "count_female_listeners", "top_artist_by_plays", "artists_at_max_plays", "listen_page_catalog",
     "listen_log_profile", "song_title_variants", "approx_daily_listeners", "parse_access_log", "access_top_hosts",
