@@ -1,13 +1,19 @@
 """Title tokens, the rule tagger and proper-noun counts against plain-Python versions."""
 
 import re
+import sys
 from collections import Counter
 
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
 from tern import schemas
 from tern.plans import posts
 
+# The batch tagger below runs in Python workers; ship this module by value so
+# they need not import it from the folder they start in.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def _posts(spark, titles):
     # Forum posts made up for the test.
@@ -15,21 +21,22 @@ def _posts(spark, titles):
     return spark.createDataFrame(rows, schemas.POSTS)
 
 
-def _python_tag(token):
+def _python_tag(token, determiners=frozenset(posts.DETERMINERS), prepositions=frozenset(posts.PREPOSITIONS),
+                conjunctions=frozenset(posts.CONJUNCTIONS), pronouns=frozenset(posts.PRONOUNS)):
     lower = token.lower()
     if re.fullmatch(r"[0-9]+([.,][0-9]+)*", token):
         return "CD"
     if not any(ch.isalnum() for ch in token):
         return "."
-    if lower in posts.DETERMINERS:
+    if lower in determiners:
         return "DT"
     if lower == "to":
         return "TO"
-    if lower in posts.PREPOSITIONS:
+    if lower in prepositions:
         return "IN"
-    if lower in posts.CONJUNCTIONS:
+    if lower in conjunctions:
         return "CC"
-    if lower in posts.PRONOUNS:
+    if lower in pronouns:
         return "PRP"
     if token[0].isupper() and len(token) >= 4 and token.endswith("s") and token[1:-1].isalpha():
         return "NNPS"
