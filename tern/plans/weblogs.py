@@ -47,7 +47,14 @@ def access_status_counts(parsed: DataFrame) -> DataFrame:
 
 
 def _instants(parsed: DataFrame) -> DataFrame:
-    return parsed.withColumn("__instant", log_instant("date_time")).where(F.col("__instant").isNotNull())
+    """Host and instant of every line whose time is valid.
+
+    Invalid times are dropped by exploding an empty array rather than by a
+    filter: a filter would be pushed below the parsing projection and repeat
+    the pattern match, while this keeps one match per line.
+    """
+    instant = log_instant("date_time")
+    return parsed.select("host", F.explode(F.when(instant.isNotNull(), F.array(instant))).alias("__instant"))
 
 
 def access_requests_per_hour(parsed: DataFrame) -> DataFrame:
