@@ -11,14 +11,14 @@ from tern.streaming.incremental import (
     access_status_counts_stream,
     ingest_arrival_files_stream,
     plays_per_hour_stream,
-    read_complete_result,
     read_ingested_arrivals,
+    read_latest,
 )
 
 __all__ = [
     "access_status_counts_stream",
     "ingest_arrival_files_stream",
     "plays_per_hour_stream",
-    "read_complete_result",
     "read_ingested_arrivals",
+    "read_latest",
 ]

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tern import schemas
@@ -10,28 +13,35 @@ from tern.plans import clickstream, weblogs
 from tern.plans.staging import align_schema
 
 
+BATCH_ID = "batch_id"
+
+
 def _start(writer, checkpoint: str, available_now: bool) -> StreamingQuery:
     writer = writer.option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
-def _complete_result(aggregate: DataFrame, result_path: str, checkpoint: str, available_now: bool) -> StreamingQuery:
-    """Run a streaming aggregation, rewriting the whole (small) result table after every micro-batch.
+def _changelog(aggregate: DataFrame, result_path: str, checkpoint: str, available_now: bool) -> StreamingQuery:
+    """Run a streaming aggregation, appending the keys each micro-batch updated, tagged with its batch id.
 
-    The running counts live in the state store under ``checkpoint``.  A batch
-    that fails after writing is replayed from the checkpoint and rewrites the
-    same result, so the table never counts a row twice.
+    The running counts live in the state store under ``checkpoint``.  The
+    result folder is append-only: nothing is ever removed from it.  A batch
+    replayed after a failure appends the same rows again under the same id,
+    which ``read_latest`` absorbs, so no row is counted twice.
     """
 
-    def write(batch: DataFrame, _batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(result_path)
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.withColumn(BATCH_ID, F.lit(batch_id).cast("bigint")).write.mode("append").parquet(result_path)
 
-    return _start(aggregate.writeStream.outputMode("complete").foreachBatch(write), checkpoint, available_now)
+    return _start(aggregate.writeStream.outputMode("update").foreachBatch(write), checkpoint, available_now)
 
 
-def read_complete_result(spark: SparkSession, result_path: str) -> DataFrame:
-    return spark.read.parquet(result_path)
+def read_latest(spark: SparkSession, result_path: str, keys: Sequence[str]) -> DataFrame:
+    """The current result: for every key, its values from the latest micro-batch that updated it."""
+    changes = spark.read.parquet(result_path)
+    values = [c for c in changes.columns if c not in keys and c != BATCH_ID]
+    return changes.groupBy(*keys).agg(*[F.max_by(c, BATCH_ID).alias(c) for c in values])
 
 
 def plays_per_hour_stream(spark: SparkSession, landing: str, result_path: str, checkpoint: str,
@@ -42,7 +52,7 @@ def plays_per_hour_stream(spark: SparkSession, landing: str, result_path: str, c
     one counter per hour of day, so it stays small however long the stream runs.
     """
     log = spark.readStream.schema(schemas.LISTEN_LOG).parquet(landing)
-    return _complete_result(clickstream.hourly_plays(log), result_path, checkpoint, available_now)
+    return _changelog(clickstream.hourly_plays(log), result_path, checkpoint, available_now)
 
 
 def access_status_counts_stream(spark: SparkSession, landing: str, result_path: str, checkpoint: str,
@@ -50,7 +60,7 @@ def access_status_counts_stream(spark: SparkSession, landing: str, result_path:
     """Request counts per response status over log text files landing in ``landing``."""
     lines = spark.readStream.option("lineSep", "\n").text(landing)
     counts = weblogs.access_status_counts(weblogs.parse_access_log(lines))
-    return _complete_result(counts, result_path, checkpoint, available_now)
+    return _changelog(counts, result_path, checkpoint, available_now)
 
 
 def ingest_arrival_files_stream(spark: SparkSession, landing: str, sink: str, checkpoint: str,

@@ -31,7 +31,7 @@ def test_plays_per_hour_stream_survives_restart(spark, tmp_path):
         streaming.plays_per_hour_stream(spark, landing, result, checkpoint).awaitTermination()
         # Re-running with nothing new must not change the counts.
         streaming.plays_per_hour_stream(spark, landing, result, checkpoint).awaitTermination()
-        got = {r.hour: r.plays for r in streaming.read_complete_result(spark, result).collect()}
+        got = {r.hour: r.plays for r in streaming.read_latest(spark, result, ["hour"]).collect()}
         want = {r.hour: r.plays for r in clickstream.plays_per_hour(everything).collect()}
         assert got == want
 
@@ -50,7 +50,7 @@ def test_status_counts_stream_survives_restart(spark, tmp_path):
             fh.write("\n".join(lines) + "\n")
         seen += lines
         streaming.access_status_counts_stream(spark, landing, result, checkpoint).awaitTermination()
-        got = {r.response_code: r.lines for r in streaming.read_complete_result(spark, result).collect()}
+        got = {r.response_code: r.lines for r in streaming.read_latest(spark, result, ["response_code"]).collect()}
         batch = weblogs.access_status_counts(weblogs.parse_access_log(spark.createDataFrame([(v,) for v in seen],
                                                                                             "value string")))
         assert got == {r.response_code: r.lines for r in batch.collect()}
