@@ -6,9 +6,13 @@ scalar subquery, so the probed rows are neither joined nor shuffled.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tern.llm.tables import stored
+
 #: Bits in one value of Spark's ``bitmap_construct_agg``.
 SEGMENT_BITS = 32768
 
@@ -51,3 +55,16 @@ def may_contain(bloom: Column, positions: list[Column]) -> Column:
         byte = F.conv(F.hex(F.substring(bitmap, F.floor(bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
         found = found & F.coalesce(F.getbit(byte, F.pmod(bit, F.lit(8))) == 1, F.lit(False))
     return found
+
+
+def among(keys: DataFrame, bits_per_key: int = 10, hashes: int = 4, max_bytes: int = 32 << 20) -> Callable[[Column], Column]:
+    """A test that is true for all values in the column ``key`` and false for nearly all others.
+
+    With more keys than ``max_bytes`` can tell apart it is true more often, so
+    use it only ahead of an exact step.
+    """
+    known = stored(keys.select("key"), "filter-keys")
+    segments = segment_count(known.count(), bits_per_key, max_bytes)
+    positions = F.explode(F.array(*bit_positions(F.col("key"), segments, hashes))).alias("position")
+    bloom = stored(build(known.select(positions), segments), "filter")
+    return lambda key: may_contain(bloom.scalar(), bit_positions(key, segments, hashes))

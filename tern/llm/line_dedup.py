@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tern.llm import bloom
 from tern.llm.mixing import WORD
 from tern.llm.tables import spread_join, stored
 
@@ -28,7 +29,8 @@ def _runs(lines: DataFrame, min_words: int) -> DataFrame:
         near = Window.partitionBy(*_DOC).orderBy(place).rangeBetween(*reach)
         parts.append(lines.select(
             *_DOC, F.min("line").over(near).alias("first"), F.max("line").over(near).alias("last"), F.sum("words").over(near).alias("size"),
-            F.min("hash").over(near).alias("fingerprint"), F.xxhash64(F.collect_list("hash").over(near)).alias("content"),
+            F.min("hash").over(near).alias("fingerprint"), F.xxhash64(*_DOC, F.min_by("line", "hash").over(near)).alias("place"),
+            F.xxhash64(F.collect_list("hash").over(near)).alias("content"),
         ))
     return parts[0].unionByName(parts[1]).where(F.col("size") >= min_words).drop("size")
 
@@ -39,17 +41,14 @@ def repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
     A passage is a run of whole lines with at least ``min_words`` words.  In
     every such window the smallest line hash is its fingerprint, so two copies
     of a passage have a fingerprint in common.  Only windows whose fingerprint
-    occurs again are compared.  Windows that begin and windows that end at
+    occurs again are compared, which a Bloom filter picks out where they are.  Windows that begin and windows that end at
     each line extend a match both ways to the last line that is equal.
     The copy in the smallest ``doc_id`` stays, within a text the first.
     ``version`` tells texts with the same ``doc_id`` apart.
     """
     runs = stored(_runs(_lines(docs), min_words), "line-windows")
-    marks = runs.select(*_DOC, "first", "fingerprint")
-    common = marks.groupBy("fingerprint").agg(
-        F.min(F.struct("doc_id", "version", "first")).alias("a"), F.max(F.struct("doc_id", "version", "first")).alias("b")
-    ).where("a != b").select("fingerprint")
-    likely = spread_join(runs, common, "fingerprint", F.xxhash64(*_DOC), "left_semi")
+    common = runs.groupBy("fingerprint").agg(F.min("place").alias("a"), F.max("place").alias("b")).where("a != b")
+    likely = runs.where(bloom.among(common.select(F.col("fingerprint").alias("key")))(F.col("fingerprint")))
     place = F.struct("doc_id", "version", "first")
     origin = likely.groupBy("content").agg(F.min(place).alias("origin"), F.max(place).alias("latest")).where("origin != latest").drop("latest")
     later = spread_join(likely, origin, "content", F.xxhash64(*_DOC)).where(place > F.col("origin"))
@@ -62,16 +61,23 @@ def repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
 def without_repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
     """``doc_id, text, removed_lines, spans`` with later copies of passages removed, a row for each row of ``docs``.
 
+    Only texts that may have such a passage are shuffled.
     Null and empty texts, and texts without a repeated passage, are returned
     as they are.  Rows that are equal in ``doc_id`` and text count as one.
     Rows with a null ``doc_id`` are compared like others and sort first.
     """
-    found = stored(repeated_passages(docs, min_words), "repeated-passages").withColumnsRenamed({"doc_id": "found_id"})
+    found = stored(repeated_passages(docs, min_words), "repeated-passages").withColumnsRenamed({"doc_id": "found_id", "version": "found_version"})
+    touched = bloom.among(found.select(F.xxhash64("found_id", "found_version").alias("key")))
     texts = docs.select("doc_id", "text", F.xxhash64("text").alias("version"))
-    joined = texts.join(found, texts["doc_id"].eqNullSafe(found["found_id"]) & (texts["version"] == found["version"]), "left")
+    texts = texts.withColumn("touched", touched(F.xxhash64("doc_id", "version")))
+    none = F.array().cast("array<struct<first:int,last:int>>")
+    whole = texts.where("NOT touched").select("doc_id", "text", F.lit(0).cast("long").alias("removed_lines"), none.alias("spans"))
+    same = texts["doc_id"].eqNullSafe(found["found_id"]) & (texts["version"] == found["found_version"])
+    joined = texts.where("touched").join(found, same, "left")
     kept = F.filter(F.split("text", "\n"), lambda _, i: ~F.exists("spans", lambda span: (i >= span["first"]) & (i <= span["last"])))
     removed = F.aggregate("spans", F.lit(0).cast("long"), lambda total, span: total + span["last"] - span["first"] + 1)
-    return joined.select(
+    cleaned = joined.select(
         "doc_id", F.when(F.col("spans").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n")).alias("text"),
-        F.coalesce(removed, F.lit(0)).alias("removed_lines"), F.coalesce("spans", F.array().cast("array<struct<first:int,last:int>>")).alias("spans"),
+        F.coalesce(removed, F.lit(0)).alias("removed_lines"), F.coalesce("spans", none).alias("spans"),
     )
+    return whole.unionByName(cleaned)
