@@ -126,14 +126,17 @@ def personal_spans(docs: DataFrame, reach: int = 6, min_contexts: int = 3, thres
     contexts = near.select("entity", "term", "context").distinct()
     joint = contexts.groupBy("entity", "term").agg(F.count("*").alias("together")).where(F.col("together") >= min_contexts)
     alone = contexts.select("entity", "context").distinct().groupBy("entity").agg(F.count("*").alias("seen"))
-    pairs = stored(joint.join(alone, "entity"), "terms-near-identifiers")
+    # A term is in as many documents as it is near identifiers in, at least, which settles most terms early.
+    nearby = near.select("doc_id", "version", "term").distinct().groupBy("term").agg(F.count("*").alias("documents"))
+    total = F.lit(float(max(2, rows.count())))
+    shared = F.log2(F.col("together") * total / (F.col("seen") * F.greatest("documents", "together")))
+    reveals = (shared >= threshold * F.log2(total / F.col("seen"))) & (F.col("seen") < total)
+    pairs = stored(joint.join(alone, "entity").join(nearby, "term").where(reveals).drop("documents"), "terms-near-identifiers")
 
     texts = F.translate(F.lower("text"), PUNCTUATION, " " * len(PUNCTUATION))
     words = docs.select(F.explode(F.array_distinct(F.split(texts, _SPACES))).alias("term"))
     documents = words.join(pairs.select("term").distinct(), "term").groupBy("term").agg(F.count("*").alias("documents"))
-    total = F.lit(float(max(2, rows.count())))
-    shared = F.log2(F.col("together") * total / (F.col("seen") * F.greatest("documents", "together")))
-    revealing = pairs.join(documents, "term").where(shared >= threshold * F.log2(total / F.col("seen"))).where(F.col("seen") < total)
+    revealing = pairs.join(documents, "term").where(reveals)
 
     marked = spread_join(near.withColumn("pair", F.xxhash64("entity", "term")),
                          revealing.select(F.xxhash64("entity", "term").alias("pair")).distinct(), "pair", F.col("version"), "left_semi")
