@@ -113,7 +113,10 @@ def encode(ids: np.ndarray) -> bytes:
 
     The blocks hold each id's place among those that occur, which keeps the frequency tables small.
     """
-    known, places = np.unique(ids, return_inverse=True)
+    known = np.flatnonzero(np.bincount(ids)) if len(ids) else np.zeros(0, np.int64)
+    lookup = np.zeros(known[-1] + 1 if len(known) else 0, np.int32)
+    lookup[known] = np.arange(len(known))
+    places = lookup[ids]
     steps, vocabulary = _steps(len(ids)), max(1, len(known))
     blocks = -(-len(ids) // steps)
     header, bodies = [], []
@@ -121,7 +124,7 @@ def encode(ids: np.ndarray) -> bytes:
         span = slice(first * steps, (first + BLOCKS_AT_ONCE) * steps)
         part, whole = places[span], ids[span]
         rows = -(-len(part) // steps)
-        padded = np.zeros(rows * steps, np.int64)
+        padded = np.zeros(rows * steps, np.int32)
         padded[: len(part)] = part
         words, used = _encode_rows(padded.reshape(rows, steps), vocabulary)
         for row in range(rows):
@@ -150,6 +153,7 @@ def _encode_rows(ids: np.ndarray, vocabulary: int) -> tuple[np.ndarray, np.ndarr
         used[at] = own + 1
 
     for own in np.ascontiguousarray(ids.T):
+        own = own.astype(np.int64)
         guess, other, first, both = model.predict()
         choice = np.where(own == guess, 0, np.where(own == other, 1, 2))
         put(coder.narrow(*_part(choice, first, both), _MIX_BITS))

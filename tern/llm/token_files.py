@@ -17,7 +17,7 @@ from tern.llm import id_codec
 #: Ids after which a row of a token file is full; the last document in it stays whole.
 IDS_IN_A_ROW = id_codec.MAX_BLOCK_IDS // 2 * id_codec.BLOCKS_AT_ONCE
 #: Distinct words whose ids a task remembers at a time.
-_REMEMBERED_WORDS = 400_000
+_REMEMBERED_WORDS = 200_000
 
 
 class _WordIds:
