@@ -9,6 +9,7 @@ previously published tables in place.
 from __future__ import annotations
 
 import logging
+import re
 import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass
@@ -65,10 +66,13 @@ def final_checks(spark: SparkSession, built: Mapping[str, DataFrame], staged: Ma
 
 
 def publish(spark: SparkSession, locations: Mapping[str, str]) -> None:
-    """Point each catalog table at its new folder; dropping an external table keeps its files."""
+    """Point each catalog table at its new folder; a table that exists is never dropped, so it can always be read."""
     for table, path in locations.items():
-        spark.sql(f"DROP TABLE IF EXISTS {table}")
-        spark.catalog.createTable(table, path=path, source="parquet", schema=PUBLISHED_TABLES[table].schema)
+        if spark.catalog.tableExists(table):
+            spark.sql(f"ALTER TABLE {table} SET LOCATION '{path}'")
+            spark.catalog.refreshTable(table)
+        else:
+            spark.catalog.createTable(table, path=path, source="parquet", schema=PUBLISHED_TABLES[table].schema)
 
 
 def full_warehouse_refresh(
@@ -135,6 +139,12 @@ def write_fact_by_file(fact_by_file: DataFrame, path: str) -> None:
     )
 
 
+def partition_folder(fact_path: str, source_file: str) -> str:
+    """Where Spark stores the rows of one source file; characters with a meaning in paths are escaped."""
+    escaped = re.sub(r"""[\x01-\x1f"#%'*/:=?\\\x7f{\[\]^]""", lambda m: f"%{ord(m[0]):02X}", source_file)
+    return f"{fact_path.rstrip('/')}/{schemas.SOURCE_FILE}={escaped}"
+
+
 def incremental_month_reload(
     spark: SparkSession,
     arrivals: DataFrame,
@@ -147,10 +157,15 @@ def incremental_month_reload(
 
     Rows of other files are untouched even when they share an arrival month
     with the reloaded file (late rows), because the fact is stored by source
-    file, not by arrival month.
+    file, not by arrival month.  A month without rows leaves none behind.
     """
     month = arrivals.where(F.col(schemas.SOURCE_FILE) == F.lit(source_file))
-    write_fact_by_file(build_fact_by_file(month, code_lists, ports), fact_path)
+    fact = build_fact_by_file(month, code_lists, ports)
+    if month.isEmpty():
+        # Dynamic overwrite keeps partitions that get no rows, so this one is overwritten by its path.
+        fact.drop(schemas.SOURCE_FILE).write.mode("overwrite").parquet(partition_folder(fact_path, source_file))
+    else:
+        write_fact_by_file(fact, fact_path)
     return read_fact_by_file(spark, fact_path)
 
 

@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tern.functions import flexible_timestamp
 from tern.operators.relational import top_k
 
 
+def exact_sum(amount: str) -> Column:
+    """A sum of money that does not depend on the order of the rows."""
+    return F.sum(F.col(amount).cast("decimal(28,8)")).cast("double")
+
+
 def _dated(payments: DataFrame) -> DataFrame:
     return payments.withColumn("__paid_at", flexible_timestamp("payment_date"))
 
@@ -16,20 +21,20 @@ def _dated(payments: DataFrame) -> DataFrame:
 def monthly_revenue(payments: DataFrame) -> DataFrame:
     """Revenue per month number, all years merged, highest first; unparsed dates form a NULL month."""
     return _dated(payments).groupBy(F.month("__paid_at").alias("month")).agg(
-        F.sum("amount").alias("revenue")
+        exact_sum("amount").alias("revenue")
     ).orderBy(F.desc("revenue"))
 
 
 def revenue_by_year_month(payments: DataFrame) -> DataFrame:
     """Revenue and payment count per calendar year and month."""
     return _dated(payments).groupBy(F.year("__paid_at").alias("year"), F.month("__paid_at").alias("month")).agg(
-        F.sum("amount").alias("revenue"), F.count(F.lit(1)).alias("payments")
+        exact_sum("amount").alias("revenue"), F.count(F.lit(1)).alias("payments")
     )
 
 
 def top_customers_by_revenue(payments: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` customers who paid the most, ties by customer id."""
-    paid = payments.groupBy("customer_id").agg(F.sum("amount").alias("paid"))
+    paid = payments.groupBy("customer_id").agg(exact_sum("amount").alias("paid"))
     return top_k(paid, [F.desc("paid"), F.asc("customer_id")], k)
 
 

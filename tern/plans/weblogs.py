@@ -37,8 +37,8 @@ def access_top_endpoints(parsed: DataFrame, k: int = 10) -> DataFrame:
 
 def access_largest_responses(parsed: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` largest responses by numeric size, with their endpoints."""
-    sized = parsed.where(F.col("content_size").isNotNull()).select("endpoint", "content_size")
-    return top_k(sized, [F.desc("content_size"), F.asc("endpoint")], k)
+    largest = top_k(parsed.select("endpoint", "content_size"), [F.desc_nulls_last("content_size"), F.asc("endpoint")], k)
+    return largest.where(F.col("content_size").isNotNull())  # ahead of the limit this would match each line twice
 
 
 def access_status_counts(parsed: DataFrame) -> DataFrame:
@@ -66,7 +66,8 @@ def access_requests_per_hour(parsed: DataFrame) -> DataFrame:
 
 def access_not_found_endpoints(parsed: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` endpoints most often answered with 404."""
-    missing = parsed.where(F.col("response_code") == NOT_FOUND)
+    # As in _instants, a filter would match each line twice.
+    missing = parsed.select(F.explode(F.when(F.col("response_code") == NOT_FOUND, F.array("endpoint"))).alias("endpoint"))
     counts = missing.groupBy("endpoint").agg(F.count(F.lit(1)).alias("lines"))
     return top_k(counts, [F.desc("lines"), F.asc_nulls_last("endpoint")], k)
 

@@ -62,6 +62,7 @@ class SasReader(DataSourceReader):
     def read(self, partition: SasFilePartition) -> Iterator:
         import pandas as pd
         import pyarrow as pa
+import pyarrow.compute as pc
 
         path = _local_path(partition.path)
         fmt = "xport" if path.lower().endswith((".xpt", ".xport")) else "sas7bdat"
@@ -71,6 +72,7 @@ class SasReader(DataSourceReader):
             for f in self.schema.fields
         ])
         with pd.read_sas(path, format=fmt, chunksize=self.chunk_rows, encoding=self.encoding) as chunks:
+            chunks.convert_dates = False  # dates stay the day counts that the file stores
             for chunk in chunks:
                 chunk.columns = [str(c) for c in chunk.columns]
                 lowered = {c.lower(): c for c in chunk.columns}
@@ -83,10 +85,9 @@ class SasReader(DataSourceReader):
                     if src is None:
                         arrays.append(pa.nulls(len(chunk), field.type))
                     elif pa.types.is_string(field.type):
-                        values = [None if v is None or v is pd.NA or v != v else _text(v) for v in chunk[src].tolist()]
-                        arrays.append(pa.array(values, type=pa.string()))
+                        arrays.append(_texts(chunk[src]))
                     else:
-                        values = pd.to_numeric(chunk[src], errors="coerce").to_numpy(dtype="float64")
+                        values = pd.to_numeric(chunk[src], errors="raise").to_numpy(dtype="float64")
                         arrays.append(pa.array(values, type=pa.float64(), from_pandas=True))
                 yield pa.RecordBatch.from_arrays(arrays, schema=arrow_schema)
 
@@ -100,11 +101,10 @@ def _local_path(path: str) -> str:
     return path
 
 
-def _text(value):
-    if isinstance(value, bytes):
-        value = value.decode("utf-8", errors="replace")
-    value = str(value)
-    return value if value.strip() != "" else None
+def _texts(column: pd.Series) -> pa.Array:
+    """A column as text; blank values are NULL."""
+    values = pa.array(column, from_pandas=True).cast(pa.string())
+    return pc.if_else(pc.equal(pc.utf8_trim_whitespace(values), ""), pa.scalar(None, pa.string()), values)
 
 
 def read_sas(

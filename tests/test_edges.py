@@ -3,7 +3,7 @@
 import pytest
 
 from tern import schemas
-from tern.plans import clickstream, warehouse
+from tern.plans import clickstream, revenue, warehouse
 
 
 def _arrival(**values):
@@ -108,3 +108,11 @@ def test_song_title_variants_case_insensitive(spark):
     got = {r.title: (r.plays, r.variants) for r in
            clickstream.song_title_variants(spark.createDataFrame(rows, schemas.LISTEN_LOG)).collect()}
     assert got == {"hello": (3, 3), "straße": (1, 1)}
+
+
+def test_equal_totals_do_not_depend_on_row_order(spark):
+    amounts = [0.1, 0.2, 0.3, 1e6, 0.7]
+    rows = [(2, a) for a in amounts] + [(1, a) for a in reversed(amounts)]
+    payments = spark.createDataFrame(rows, "customer_id int, amount double").coalesce(1)
+    top = revenue.top_customers_by_revenue(payments).collect()
+    assert [r["customer_id"] for r in top] == [1, 2] and top[0]["paid"] == top[1]["paid"]

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tern import jobs, schemas
 from tern.operators.quality import CheckFailed
-from tern.plans import refresh, staging
+from tern.plans import refresh, staging, warehouse
 from tern.sources import read_table
 
 from .support import data_dir
@@ -77,8 +77,30 @@ def test_monthly_reload_replaces_only_that_file(spark, odd, tmp_path):
     month = "arr_2016_02.sas7bdat"
     once = refresh.incremental_month_reload(spark, arrivals, code_lists, ports, path, month)
     assert _bag(once) == expected
-    twice = refresh.incremental_month_reload(spark, arrivals, code_lists, ports, path, month)
-    assert _bag(twice) == expected
+    # The month is corrected, then withdrawn.
+    in_month = F.col("source_file") == month
+    corrected = arrivals.where(~in_month | (F.col("cicid") % 2 == 0))
+    changed = refresh.incremental_month_reload(spark, corrected, code_lists, ports, path, month)
+    assert _bag(changed) == _bag(warehouse.build_arrival_fact(corrected, code_lists, ports)) != expected
+    withdrawn = arrivals.where(~in_month)
+    rest = refresh.incremental_month_reload(spark, withdrawn, code_lists, ports, path, month)
+    assert _bag(rest) == _bag(warehouse.build_arrival_fact(withdrawn, code_lists, ports))
+
+
+def test_batches_with_the_same_file_name_stay_apart(spark, odd, tmp_path):
+    arrivals = read_table(spark, odd, "arrivals").withColumn("source_file", F.concat(F.col("i94mon").cast("int").cast("string"), F.lit("/jan.sas7bdat")))
+    staged = staging.stage_arrival_batches(spark, arrivals, str(tmp_path / "staged"))
+    assert _bag(staged) == _bag(arrivals.select(*schemas.STAGED_ARRIVALS_WITH_SOURCE.names))
+
+
+def test_failed_publish_keeps_the_old_table(spark, tmp_path):
+    schema = refresh.PUBLISHED_TABLES["airport_codes"].schema
+    old = str(tmp_path / "old")
+    spark.createDataFrame([], schema).write.parquet(old)
+    refresh.publish(spark, {"airport_codes": old})
+    with pytest.raises(Exception, match="empty string"):
+        refresh.publish(spark, {"airport_codes": ""})
+    assert spark.table("airport_codes").count() == 0
 
 
 def test_fact_layout_prunes_by_month(spark, odd, tmp_path, capsys):
