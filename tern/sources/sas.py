@@ -16,6 +16,9 @@ import json
 import sys
 from collections.abc import Iterator, Sequence
 
+import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -60,10 +63,6 @@ class SasReader(DataSourceReader):
         return [SasFilePartition(p) for p in self.paths]
 
     def read(self, partition: SasFilePartition) -> Iterator:
-        import pandas as pd
-        import pyarrow as pa
-import pyarrow.compute as pc
-
         path = _local_path(partition.path)
         fmt = "xport" if path.lower().endswith((".xpt", ".xport")) else "sas7bdat"
         name = path.rsplit("/", 1)[-1]
