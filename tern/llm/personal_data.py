@@ -11,6 +11,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tern.llm import bloom
 from tern.llm.tables import spread_join, stored
 
 KINDS = ("email", "ip", "card", "phone")
@@ -135,7 +136,8 @@ def personal_spans(docs: DataFrame, reach: int = 6, min_contexts: int = 3, thres
 
     texts = F.translate(F.lower("text"), PUNCTUATION, " " * len(PUNCTUATION))
     words = docs.select(F.explode(F.array_distinct(F.split(texts, _SPACES))).alias("term"))
-    documents = words.join(pairs.select("term").distinct(), "term").groupBy("term").agg(F.count("*").alias("documents"))
+    sought = bloom.among(pairs.select(F.xxhash64("term").alias("key")).distinct())
+    documents = words.where(sought(F.xxhash64("term"))).groupBy("term").agg(F.count("*").alias("documents"))
     revealing = pairs.join(documents, "term").where(reveals)
 
     marked = spread_join(near.withColumn("pair", F.xxhash64("entity", "term")),
