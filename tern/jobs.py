@@ -45,9 +45,11 @@ def airport_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.build_airport_dimension(_t(spark, data_dir, "airports"))
 
 
-def arrival_fact(spark: SparkSession, data_dir: str) -> DataFrame:
+def arrival_fact(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """The arrival fact, or only some of its columns."""
     return warehouse.build_arrival_fact(
-        _t(spark, data_dir, "arrivals"), _t(spark, data_dir, "code_lists"), _t(spark, data_dir, "ports")
+        _t(spark, data_dir, "arrivals"), _t(spark, data_dir, "code_lists"), _t(spark, data_dir, "ports"),
+        columns=columns or schemas.ARRIVAL_COLUMNS,
     )
 
 
@@ -84,13 +86,13 @@ def build_temperature_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def state_visitor_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and write the state visitor summary mart from the fact and city tables, then read it back."""
-    mart = warehouse.state_visitor_summary(arrival_fact(spark, data_dir), city_demographics(spark, data_dir))
-    return _written(spark, mart, "us_state_visitor_demographics", schemas.STATE_VISITOR_SUMMARY.schema)
+    return _written(spark, state_visitor_summary_plan(spark, data_dir), "us_state_visitor_demographics", schemas.STATE_VISITOR_SUMMARY.schema)
 
 
 def state_visitor_summary_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The state visitor summary as a lazy plan, without writing it."""
-    return warehouse.state_visitor_summary(arrival_fact(spark, data_dir), city_demographics(spark, data_dir))
+    fact = arrival_fact(spark, data_dir, "i94addr", "i94yr", "i94bir", "gender", "count")
+    return warehouse.state_visitor_summary(fact, city_demographics(spark, data_dir))
 
 
 def state_census_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,6 +109,17 @@ def arrival_fact_contract_violations(spark: SparkSession, data_dir: str) -> Data
     return quality_reports.arrival_fact_contract_violations(arrival_fact(spark, data_dir))
 
 
+def warehouse_contract_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every declared rule of the five built tables with its violations."""
+    return quality_reports.warehouse_contract_report({
+        "airport": airport_dimension(spark, data_dir),
+        "arrival_fact": arrival_fact(spark, data_dir),
+        "city": city_demographics(spark, data_dir),
+        "temperature": temperature_series(spark, data_dir),
+        "summary": state_visitor_summary_plan(spark, data_dir),
+    })
+
+
 def duplicate_airport_idents(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality_reports.duplicate_airport_idents(airport_dimension(spark, data_dir))
 
@@ -126,17 +139,19 @@ def lookup_duplicate_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 # Arrival reports --------------------------------------------------------------------------------
 
 def arrivals_by_port_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    return arrival_reports.arrivals_by_port_month(arrival_fact(spark, data_dir), _t(spark, data_dir, "ports"))
+    return arrival_reports.arrivals_by_port_month(
+        arrival_fact(spark, data_dir, "i94port", "arrdate", "count"), _t(spark, data_dir, "ports")
+    )
 
 
 def arrivals_by_residence_and_visa(spark: SparkSession, data_dir: str) -> DataFrame:
     return arrival_reports.arrivals_by_residence_and_visa(
-        arrival_fact(spark, data_dir), _t(spark, data_dir, "code_lists")
+        arrival_fact(spark, data_dir, "i94res", "i94visa", "count"), _t(spark, data_dir, "code_lists")
     )
 
 
 def monthly_arrivals_by_mode(spark: SparkSession, data_dir: str) -> DataFrame:
-    return arrival_reports.monthly_arrivals_by_mode(arrival_fact(spark, data_dir))
+    return arrival_reports.monthly_arrivals_by_mode(arrival_fact(spark, data_dir, "arrdate", "i94mode", "count"))
 
 
 def unknown_code_rates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -146,7 +161,7 @@ def unknown_code_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stay_length_by_visa(spark: SparkSession, data_dir: str) -> DataFrame:
-    return arrival_reports.stay_length_by_visa(arrival_fact(spark, data_dir))
+    return arrival_reports.stay_length_by_visa(arrival_fact(spark, data_dir, "i94visa", "arrdate", "depdate"))
 
 
 def top_airlines_by_travellers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -155,26 +170,44 @@ def top_airlines_by_travellers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def state_airports_and_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     return arrival_reports.state_airports_and_arrivals(
-        _t(spark, data_dir, "code_lists"), airport_dimension(spark, data_dir), arrival_fact(spark, data_dir)
+        _t(spark, data_dir, "code_lists"), airport_dimension(spark, data_dir),
+        arrival_fact(spark, data_dir, "i94addr", "count"),
     )
 
 
 def port_city_climate(spark: SparkSession, data_dir: str) -> DataFrame:
     return arrival_reports.port_city_climate(
-        arrival_fact(spark, data_dir), _t(spark, data_dir, "ports"), _t(spark, data_dir, "temperatures")
+        arrival_fact(spark, data_dir, "i94port", "arrdate"), _t(spark, data_dir, "ports"), _t(spark, data_dir, "temperatures")
+    )
+
+
+def port_temperature_anomaly(spark: SparkSession, data_dir: str) -> DataFrame:
+    return arrival_reports.port_temperature_anomaly(
+        arrival_fact(spark, data_dir, "i94port", "arrdate"), _t(spark, data_dir, "ports"),
+        _t(spark, data_dir, "temperatures"), _t(spark, data_dir, "temperature_updates"),
     )
 
 
+def overstays_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    return arrival_reports.overstays_by_country(
+        arrival_fact(spark, data_dir, "i94cit", "i94visa", "depdate", "dtaddto"), _t(spark, data_dir, "code_lists")
+    )
+
+
+def visitors_present_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    return arrival_reports.visitors_present_by_day(arrival_fact(spark, data_dir, "i94addr", "arrdate", "depdate", "count"))
+
+
 def late_arrival_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return arrival_reports.late_arrival_records(_t(spark, data_dir, "arrivals"))
 
 
 def visa_type_mix_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    return arrival_reports.visa_type_mix_by_state(arrival_fact(spark, data_dir))
+    return arrival_reports.visa_type_mix_by_state(arrival_fact(spark, data_dir, "i94addr", "i94yr", "visatype"))
 
 
 def approx_visit_age_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    return arrival_reports.approx_visit_age_quantiles(arrival_fact(spark, data_dir))
+    return arrival_reports.approx_visit_age_quantiles(arrival_fact(spark, data_dir, "i94addr", "i94yr", "i94bir"))
 
 
 def approx_distinct_admissions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -221,6 +254,10 @@ def pages_never_visited_by_guests(spark: SparkSession, data_dir: str) -> DataFra
     return clickstream.pages_never_visited_by_guests(_log(spark, data_dir))
 
 
+def page_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return clickstream.page_transitions(_log(spark, data_dir))
+
+
 def count_female_listeners(spark: SparkSession, data_dir: str) -> DataFrame:
     return clickstream.count_female_listeners(_log(spark, data_dir))
 

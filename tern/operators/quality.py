@@ -33,6 +33,20 @@ def contract_violations(df: DataFrame, contract: TableContract) -> DataFrame:
     return df.agg(F.array(*aggs).alias("__v")).select(F.inline("__v"))
 
 
+def rule_violations(df: DataFrame, contract: TableContract, key: Sequence[str]) -> DataFrame:
+    """One row per rule of ``contract`` with its violations: required columns, text limits and, if any, the ``key``."""
+    rules = [("not_null", c, F.count_if(F.col(c).isNull())) for c in contract.required]
+    rules += [("max_length", c, F.count_if(F.char_length(c) > limit)) for c, limit in contract.max_length.items()]
+    found = df.agg(F.array(*[
+        F.struct(F.lit(rule).alias("rule"), F.lit(column).alias("column_name"), count.alias("violations"))
+        for rule, column, count in rules
+    ]).alias("__v")).select(F.inline("__v"))
+    if not key:
+        return found
+    repeated = duplicate_keys(df, key).agg(F.count(F.lit(1)).alias("violations"))
+    return found.unionByName(repeated.select(F.lit("key").alias("rule"), F.lit(",".join(key)).alias("column_name"), "violations"))
+
+
 def duplicate_keys(df: DataFrame, keys: Sequence[str], copies: str = "copies") -> DataFrame:
     """Key values held by two or more rows, with their row count; NULL keys compare equal."""
     return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(copies)).where(F.col(copies) > 1)

@@ -32,46 +32,41 @@ class CodeRule:
     numeric: bool = False
 
 
-def _flag_joins(df: DataFrame, lookup: DataFrame, rules: Sequence[CodeRule], small: bool | None) -> DataFrame:
+def _flag_joins(df: DataFrame, lookup: DataFrame, rules: Sequence[CodeRule]) -> DataFrame:
     """Left-join ``lookup`` (list_name, key, num; distinct) once per rule, adding a boolean ``__hit_<i>``.
 
     Every join reads the same small lookup; the optimizer pushes each rule's
     list name into its side, so each broadcast holds one list's codes.
-    ``small`` True forces a broadcast (the caller has checked the size),
-    False forbids it, None leaves the choice to Spark's size-based planning.
     """
-    table = F.broadcast(lookup) if small else lookup
     out = df
     for i, rule in enumerate(rules):
         code = F.col("num") if rule.numeric else F.col("key")
-        side = table.select(F.col("list_name").alias(f"__l_{i}"), code.alias(f"__k_{i}"),
+        side = lookup.select(F.col("list_name").alias(f"__l_{i}"), code.alias(f"__k_{i}"),
                             F.lit(True).alias(f"__hit_{i}"))
         cond = (F.col(f"__l_{i}") == F.lit(rule.list_name)) & (F.col(f"__k_{i}") == rule.key)
         out = out.join(side, cond, "left").drop(f"__l_{i}", f"__k_{i}")
     return out
 
 
-def conform_codes(df: DataFrame, lookup: DataFrame, rules: Sequence[CodeRule],
-                  small: bool | None = None) -> DataFrame:
+def conform_codes(df: DataFrame, lookup: DataFrame, rules: Sequence[CodeRule]) -> DataFrame:
     """Replace each coded column by its value when listed, else by the rule's default.
 
     ``lookup`` holds distinct (list_name, key, num) rows, so a code listed twice
-    never multiplies rows.  By default Spark decides how to join: a lookup
+    never multiplies rows.  Spark decides how to join: a lookup
     whose estimated size is under ``spark.sql.autoBroadcastJoinThreshold`` is
     broadcast once (and adaptive execution re-checks the measured size), so
     the fact side is never shuffled; a larger lookup is joined with a shuffle.
     """
-    joined = _flag_joins(df, lookup, rules, small)
+    joined = _flag_joins(df, lookup, rules)
     replacements = {
         rule.column: F.when(F.col(f"__hit_{i}"), rule.keep).otherwise(rule.default) for i, rule in enumerate(rules)
     }
     return joined.select(*[replacements[c].alias(c) if c in replacements else F.col(c) for c in df.columns])
 
 
-def match_flags(df: DataFrame, lookup: DataFrame, rules: Sequence[CodeRule],
-                small: bool | None = None) -> DataFrame:
+def match_flags(df: DataFrame, lookup: DataFrame, rules: Sequence[CodeRule]) -> DataFrame:
     """Add a boolean ``<column>__listed`` per rule: whether the staged value is in its list."""
-    joined = _flag_joins(df, lookup, rules, small)
+    joined = _flag_joins(df, lookup, rules)
     flags = [F.coalesce(F.col(f"__hit_{i}"), F.lit(False)).alias(f"{rule.column}__listed")
              for i, rule in enumerate(rules)]
     return joined.select(*df.columns, *flags)
@@ -107,27 +102,26 @@ def exact_median(df: DataFrame, keys: Sequence[str], value: Column | str, alias:
     """
     v = _col(value)
     hist = df.where(v.isNotNull()).groupBy(*keys, v.alias("__v")).agg(F.count(F.lit(1)).alias("__n"))
-    return median_from_histogram(hist, keys, "__v", "__n", alias)
+    return with_running_weight(hist, keys, "__v", F.col("__n")).groupBy(*keys).agg(weighted_median("__v").alias(alias))
 
 
-def median_from_histogram(hist: DataFrame, keys: Sequence[str], value: str, count: str,
-                          alias: str = "median") -> DataFrame:
-    """Exact median per group from a histogram of (group, value, count) rows; NULL values are ignored.
+def with_running_weight(hist: DataFrame, keys: Sequence[str], value: str, weight: Column) -> DataFrame:
+    """Rows of a histogram with the weight up to their value and that of their group, for :func:`weighted_median`.
 
-    Lets a job build one histogram and take other per-group figures from it
-    too, so the large input is shuffled once.
+    Rows that the median must leave out get weight 0 and stay, so that one
+    aggregation gives a group's median beside figures over all its rows.
     """
-    hist = hist.where(F.col(value).isNotNull() & (F.col(count) > 0))
     group = Window.partitionBy(*keys)
-    hist = hist.withColumn(
-        "__cum", F.sum(count).over(group.orderBy(value).rowsBetween(Window.unboundedPreceding, 0))
-    ).withColumn("__tot", F.sum(count).over(group))
-    low_pos = F.floor((F.col("__tot") + 1) / 2)
-    high_pos = F.floor(F.col("__tot") / 2) + 1
-    return hist.groupBy(*keys).agg(
-        ((F.min(F.when(F.col("__cum") >= low_pos, F.col(value)))
-          + F.min(F.when(F.col("__cum") >= high_pos, F.col(value)))) / 2).cast("double").alias(alias)
-    )
+    running = group.orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
+    weighed = hist.withColumn("__w", weight)
+    return weighed.withColumn("__cum", F.sum("__w").over(running)).withColumn("__tot", F.sum("__w").over(group))
+
+
+def weighted_median(value: str) -> Column:
+    """Exact median as an aggregate over the rows of :func:`with_running_weight`; NULL without any weight."""
+    low, high = F.floor((F.col("__tot") + 1) / 2), F.floor(F.col("__tot") / 2) + 1
+    middle = [F.min(F.when(F.col("__cum") >= position, F.col(value))) for position in (low, high)]
+    return ((middle[0] + middle[1]) / 2).cast("double")
 
 
 def rows_at_max(df: DataFrame, measure: str) -> DataFrame:

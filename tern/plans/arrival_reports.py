@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tern.functions import sas_date
 
-from tern.operators.relational import match_flags, median_from_histogram, top_k
+from tern.operators.relational import match_flags, top_k, weighted_median, with_running_weight
 from tern.plans.warehouse import (
     AIRPORT_DIMENSION_SQL,
     ARRIVAL_FACT_SQL,
@@ -26,6 +26,14 @@ def _volumes(df: DataFrame, keys: list) -> DataFrame:
     )
 
 
+def _labels(code_lists: DataFrame, list_name: str, alias: str) -> DataFrame:
+    """One label per code of a numeric list, as column ``alias``, with the code as ``__<alias>``."""
+    rows = lookup(code_lists, list_name).select(
+        F.col("code").try_cast("int").alias(f"__{alias}"), F.col("label").alias(alias)
+    ).where(F.col(f"__{alias}").isNotNull())
+    return rows.groupBy(f"__{alias}").agg(F.min(alias).alias(alias))
+
+
 def port_names(ports: DataFrame) -> DataFrame:
     """One name per port id (trailing blanks ignored): the smallest name when listed more than once."""
     return ports.groupBy(F.rtrim("id").alias("__port")).agg(F.min("name").alias("port_name"))
@@ -51,14 +59,7 @@ def arrivals_by_port_month(fact: DataFrame, ports: DataFrame) -> DataFrame:
 def arrivals_by_residence_and_visa(fact: DataFrame, code_lists: DataFrame) -> DataFrame:
     """Records and travellers per country of residence and visa category, with both labels."""
     volumes = _volumes(fact, ["i94res", "i94visa"])
-
-    def labels(list_name: str, alias: str) -> DataFrame:
-        rows = lookup(code_lists, list_name).select(
-            F.col("code").try_cast("int").alias(f"__{alias}"), F.col("label").alias(alias)
-        ).where(F.col(f"__{alias}").isNotNull())
-        return rows.groupBy(f"__{alias}").agg(F.min(alias).alias(alias))
-
-    country, visa = labels("country", "country_label"), labels("visa", "visa_label")
+    country, visa = _labels(code_lists, "country", "country_label"), _labels(code_lists, "visa", "visa_label")
     joined = volumes.join(country, volumes["i94res"] == country["__country_label"], "left").join(
         visa, volumes["i94visa"] == visa["__visa_label"], "left"
     )
@@ -98,20 +99,18 @@ def stay_length_by_visa(fact: DataFrame) -> DataFrame:
     """Stay in days (departure minus arrival) per visa category: counts, mean and exact median.
 
     Negative stays are counted and left out of the mean and median.  Every
-    figure comes from one histogram of (visa, stay) counts, so the fact is
-    shuffled once and a large visa category never lands whole in one task.
+    figure comes from one aggregation of a histogram of (visa, stay) counts, so the
+    fact is read once and a large visa category never lands whole in one task.
     """
     stays = fact.select("i94visa", F.date_diff("depdate", "arrdate").alias("stay"))
     hist = stays.groupBy("i94visa", "stay").agg(F.count(F.lit(1)).alias("__n"))
     kept = F.col("stay") >= 0
-    counts = hist.groupBy("i94visa").agg(
+    weighed = with_running_weight(hist, ["i94visa"], "stay", F.when(kept, F.col("__n")).otherwise(0))
+    return weighed.groupBy("i94visa").agg(
         F.sum(F.when(F.col("stay").isNotNull(), F.col("__n")).otherwise(0)).cast("bigint").alias("with_departure"),
         F.sum(F.when(F.col("stay") < 0, F.col("__n")).otherwise(0)).cast("bigint").alias("negative_stays"),
         (F.sum(F.when(kept, F.col("stay") * F.col("__n"))) / F.sum(F.when(kept, F.col("__n")))).alias("mean_stay"),
-    )
-    median = median_from_histogram(hist.where(kept), ["i94visa"], "stay", "__n", "median_stay")
-    return counts.join(median, ["i94visa"], "left").select(
-        "i94visa", "with_departure", "negative_stays", "mean_stay", "median_stay"
+        weighted_median("stay").alias("median_stay"),
     )
 
 
@@ -170,6 +169,73 @@ def port_city_climate(fact: DataFrame, ports: DataFrame, temperatures: DataFrame
                          "mean_temperature")
 
 
+def port_temperature_anomaly(
+    fact: DataFrame, ports: DataFrame, temperatures: DataFrame, updates: DataFrame, year: int = 2016
+) -> DataFrame:
+    """Per US port city and month of ``year``: arrival records, that month's temperature and its long-run mean.
+
+    ``updates`` holds readings that came after ``temperatures`` was closed.
+    The long-run mean takes the same calendar month of all earlier years.
+    """
+    cities = ports.where(F.col("us_city").isNotNull()).groupBy(F.rtrim("id").alias("__port")).agg(
+        F.min("us_city").alias("us_city")
+    )
+    volumes = fact.where(F.year("arrdate") == year).groupBy("i94port", F.month("arrdate").alias("month")).agg(
+        F.count(F.lit(1)).alias("records")
+    )
+    reading, taken = F.col("average_temperature"), F.year("dt")
+    climate = temperatures.unionByName(updates).where(F.col("country") == "United States").groupBy(
+        F.lower(F.trim("city")).alias("__city"), F.month("dt").alias("__month")
+    ).agg(F.avg(F.when(taken == year, reading)).alias("temperature"),
+          F.avg(F.when(taken < year, reading)).alias("long_run_mean"))
+    with_city = volumes.join(cities, F.rtrim("i94port") == F.col("__port"))
+    joined = with_city.join(
+        climate, (F.lower(F.trim("us_city")) == F.col("__city")) & (F.col("month") == F.col("__month")), "left"
+    )
+    return joined.select("i94port", "us_city", "month", "records", "temperature", "long_run_mean",
+                         (F.col("temperature") - F.col("long_run_mean")).alias("anomaly"))
+
+
+def overstays_by_country(fact: DataFrame, code_lists: DataFrame) -> DataFrame:
+    """Per country of citizenship and visa category: records that left after their admitted-until date or never left."""
+    limited, late = F.col("dtaddto").isNotNull(), F.col("depdate") > F.col("dtaddto")
+    stays = fact.groupBy("i94cit", "i94visa").agg(
+        F.count(F.lit(1)).alias("records"),
+        F.count("dtaddto").alias("with_limit"),
+        F.count_if(late).alias("left_late"),
+        F.count_if(limited & F.col("depdate").isNull()).alias("no_departure"),
+        F.avg(F.when(late, F.date_diff("depdate", "dtaddto"))).alias("mean_days_late"),
+    )
+    labelled = stays.join(_labels(code_lists, "country", "country_label"), F.col("i94cit") == F.col("__country_label"), "left")
+    return labelled.select("i94cit", "country_label", "i94visa", "records", "with_limit", "left_late", "no_departure",
+                           "mean_days_late")
+
+
+def visitors_present_by_day(fact: DataFrame) -> DataFrame:
+    """Records and visitors present in each destination state on each day from arrival to departure.
+
+    Arrivals and departures are summed per (state, day) first.  Running sums
+    over those few rows give who is present, so a long stay costs no more
+    than a short one and a busy state no more than a quiet one.
+    """
+    stays = fact.where(F.col("depdate") >= F.col("arrdate"))
+
+    def change(day: Column, sign: int) -> Column:
+        return F.struct(day.alias("day"), F.lit(sign).alias("records"), (F.col("count") * sign).alias("visitors"),
+                        F.when(F.col("count").isNotNull(), sign).alias("counted"))
+
+    both = F.array(change(F.col("arrdate"), 1), change(F.date_add("depdate", 1), -1))
+    parts = ["records", "visitors", "counted"]
+    changes = stays.select("i94addr", F.inline(both)).groupBy("i94addr", "day").agg(*[F.sum(c).alias(c) for c in parts])
+    by_day = Window.partitionBy("i94addr").orderBy("day")
+    present = changes.select("i94addr", "day", F.lead("day").over(by_day).alias("__next"),
+                             *[F.sum(c).over(by_day).alias(c) for c in parts]).where(F.col("records") > 0)
+    return present.select(
+        "i94addr", F.explode(F.sequence("day", F.date_sub("__next", 1))).alias("day"), "records",
+        F.when(F.col("counted") > 0, F.col("visitors")).alias("visitors"),
+    )
+
+
 def late_arrival_records(arrivals: DataFrame) -> DataFrame:
     """Per monthly source file, the rows that arrived in an earlier month than the file covers.
 
@@ -341,3 +407,34 @@ SELECT i94addr AS state_code, i94yr AS visit_year, visatype, records,
        records / SUM(records) OVER (PARTITION BY i94addr, i94yr) AS share
 FROM c
 """
+
+PORT_TEMPERATURE_ANOMALY_SQL = f"""
+WITH v AS (SELECT i94port, CAST(month(arrdate) AS INTEGER) AS month, COUNT(*) AS records
+           FROM ({ARRIVAL_FACT_SQL}) WHERE year(arrdate) = 2016 GROUP BY ALL),
+cities AS (SELECT rtrim(id) AS port, MIN(us_city) AS us_city FROM ports WHERE us_city IS NOT NULL GROUP BY ALL),
+readings AS (SELECT lower(trim(city)) AS city, dt, average_temperature AS t
+             FROM (SELECT * FROM temperatures UNION ALL SELECT * FROM temperature_updates)
+             WHERE country = 'United States'),
+climate AS (SELECT city, month(dt) AS month, AVG(t) FILTER (WHERE year(dt) = 2016) AS temperature,
+                   AVG(t) FILTER (WHERE year(dt) < 2016) AS long_run_mean FROM readings GROUP BY ALL)
+SELECT v.i94port, c.us_city, v.month, v.records, r.temperature, r.long_run_mean, r.temperature - r.long_run_mean AS anomaly
+FROM v JOIN cities c ON rtrim(v.i94port) = c.port
+LEFT JOIN climate r ON lower(trim(c.us_city)) = r.city AND v.month = r.month
+"""
+
+OVERSTAYS_BY_COUNTRY_SQL = f"""
+WITH labels AS (SELECT TRY_CAST(code AS INTEGER) AS code, MIN(label) AS country_label
+                FROM code_lists WHERE list_name = 'country' GROUP BY ALL)
+SELECT i94cit, country_label, i94visa, COUNT(*) AS records, COUNT(dtaddto) AS with_limit,
+       COUNT(*) FILTER (WHERE depdate > dtaddto) AS left_late,
+       COUNT(*) FILTER (WHERE dtaddto IS NOT NULL AND depdate IS NULL) AS no_departure,
+       AVG(depdate - dtaddto) FILTER (WHERE depdate > dtaddto) AS mean_days_late
+FROM ({ARRIVAL_FACT_SQL}) LEFT JOIN labels ON i94cit = labels.code GROUP BY ALL
+"""
+
+VISITORS_PRESENT_BY_DAY_SQL = f"""
+SELECT i94addr, CAST(day AS DATE) AS day, COUNT(*) AS records, CAST(SUM(count) AS BIGINT) AS visitors
+FROM (SELECT i94addr, count, UNNEST(generate_series(arrdate, depdate, INTERVAL 1 DAY)) AS day
+      FROM ({ARRIVAL_FACT_SQL}) WHERE depdate >= arrdate)
+GROUP BY ALL
+"""

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tern.functions import epoch_day, epoch_hour_of_day, unicode_lower
@@ -78,6 +78,23 @@ def pages_never_visited_by_guests(log: DataFrame) -> DataFrame:
     return pages.join(guest_pages, "page", "left_anti")
 
 
+def page_transitions(log: DataFrame) -> DataFrame:
+    """How often each page is opened right after another in the same session, and in how many sessions.
+
+    Equal events count once.  Events are dealt by session, which serves both
+    the removal of equal events and the ordering within a session.
+    """
+    events = log.repartition("sessionId").distinct()
+    in_order = Window.partitionBy("sessionId").orderBy("ts", "itemInSession", "page")
+    steps = events.select("sessionId", "page", F.lead(F.struct("page")).over(in_order).alias("__next"))
+    per_session = steps.where(F.col("__next").isNotNull()).groupBy(
+        "page", F.col("__next.page").alias("next_page"), "sessionId"
+    ).agg(F.count(F.lit(1)).alias("__n"))
+    return per_session.groupBy("page", "next_page").agg(
+        F.sum("__n").alias("transitions"), F.count(F.lit(1)).alias("sessions")
+    )
+
+
 def count_female_listeners(log: DataFrame) -> DataFrame:
     """Distinct non-NULL user ids with gender 'F'."""
     return log.where(F.col("gender") == "F").agg(F.count_distinct("userId").alias("female_users"))
@@ -209,3 +226,11 @@ SONG_TITLE_VARIANTS_SQL = """
 SELECT lower(song) AS title, COUNT(*) AS plays, COUNT(DISTINCT song) AS variants
 FROM listen_log WHERE page = 'NextSong' AND song IS NOT NULL GROUP BY 1
 """
+
+PAGE_TRANSITIONS_SQL = """
+WITH steps AS (
+    SELECT sessionId, page, LEAD(page) OVER w AS next_page, LEAD(1) OVER w AS followed FROM (SELECT DISTINCT * FROM listen_log)
+    WINDOW w AS (PARTITION BY sessionId ORDER BY ts NULLS FIRST, itemInSession NULLS FIRST, page NULLS FIRST)),
+per_session AS (SELECT page, next_page, sessionId, COUNT(*) AS n FROM steps WHERE followed = 1 GROUP BY ALL)
+SELECT page, next_page, CAST(SUM(n) AS BIGINT) AS transitions, COUNT(*) AS sessions FROM per_session GROUP BY ALL
+"""

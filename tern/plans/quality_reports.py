@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tern import schemas
-from tern.operators.quality import contract_violations, duplicate_keys
+from tern.operators.quality import contract_violations, duplicate_keys, rule_violations
 from tern.plans.warehouse import (
     AIRPORT_DIMENSION_SQL,
     ARRIVAL_FACT_SQL,
     CITY_DEMOGRAPHICS_SQL,
+    STATE_VISITOR_SUMMARY_SQL,
     TEMPERATURE_SERIES_SQL,
 )
 
@@ -40,6 +44,25 @@ def duplicate_temperature_keys(series: DataFrame) -> DataFrame:
     return duplicate_keys(series, list(schemas.TEMPERATURE_SERIES.key))
 
 
+#: The built tables with their contracts and the keys they are checked for; the summary is keyed by state alone.
+CHECKED_TABLES = {
+    "airport": (schemas.AIRPORT_DIMENSION, ("ident",)),
+    "arrival_fact": (schemas.ARRIVAL_FACT, ()),
+    "city": (schemas.CITY_DEMOGRAPHICS, ("state_code", "city")),
+    "temperature": (schemas.TEMPERATURE_SERIES, ("country", "city", "latitude", "longitude", "dt")),
+    "summary": (schemas.STATE_VISITOR_SUMMARY, ("state_code",)),
+}
+
+
+def warehouse_contract_report(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Violations of every required column, text limit and key of the five built tables, rules without any included."""
+    reports = [
+        rule_violations(tables[name], contract, key).select(F.lit(name).alias("table_name"), "rule", "column_name", "violations")
+        for name, (contract, key) in CHECKED_TABLES.items()
+    ]
+    return reduce(DataFrame.unionByName, reports)
+
+
 def lookup_duplicate_ids(code_lists: DataFrame, ports: DataFrame) -> DataFrame:
     """Lookup codes listed more than once once trailing blanks are ignored, per list.
 
@@ -64,7 +87,26 @@ def _violations_sql(contract: schemas.TableContract, source_sql: str) -> str:
     return f"WITH t AS ({source_sql})\n" + "\nUNION ALL\n".join(parts)
 
 
+def _rules_sql(name: str, source_sql: str) -> str:
+    contract, key = CHECKED_TABLES[name]
+    rules = [("not_null", c, f"SELECT COUNT(*) FROM {name} WHERE {c} IS NULL") for c in contract.required]
+    rules += [("max_length", c, f"SELECT COUNT(*) FROM {name} WHERE length({c}) > {n}") for c, n in contract.max_length.items()]
+    if key:
+        columns = ",".join(key)
+        rules.append(("key", columns, f"SELECT COUNT(*) FROM (SELECT 1 FROM {name} GROUP BY {columns} HAVING COUNT(*) > 1)"))
+    rows = "\nUNION ALL\n".join(f"SELECT '{name}' AS table_name, '{rule}' AS rule, '{column}' AS column_name, ({count}) AS violations"
+                                for rule, column, count in rules)
+    return f"(WITH {name} AS MATERIALIZED ({source_sql})\n{rows})"
+
+
 # Reference SQL (DuckDB) of the reports above.
+WAREHOUSE_CONTRACT_REPORT_SQL = "\nUNION ALL\n".join([
+    _rules_sql("airport", AIRPORT_DIMENSION_SQL),
+    _rules_sql("arrival_fact", ARRIVAL_FACT_SQL),
+    _rules_sql("city", CITY_DEMOGRAPHICS_SQL),
+    _rules_sql("temperature", TEMPERATURE_SERIES_SQL),
+    _rules_sql("summary", STATE_VISITOR_SUMMARY_SQL),
+])
 AIRPORT_CONTRACT_VIOLATIONS_SQL = _violations_sql(schemas.AIRPORT_DIMENSION, AIRPORT_DIMENSION_SQL)
 ARRIVAL_FACT_CONTRACT_VIOLATIONS_SQL = _violations_sql(schemas.ARRIVAL_FACT, ARRIVAL_FACT_SQL)
 

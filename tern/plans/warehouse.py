@@ -7,6 +7,8 @@ are lazy; writing them is up to the caller (``tern.plans.refresh``).
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,7 +21,7 @@ from tern.functions import (
     signed_degrees,
     split_coordinate,
 )
-from tern.operators.relational import CodeRule, conform_codes, median_from_histogram, pivot_sum
+from tern.operators.relational import CodeRule, conform_codes, pivot_sum, weighted_median, with_running_weight
 
 # Region of US airports whose state is not assigned; such rows are left out of the dimension.
 UNASSIGNED_US_REGION = "US-U-A"
@@ -113,16 +115,18 @@ def arrival_code_rules() -> list[CodeRule]:
 
 
 def build_arrival_fact(arrivals: DataFrame, code_lists: DataFrame, ports: DataFrame,
-                       keep: tuple[str, ...] = ()) -> DataFrame:
+                       keep: tuple[str, ...] = (), columns: Collection[str] = schemas.ARRIVAL_COLUMNS) -> DataFrame:
     """The arrival fact: one row per staged row, numbers narrowed, six codes conformed, four dates decoded.
 
-    All code lists are combined into one small lookup, which Spark's
-    size-checked planning broadcasts once and reuses for the six joins, so
-    the fact is scanned once and never shuffled.  Columns named in ``keep`` are carried through
-    after the fact's own columns.
+    All code lists are combined into one small lookup.  Each coded column
+    joins its part of it, which Spark's size-checked planning broadcasts, so
+    the fact is scanned once and never shuffled.  A report names the
+    ``columns`` it needs and pays for their lookups only.  Columns named in
+    ``keep`` are carried through after the fact's own columns.
     """
-    staged = arrivals.select(*schemas.ARRIVAL_COLUMNS, *keep)
-    conformed = conform_codes(staged, code_lookup(code_lists, ports), arrival_code_rules())
+    names = [c for c in schemas.ARRIVAL_COLUMNS if c in columns]
+    rules = [rule for rule in arrival_code_rules() if rule.column in names]
+    conformed = conform_codes(arrivals.select(*names, *keep), code_lookup(code_lists, ports), rules)
     derived = {
         "cicid": F.col("cicid").cast("int"),
         "i94yr": F.col("i94yr").cast("smallint"),
@@ -136,8 +140,7 @@ def build_arrival_fact(arrivals: DataFrame, code_lists: DataFrame, ports: DataFr
         "dtaddto": guarded_date("dtaddto"),
         "admnum": F.col("admnum").cast("bigint"),
     }
-    columns = [derived[c].alias(c) if c in derived else F.col(c) for c in schemas.ARRIVAL_COLUMNS]
-    return conformed.select(*columns, *keep)
+    return conformed.select(*[derived[c].alias(c) if c in derived else F.col(c) for c in names], *keep)
 
 
 def build_city_demographics(cities: DataFrame) -> DataFrame:
@@ -180,7 +183,7 @@ def visitors_by_state_year(fact: DataFrame) -> DataFrame:
 
     The fact is aggregated once, into one row per (state, year, age) with its
     gender counts and travellers; totals and the exact median age both come
-    from that small histogram, so the fact is shuffled a single time.
+    from one aggregation of that histogram, so the fact is read and shuffled once.
     """
     keys = ["i94addr", "i94yr"]
     hist = fact.groupBy(*keys, "i94bir").agg(
@@ -189,15 +192,13 @@ def visitors_by_state_year(fact: DataFrame) -> DataFrame:
         F.count_if(F.col("gender") == "F").alias("__f"),
         F.sum("count").alias("__t"),
     )
-    counts = hist.groupBy(*keys).agg(
+    aged = F.when(F.col("i94bir").isNotNull(), F.col("__n")).otherwise(0)
+    return with_running_weight(hist, keys, "i94bir", aged).groupBy(*keys).agg(
         F.sum("__m").cast("int").alias("visit_male"),
         F.sum("__f").cast("int").alias("visit_female"),
         F.sum("__t").cast("int").alias("visit_total"),
+        F.round(weighted_median("i94bir"), 1).cast("float").alias("visit_median_age"),
     )
-    median = median_from_histogram(hist, keys, "i94bir", "__n", "__median")
-    return counts.join(median, keys, "left").withColumn(
-        "visit_median_age", F.round(F.col("__median"), 1).cast("float")
-    ).drop("__median")
 
 
 def state_visitor_summary(fact: DataFrame, cities: DataFrame) -> DataFrame:

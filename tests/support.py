@@ -9,7 +9,7 @@ from collections import Counter
 import duckdb
 
 SOURCE_TABLES = [
-    "arrivals", "airports", "city_census", "temperatures", "code_lists", "ports",
+    "arrivals", "airports", "city_census", "temperatures", "temperature_updates", "code_lists", "ports",
     "listen_log", "access_lines", "posts", "payments",
 ]
 

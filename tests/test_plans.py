@@ -23,7 +23,8 @@ NATIVE_JOBS = [
     "access_top_endpoints", "access_largest_responses", "access_status_counts", "access_requests_per_hour",
     "access_not_found_endpoints", "access_daily_unique_hosts", "approx_daily_unique_hosts", "title_word_count",
     "annotate_title_tokens", "proper_noun_count", "monthly_revenue", "revenue_by_year_month",
-    "top_customers_by_revenue",
+    "top_customers_by_revenue", "port_temperature_anomaly", "overstays_by_country", "visitors_present_by_day",
+    "page_transitions", "warehouse_contract_report",
 ]
 
 
@@ -52,6 +53,14 @@ def test_fact_lookups_are_broadcast(spark, capsys):
     assert "SortMergeJoin" not in plan
 
 
+@pytest.mark.parametrize("name", ["state_visitor_summary_plan", "stay_length_by_visa", "monthly_arrivals_by_mode"])
+def test_reports_read_the_arrivals_once_with_one_lookup(spark, capsys, name):
+    plan = _plan(getattr(jobs, name)(spark, data_dir("sf0.01")), capsys)
+    scans = [line for line in plan.splitlines() if line.startswith("Location:") and "arrivals.parquet" in line]
+    lookups = [line for line in plan.splitlines() if line.startswith("Right keys") and "__k_" in line]
+    assert len(scans) == 1 and len(lookups) == 1
+
+
 def test_running_counts_are_split_by_user_and_hour(spark, capsys):
     plan = _plan(jobs.label_downgrade_phases(spark, data_dir("sf0.01")), capsys)
     windows = [line for line in plan.splitlines() if line.strip().startswith("Arguments:") and "__b" in line
