@@ -181,6 +181,16 @@ def port_city_climate(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def enrich_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write every arrival beside its port city's climate and its state's figures, then read the table back."""
+    columns = ("cicid", "admnum", "arrdate", "i94cit", "i94port", "i94addr", "i94visa", "i94bir", "gender", "count")
+    enriched = arrival_reports.enrich_arrivals(
+        arrival_fact(spark, data_dir, *columns), city_demographics(spark, data_dir), airport_dimension(spark, data_dir),
+        _t(spark, data_dir, "ports"), _t(spark, data_dir, "temperatures"),
+    )
+    return _written(spark, enriched, "enriched-arrivals")
+
+
 def port_temperature_anomaly(spark: SparkSession, data_dir: str) -> DataFrame:
     return arrival_reports.port_temperature_anomaly(
         arrival_fact(spark, data_dir, "i94port", "arrdate"), _t(spark, data_dir, "ports"),

@@ -11,6 +11,7 @@ from tern.operators.relational import match_flags, top_k, weighted_median, with_
 from tern.plans.warehouse import (
     AIRPORT_DIMENSION_SQL,
     ARRIVAL_FACT_SQL,
+    CITY_DEMOGRAPHICS_SQL,
     arrival_code_rules,
     code_lookup,
     lookup,
@@ -144,21 +145,62 @@ def state_airports_and_arrivals(code_lists: DataFrame, airports_dim: DataFrame,
     )
 
 
+def _port_cities(ports: DataFrame) -> DataFrame:
+    """The US city of each port (trailing blanks of its id ignored): the smallest when listed more than once."""
+    return ports.where(F.col("us_city").isNotNull()).groupBy(F.rtrim("id").alias("__port")).agg(
+        F.min("us_city").alias("us_city")
+    )
+
+
+def _city_climate(temperatures: DataFrame, **figures: Column) -> DataFrame:
+    """``figures`` per US city and calendar month of the readings."""
+    return temperatures.where(F.col("country") == "United States").groupBy(
+        F.lower(F.trim("city")).alias("__city"), F.month("dt").alias("__month")
+    ).agg(*[figure.alias(name) for name, figure in figures.items()])
+
+
+def enrich_arrivals(
+    fact: DataFrame, cities: DataFrame, airports_dim: DataFrame, ports: DataFrame, temperatures: DataFrame
+) -> DataFrame:
+    """Every arrival beside its port city's climate and its destination state's demographics and airports.
+
+    Each side has one row per key, so no join drops or multiplies arrivals, and is
+    aggregated first, so that Spark can broadcast it after checking its size.
+    """
+    climate = _city_climate(temperatures, port_mean_temperature=F.avg("average_temperature"))
+    states = cities.groupBy(F.col("state_code").alias("__state")).agg(
+        F.avg("median_age").alias("state_median_age"),
+        F.sum("total_population").alias("state_population"),
+        F.sum("foreign_born").alias("state_foreign_born"),
+    )
+    airports = airports_dim.where(F.col("iso_country") == "US").groupBy(F.col("state_code").alias("__a")).agg(
+        F.count(F.lit(1)).alias("__airports")
+    )
+    in_city_month = (F.lower(F.trim("us_city")) == F.col("__city")) & (F.month("arrdate") == F.col("__month"))
+    joined = (
+        fact.join(_port_cities(ports), F.rtrim("i94port") == F.col("__port"), "left")
+        .join(climate, in_city_month, "left")
+        .join(states, F.col("i94addr") == F.col("__state"), "left")
+        .join(airports, F.col("i94addr") == F.col("__a"), "left")
+    )
+    return joined.select(
+        "cicid", "admnum", "arrdate", "i94cit", "i94port", "us_city", "port_mean_temperature", "i94addr",
+        "state_median_age", "state_population", "state_foreign_born",
+        F.coalesce("__airports", F.lit(0)).cast("bigint").alias("state_airports"), "i94visa", "i94bir", "gender", "count",
+    )
+
+
 def port_city_climate(fact: DataFrame, ports: DataFrame, temperatures: DataFrame) -> DataFrame:
     """Per US port city and calendar month: arrival records beside the city's long-run mean temperature.
 
     Arrivals are counted per (port, month) and temperatures averaged per
     (city, month) before the two small results are joined through the port list.
     """
-    cities = ports.where(F.col("us_city").isNotNull()).groupBy(F.rtrim("id").alias("__port")).agg(
-        F.min("us_city").alias("us_city")
-    )
+    cities = _port_cities(ports)
     volumes = fact.groupBy("i94port", F.month("arrdate").alias("month")).agg(
         F.count(F.lit(1)).alias("records")
     )
-    climate = temperatures.where(F.col("country") == "United States").groupBy(
-        F.lower(F.trim("city")).alias("__city"), F.month("dt").alias("__month")
-    ).agg(F.avg("average_temperature").alias("mean_temperature"))
+    climate = _city_climate(temperatures, mean_temperature=F.avg("average_temperature"))
     with_city = volumes.join(cities, F.rtrim(volumes["i94port"]) == F.col("__port"), "inner")
     joined = with_city.join(
         climate,
@@ -177,17 +219,15 @@ def port_temperature_anomaly(
     ``updates`` holds readings that came after ``temperatures`` was closed.
     The long-run mean takes the same calendar month of all earlier years.
     """
-    cities = ports.where(F.col("us_city").isNotNull()).groupBy(F.rtrim("id").alias("__port")).agg(
-        F.min("us_city").alias("us_city")
-    )
+    cities = _port_cities(ports)
     volumes = fact.where(F.year("arrdate") == year).groupBy("i94port", F.month("arrdate").alias("month")).agg(
         F.count(F.lit(1)).alias("records")
     )
     reading, taken = F.col("average_temperature"), F.year("dt")
-    climate = temperatures.unionByName(updates).where(F.col("country") == "United States").groupBy(
-        F.lower(F.trim("city")).alias("__city"), F.month("dt").alias("__month")
-    ).agg(F.avg(F.when(taken == year, reading)).alias("temperature"),
-          F.avg(F.when(taken < year, reading)).alias("long_run_mean"))
+    climate = _city_climate(
+        temperatures.unionByName(updates),
+        temperature=F.avg(F.when(taken == year, reading)), long_run_mean=F.avg(F.when(taken < year, reading)),
+    )
     with_city = volumes.join(cities, F.rtrim("i94port") == F.col("__port"))
     joined = with_city.join(
         climate, (F.lower(F.trim("us_city")) == F.col("__city")) & (F.col("month") == F.col("__month")), "left"
@@ -438,3 +478,17 @@ FROM (SELECT i94addr, count, UNNEST(generate_series(arrdate, depdate, INTERVAL 1
       FROM ({ARRIVAL_FACT_SQL}) WHERE depdate >= arrdate)
 GROUP BY ALL
 """
+
+ENRICHED_ARRIVALS_SQL = f"""
+WITH port_cities AS (SELECT rtrim(id) AS port, MIN(us_city) AS us_city FROM ports WHERE us_city IS NOT NULL GROUP BY ALL),
+climate AS (SELECT lower(trim(city)) AS city, month(dt) AS month, AVG(average_temperature) AS port_mean_temperature
+            FROM temperatures WHERE country = 'United States' GROUP BY ALL),
+states AS (SELECT state_code, AVG(median_age) AS state_median_age, CAST(SUM(total_population) AS BIGINT) AS state_population,
+                  CAST(SUM(foreign_born) AS BIGINT) AS state_foreign_born FROM ({CITY_DEMOGRAPHICS_SQL}) GROUP BY ALL),
+airports_of AS (SELECT state_code, COUNT(*) AS n FROM ({AIRPORT_DIMENSION_SQL}) WHERE iso_country = 'US' GROUP BY ALL)
+SELECT cicid, admnum, arrdate, i94cit, i94port, us_city, port_mean_temperature, i94addr, state_median_age,
+       state_population, state_foreign_born, COALESCE(n, 0) AS state_airports, i94visa, i94bir, gender, count
+FROM ({ARRIVAL_FACT_SQL}) f LEFT JOIN port_cities p ON rtrim(f.i94port) = p.port
+LEFT JOIN climate c ON lower(trim(p.us_city)) = c.city AND month(f.arrdate) = c.month
+LEFT JOIN states s ON f.i94addr = s.state_code LEFT JOIN airports_of a ON f.i94addr = a.state_code
+"""

@@ -11,7 +11,7 @@ from __future__ import annotations
 import logging
 import re
 import uuid
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 from tern import schemas
 from tern.operators.quality import Check, CheckFailed, not_null_count, row_count, run_checks
 from tern.plans import staging, warehouse
+from tern.sources import read_code_lists, read_csv_typed, read_delimited
+from tern.sources.sas import read_sas
 
 log = logging.getLogger(__name__)
 
@@ -118,6 +120,36 @@ def full_warehouse_refresh(
     return RefreshResult(report, passed, run_folder)
 
 
+@dataclass(frozen=True)
+class RawFiles:
+    """Where the raw files of the warehouse lie."""
+
+    arrivals: Sequence[str]  # monthly SAS files
+    airports: str  # CSV with a header, as are the temperatures and ports
+    temperatures: str
+    ports: str
+    city_census: str  # separated by semicolons, with a header
+    code_lists: Mapping[str, str]  # headerless CSV, by the name of the list
+
+
+def warehouse_from_files(spark: SparkSession, files: RawFiles, root: str) -> DataFrame:
+    """Read all raw files, rebuild and publish the warehouse from them, and return the published summary.
+
+    A value that does not fit its declared type and a failed check both raise
+    before anything is published, so the previous tables stay.
+    """
+    tables = {
+        "arrivals": read_sas(spark, files.arrivals, schemas.STAGED_ARRIVALS, schemas.SOURCE_FILE),
+        "airports": read_csv_typed(spark, files.airports, schemas.STAGED_AIRPORTS),
+        "temperatures": read_csv_typed(spark, files.temperatures, schemas.STAGED_TEMPERATURES),
+        "ports": read_csv_typed(spark, files.ports, schemas.PORTS),
+        "city_census": read_delimited(spark, files.city_census, schemas.STAGED_CITIES),
+        "code_lists": read_code_lists(spark, files.code_lists),
+    }
+    full_warehouse_refresh(spark, tables, root)
+    return spark.table("us_state_visitor_demographics")
+
+
 def build_fact_by_file(arrivals: DataFrame, code_lists: DataFrame, ports: DataFrame) -> DataFrame:
     """The arrival fact with the source file of each row kept as its storage partition."""
     fact = warehouse.build_arrival_fact(arrivals, code_lists, ports, keep=(schemas.SOURCE_FILE,))
