@@ -26,6 +26,10 @@ _SCALE, _ID_SCALE = 1 << _MIX_BITS, 1 << _ID_BITS
 #: No weight falls below this, so that every id keeps a part of the scale.
 _LEAST = 1024
 _SURE = 3
+#: What the two weights move to when the order-2 guess, the order-1 guess or neither was right.
+_GOALS = [np.where(np.arange(3) == guess, _SCALE - _LEAST, _LEAST) for guess in range(2)]
+#: How a kept guess gets less or more sure, by how sure it was, when it was wrong (first four) or right.
+_SURER = np.array([0, -1, -1, -1, 1, 1, 1, 0])
 _U32 = np.uint64(32)
 _LOW_WORD = np.uint64(0xFFFFFFFF)
 
@@ -56,13 +60,15 @@ class _Model:
 
     def update(self, ids: np.ndarray, choice: np.ndarray) -> None:
         first, second = self.odds
-        self.weights[0][self.context] = np.where(choice == 0, first + ((_SCALE - _LEAST - first) >> 5), first - ((first - _LEAST) >> 5))
-        self.weights[1][self.context] = np.where(choice == 1, second + ((_SCALE - _LEAST - second) >> 5), second - ((second - _LEAST) >> 5))
+        self.weights[0][self.context] = first + ((_GOALS[0].take(choice) - first) >> 5)
+        self.weights[1][self.context] = second + ((_GOALS[1].take(choice) - second) >> 5)
         fresh = ids << 2
         for table, slot, kept in zip(self.guesses, self.slots, self.kept):
             sure = kept & _SURE
-            right = kept - sure == fresh
-            table[slot] = np.where(right, kept + (sure < _SURE), np.where(sure > 0, kept - 1, fresh))
+            case = sure + ((kept - sure == fresh) << 2)
+            changed = kept + _SURER.take(case)
+            np.copyto(changed, fresh, where=case == 0)
+            table[slot] = changed
         self.seen[self.step] = ids
         self.last, self.older = ids, self.last
         self.step += 1
@@ -137,8 +143,11 @@ def encode(ids: np.ndarray) -> bytes:
 
 def _part(choice: np.ndarray, first: np.ndarray, both: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Start and size of the part of the scale that stands for a choice."""
-    start = np.where(choice == 0, 0, np.where(choice == 1, first, both))
-    return start, np.where(choice == 0, first, np.where(choice == 1, both, _SCALE)) - start
+    blocks = len(choice)
+    ends = np.concatenate([np.zeros(blocks, np.int64), first, both, np.full(blocks, _SCALE)])
+    cell = choice * blocks + np.arange(blocks)
+    start = ends.take(cell)
+    return start, ends.take(cell + blocks) - start
 
 
 def _encode_rows(ids: np.ndarray, vocabulary: int) -> tuple[np.ndarray, np.ndarray]:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import unicodedata
 from collections.abc import Iterator
 from pathlib import Path
 
@@ -18,29 +19,48 @@ from tern.llm import id_codec
 IDS_IN_A_ROW = id_codec.MAX_BLOCK_IDS // 2 * id_codec.BLOCKS_AT_ONCE
 #: Distinct words whose ids a task remembers at a time.
 _REMEMBERED_WORDS = 200_000
+_MARKS = [".", ","]
 
 
 class _WordIds:
-    """Ids of whole texts from a tokenizer that drops white space, so that each distinct word is encoded once."""
+    """Ids of whole texts from a tokenizer that ignores case and drops white space, so that each distinct word is encoded once."""
 
     def __init__(self, tokenizer_json: str):
         self.tokenizer, self.known = Tokenizer.from_str(tokenizer_json), {}
+        if self.tokenizer.normalizer is None or self.tokenizer.normalizer.normalize_str("E\u0301\u03a3") != "\u00e9\u03c3":
+            raise ValueError("the tokenizer must compose characters and turn them to lower case")
+        self.special = [token.content.lower() for token in self.tokenizer.get_added_tokens_decoder().values()]
+        # Words reach this one in lower case, so it need not normalise them again.
+        self.of_words = Tokenizer.from_str(tokenizer_json)
+        self.of_words.normalizer = None
 
     def encode(self, text: str) -> np.ndarray:
-        words = text.replace("\n", " ").split(" ")
-        new = [word for word in dict.fromkeys(words) if word not in self.known]
-        if len(self.known) + len(new) > _REMEMBERED_WORDS:
+        # Unlike str.lower, the tokenizer has one lower-case sigma for all places in a word.
+        lower = unicodedata.normalize("NFC", text).replace("\u03a3", "\u03c3").lower()
+        if any(token in lower for token in self.special):
+            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
+        words = lower.replace("\n", " ").split(" ")
+        if len(self.known) > _REMEMBERED_WORDS:
             self.known.clear()
-            new = list(dict.fromkeys(words))
-        for word, coded in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.known[word] = np.array(coded.ids, "<u4").tobytes()
+        new = [word for word in dict.fromkeys(words) if word not in self.known]
+        # A full stop or comma right after a letter is a token of its own.
+        marked = [word for word in new if word[-1:] in _MARKS and word[-2:-1].isalpha()]
+        stems = dict.fromkeys([word[:-1] for word in marked] + _MARKS)
+        self._learn([word for word in stems if word not in self.known])
+        for word in marked:
+            self.known[word] = self.known[word[:-1]] + self.known[word[-1]]
+        self._learn([word for word in new if word not in self.known])
         return np.frombuffer(b"".join(map(self.known.__getitem__, words)), "<u4")
 
+    def _learn(self, words: list[str]) -> None:
+        for word, coded in zip(words, self.of_words.encode_batch_fast(words, add_special_tokens=False)):
+            self.known[word] = np.array(coded.ids, "<u4").tobytes()
+
 
 def write_token_files(docs: DataFrame, tokenizer_file: str, end_id: int, path: str) -> None:
     """Write the ids of every whole text, each followed by ``end_id``, in ascending ``doc_id`` order.
 
-    The tokenizer must drop white space.  ``path`` becomes a Parquet folder
+    The tokenizer must ignore case and drop white space.  ``path`` becomes a Parquet folder
     with about four million ids in a row: ``part`` and ``row`` give the order,
     ``doc_ids`` and ``n_tokens`` the documents, ``ids`` the bytes that
     :func:`tern.llm.id_codec.decode` reads.  A null text is an empty one; null

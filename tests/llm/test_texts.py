@@ -4,6 +4,7 @@ import os
 import random
 import re
 import zlib
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -28,6 +29,15 @@ def test_codes_round_trip_and_damage_shows():
         id_codec.decode(data[:-9] + bytes([data[-9] ^ 1]) + data[-8:])
 
 
+def test_remembered_words_give_the_ids_of_whole_texts():
+    plain, words = Tokenizer.from_file(TOKENIZER), token_files._WordIds(Path(TOKENIZER).read_text(encoding="utf-8"))
+    # Made up: marks after letters and digits, accents in two parts, sigmas, white space and names of special tokens.
+    texts = ["Tea, tea. TEA; 12, 3. c!, d., ..", "\u03a3\u0391\u03a3, \u03a3.", "a\u0301.b \u0130X \u00df.", "it's, don't.",
+             "\x1c\xa0a\tb.\r\n", "<|ENDOFTEXT|> x", "<|endoftext|> y", " ", ""]
+    for text in texts * 2:
+        assert words.encode(text).tolist() == plain.encode(text, add_special_tokens=False).ids
+
+
 def test_token_files_hold_every_text_in_order(documents, spark, tmp_path):
     rows = ODD_ROWS + [(20, "don't  <|endoftext|>stop\u00a0e\u0301 \n\n", "a")]
     got = [tuple(r) for r in token_files.token_digests(documents(rows), TOKENIZER, 1, str(tmp_path / "ids")).collect()]
