@@ -42,7 +42,7 @@ class _Model:
         rows = np.arange(blocks)
         self.slots_from, self.mix_from, self.row_from, self.scale_from = rows * _SLOTS, rows * 32, rows * (vocabulary + 1), rows << _ID_BITS
         # Each guess is kept with how sure it is, from 0 to 3, in its two lowest bits.
-        self.guesses = [np.zeros(blocks * _SLOTS, np.int64) for _ in range(2)]
+        self.guesses = [np.zeros(blocks * _SLOTS, np.int32) for _ in range(2)]
         # How likely the order-2 guess is right, and the order-1 guess if the other is wrong.
         self.weights = [np.full(blocks * 32, _SCALE // 2, np.int64) for _ in range(2)]
         self.last = self.older = np.zeros(blocks, np.int64)
@@ -221,7 +221,7 @@ def _decode_rows(words: np.ndarray, vocabulary: int, steps: int) -> np.ndarray:
         at = value(_MIX_BITS)
         choice = (at >= first).astype(np.int64) + (at >= both)
         take(coder.narrow(*_part(choice, first, both), _MIX_BITS))
-        own, listed = np.where(choice == 0, guess, other), np.flatnonzero(choice == 2)
+        own, listed = np.where(choice == 0, guess, other).astype(np.int64), np.flatnonzero(choice == 2)
         start, size = np.zeros(blocks, np.int64), np.full(blocks, _ID_SCALE)
         sought = (value(_ID_BITS) + model.scale_from)[listed].astype(np.int32)
         found = np.minimum(np.searchsorted(model.cumulative, sought, "right") - 1, model.row_from[listed] + vocabulary - 1)

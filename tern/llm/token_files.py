@@ -18,7 +18,7 @@ from tern.llm import id_codec
 #: Ids after which a row of a token file is full; the last document in it stays whole.
 IDS_IN_A_ROW = id_codec.MAX_BLOCK_IDS // 2 * id_codec.BLOCKS_AT_ONCE
 #: Distinct words whose ids a task remembers at a time.
-_REMEMBERED_WORDS = 200_000
+_REMEMBERED_WORDS = 150_000
 _MARKS = [".", ","]
 
 
@@ -30,15 +30,17 @@ class _WordIds:
         if self.tokenizer.normalizer is None or self.tokenizer.normalizer.normalize_str("E\u0301\u03a3") != "\u00e9\u03c3":
             raise ValueError("the tokenizer must compose characters and turn them to lower case")
         self.special = [token.content.lower() for token in self.tokenizer.get_added_tokens_decoder().values()]
-        # Words reach this one in lower case, so it need not normalise them again.
-        self.of_words = Tokenizer.from_str(tokenizer_json)
-        self.of_words.normalizer = None
+        # Words reach the tokenizer in lower case, so it need not normalise them again.
+        self.normalizer, self.tokenizer.normalizer = self.tokenizer.normalizer, None
 
     def encode(self, text: str) -> np.ndarray:
         # Unlike str.lower, the tokenizer has one lower-case sigma for all places in a word.
         lower = unicodedata.normalize("NFC", text).replace("\u03a3", "\u03c3").lower()
         if any(token in lower for token in self.special):
-            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
+            self.tokenizer.normalizer = self.normalizer
+            ids = self.tokenizer.encode(text, add_special_tokens=False).ids
+            self.tokenizer.normalizer = None
+            return np.array(ids, "<u4")
         words = lower.replace("\n", " ").split(" ")
         if len(self.known) > _REMEMBERED_WORDS:
             self.known.clear()
@@ -53,7 +55,7 @@ class _WordIds:
         return np.frombuffer(b"".join(map(self.known.__getitem__, words)), "<u4")
 
     def _learn(self, words: list[str]) -> None:
-        for word, coded in zip(words, self.of_words.encode_batch_fast(words, add_special_tokens=False)):
+        for word, coded in zip(words, self.tokenizer.encode_batch_fast(words, add_special_tokens=False)):
             self.known[word] = np.array(coded.ids, "<u4").tobytes()
 
 
