@@ -17,7 +17,7 @@ from tern.llm import id_codec
 
 #: Ids after which a row of a token file is full; the last document in it stays whole.
 IDS_IN_A_ROW = id_codec.MAX_BLOCK_IDS // 2 * id_codec.BLOCKS_AT_ONCE
-#: Distinct words whose ids a task remembers at a time.
+#: A task remembers the ids of this many distinct words, and of those it met in the same number before them.
 _REMEMBERED_WORDS = 150_000
 _MARKS = [".", ","]
 
@@ -26,7 +26,7 @@ class _WordIds:
     """Ids of whole texts from a tokenizer that ignores case and drops white space, so that each distinct word is encoded once."""
 
     def __init__(self, tokenizer_json: str):
-        self.tokenizer, self.known = Tokenizer.from_str(tokenizer_json), {}
+        self.tokenizer, self.known, self.older = Tokenizer.from_str(tokenizer_json), {}, {}
         if self.tokenizer.normalizer is None or self.tokenizer.normalizer.normalize_str("E\u0301\u03a3") != "\u00e9\u03c3":
             raise ValueError("the tokenizer must compose characters and turn them to lower case")
         self.special = [token.content.lower() for token in self.tokenizer.get_added_tokens_decoder().values()]
@@ -43,8 +43,12 @@ class _WordIds:
             return np.array(ids, "<u4")
         words = lower.replace("\n", " ").split(" ")
         if len(self.known) > _REMEMBERED_WORDS:
-            self.known.clear()
-        new = [word for word in dict.fromkeys(words) if word not in self.known]
+            self.known, self.older = {}, self.known
+        new = set(words).difference(self.known)
+        # Words in use move on, so that only those not met for long are forgotten.
+        again = {word: self.older[word] for word in new if word in self.older}
+        self.known.update(again)
+        new -= again.keys()
         # A full stop or comma right after a letter is a token of its own.
         marked = [word for word in new if word[-1:] in _MARKS and word[-2:-1].isalpha()]
         stems = dict.fromkeys([word[:-1] for word in marked] + _MARKS)

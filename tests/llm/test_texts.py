@@ -38,6 +38,14 @@ def test_remembered_words_give_the_ids_of_whole_texts():
         assert words.encode(text).tolist() == plain.encode(text, add_special_tokens=False).ids
 
 
+def test_forgotten_words_are_encoded_again(monkeypatch):
+    monkeypatch.setattr(token_files, "_REMEMBERED_WORDS", 2)
+    plain, words = Tokenizer.from_file(TOKENIZER), token_files._WordIds(Path(TOKENIZER).read_text(encoding="utf-8"))
+    for text in ["one two three", "two four, five.", "four six", "one two", "", "six, seven eight nine", "one five. four"]:
+        assert words.encode(text).tolist() == plain.encode(text, add_special_tokens=False).ids
+    assert len(words.known) + len(words.older) < 14
+
+
 def test_token_files_hold_every_text_in_order(documents, spark, tmp_path):
     rows = ODD_ROWS + [(20, "don't  <|endoftext|>stop\u00a0e\u0301 \n\n", "a")]
     got = [tuple(r) for r in token_files.token_digests(documents(rows), TOKENIZER, 1, str(tmp_path / "ids")).collect()]
