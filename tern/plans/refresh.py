@@ -13,9 +13,11 @@ import re
 import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tern import schemas
 from tern.operators.quality import Check, CheckFailed, not_null_count, row_count, run_checks
@@ -34,6 +36,13 @@ PUBLISHED_TABLES = {
 }
 
 
+#: Tables published in parts that can be replaced one by one, with the column that names the delivery of a row.
+DELIVERIES = {"i94_immigration": schemas.SOURCE_FILE, "world_temperatures": "delivery"}
+FIRST_DELIVERY = "full refresh"
+#: Spark's name for the part of rows without a value.
+NO_DELIVERY = "__HIVE_DEFAULT_PARTITION__"
+
+
 @dataclass(frozen=True)
 class RefreshResult:
     report: DataFrame
@@ -49,9 +58,10 @@ def build_base_tables(staged: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         code_lists = part if code_lists is None else code_lists.unionByName(part)
     return {
         "airport_codes": warehouse.build_airport_dimension(staged["airports"]),
-        "i94_immigration": warehouse.build_arrival_fact(staged["arrivals"], code_lists, staged["ports"]),
+        "i94_immigration": build_fact_by_file(staged["arrivals"], code_lists, staged["ports"]),
         "us_city_demographics": warehouse.build_city_demographics(staged["city_census"]),
-        "world_temperatures": warehouse.build_temperature_series(staged["temperatures"]),
+        "world_temperatures": warehouse.build_temperature_series(staged["temperatures"]).withColumn(
+            DELIVERIES["world_temperatures"], F.lit(FIRST_DELIVERY)),
     }
 
 
@@ -70,13 +80,60 @@ def final_checks(spark: SparkSession, built: Mapping[str, DataFrame], staged: Ma
 def publish(spark: SparkSession, locations: Mapping[str, str]) -> None:
     """Point each catalog table at its new folder; a table that exists is never dropped, so it can always be read."""
     for table, path in locations.items():
-        if spark.catalog.tableExists(table):
+        if table in DELIVERIES:
+            publish_parts(spark, table, path)
+        elif spark.catalog.tableExists(table):
             spark.sql(f"ALTER TABLE {table} SET LOCATION '{path}'")
             spark.catalog.refreshTable(table)
         else:
             spark.catalog.createTable(table, path=path, source="parquet", schema=PUBLISHED_TABLES[table].schema)
 
 
+def write_built(built: DataFrame, table: str, path: str) -> None:
+    """Write a built table into a new folder, one part for each delivery if it is published in parts."""
+    writer = built.write.mode("errorifexists")
+    (writer.partitionBy(DELIVERIES[table]) if table in DELIVERIES else writer).parquet(path)
+
+
+def read_built(spark: SparkSession, table: str, path: str) -> DataFrame:
+    """A table that :func:`write_built` wrote, with the column of its deliveries last if it has one."""
+    schema = PUBLISHED_TABLES[table].schema
+    if table in DELIVERIES:
+        schema = T.StructType([*schema.fields, T.StructField(DELIVERIES[table], T.StringType())])
+    return spark.read.schema(schema).parquet(path)
+
+
+def _quoted(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def publish_parts(spark: SparkSession, table: str, path: str, delivered: Sequence[str] | None = None) -> None:
+    """Point the parts of a published table at those under ``path``; no data is moved or removed.
+
+    Parts that ``path`` lacks are taken out of the table if ``delivered``
+    names them, or if it is not given.  Rows without a delivery form a part of their own.
+    """
+    column, built = DELIVERIES[table], read_built(spark, table, path)
+    if not spark.catalog.tableExists(table):
+        built.limit(0).write.partitionBy(column).option("path", f"{path}-table").saveAsTable(table)
+    new = {row[0] for row in built.select(column).distinct().collect()}
+    stored = {unquote(row[0].split("=", 1)[1]) for row in spark.sql(f"SHOW PARTITIONS {table}").collect()}
+    old = {None if part == NO_DELIVERY else part for part in stored}
+
+    def named(part: str | None) -> str:
+        return f"PARTITION ({column} = {'null' if part is None else _quoted(part)})"
+
+    for part in new:
+        location = _quoted(part_folder(path, column, part))
+        if part in old:
+            spark.sql(f"ALTER TABLE {table} {named(part)} SET LOCATION {location}")
+        else:
+            spark.sql(f"ALTER TABLE {table} ADD {named(part)} LOCATION {location}")
+    for part in (old if delivered is None else old & set(delivered)) - new:
+        spark.sql(f"ALTER TABLE {table} DROP {named(part)}")
+    spark.catalog.refreshTable(table)
+
+
 def full_warehouse_refresh(
     spark: SparkSession,
     tables: Mapping[str, DataFrame],
@@ -100,13 +157,13 @@ def full_warehouse_refresh(
     locations = {table: f"{run_folder}/{table}" for table in PUBLISHED_TABLES}
 
     def read_back(table: str) -> DataFrame:
-        return spark.read.schema(PUBLISHED_TABLES[table].schema).parquet(locations[table])
+        return read_built(spark, table, locations[table])
 
     base = build_base_tables(staged)
     staging.run_concurrently(
-        [lambda t=t: base[t].write.mode("errorifexists").parquet(locations[t]) for t in base], parallel)
+        [lambda t=t: write_built(base[t], t, locations[t]) for t in base], parallel)
     mart = warehouse.state_visitor_summary(read_back("i94_immigration"), read_back("us_city_demographics"))
-    mart.write.mode("errorifexists").parquet(locations["us_state_visitor_demographics"])
+    write_built(mart, "us_state_visitor_demographics", locations["us_state_visitor_demographics"])
     written = {t: read_back(t) for t in PUBLISHED_TABLES}
     rows = final_checks(spark, written, staged).collect()
     report = spark.createDataFrame(rows, "check_name string, expected bigint, actual bigint, passed boolean")
@@ -171,10 +228,10 @@ def write_fact_by_file(fact_by_file: DataFrame, path: str) -> None:
     )
 
 
-def partition_folder(fact_path: str, source_file: str) -> str:
-    """Where Spark stores the rows of one source file; characters with a meaning in paths are escaped."""
-    escaped = re.sub(r"""[\x01-\x1f"#%'*/:=?\\\x7f{\[\]^]""", lambda m: f"%{ord(m[0]):02X}", source_file)
-    return f"{fact_path.rstrip('/')}/{schemas.SOURCE_FILE}={escaped}"
+def part_folder(path: str, column: str, part: str | None) -> str:
+    """Where Spark stores the rows with one value of a partition column; characters with a meaning in paths are escaped."""
+    escaped = re.sub(r"""[\x01-\x1f"#%'*/:=?\\\x7f{\[\]^]""", lambda m: f"%{ord(m[0]):02X}", part or NO_DELIVERY)
+    return f"{path.rstrip('/')}/{column}={escaped}"
 
 
 def incremental_month_reload(
@@ -195,7 +252,7 @@ def incremental_month_reload(
     fact = build_fact_by_file(month, code_lists, ports)
     if month.isEmpty():
         # Dynamic overwrite keeps partitions that get no rows, so this one is overwritten by its path.
-        fact.drop(schemas.SOURCE_FILE).write.mode("overwrite").parquet(partition_folder(fact_path, source_file))
+        fact.drop(schemas.SOURCE_FILE).write.mode("overwrite").parquet(part_folder(fact_path, schemas.SOURCE_FILE, source_file))
     else:
         write_fact_by_file(fact, fact_path)
     return read_fact_by_file(spark, fact_path)
@@ -208,6 +265,43 @@ def read_fact_by_file(spark: SparkSession, fact_path: str) -> DataFrame:
     )
 
 
+def monthly_update(
+    spark: SparkSession,
+    arrivals: DataFrame,
+    files: Sequence[str],
+    code_lists: DataFrame,
+    ports: DataFrame,
+    temperatures: DataFrame,
+    delivery: str,
+    root: str,
+) -> DataFrame:
+    """Take a month's deliveries into the published warehouse and return its refreshed summary.
+
+    ``files`` names the arrival files that were delivered.  Their rows in
+    ``arrivals`` replace those published for them; a file without rows is
+    withdrawn.  ``temperatures`` holds the new readings of ``delivery``.  Other
+    rows are neither written again nor moved.
+
+    Everything is written into a new folder first and published last, so a run
+    that fails leaves the tables as they were, and running it again gives the
+    same tables.
+    """
+    run_folder = f"{root.rstrip('/')}/run-{uuid.uuid4().hex[:12]}"
+    locations = {t: f"{run_folder}/{t}" for t in (*DELIVERIES, "us_state_visitor_demographics")}
+    delivered = F.col(schemas.SOURCE_FILE).isin(*files)
+    readings = warehouse.build_temperature_series(temperatures).withColumn(DELIVERIES["world_temperatures"], F.lit(delivery))
+    write_built(build_fact_by_file(arrivals.where(delivered), code_lists, ports), "i94_immigration", locations["i94_immigration"])
+    write_built(readings, "world_temperatures", locations["world_temperatures"])
+    others = spark.table("i94_immigration").where(~F.coalesce(delivered, F.lit(False)))
+    fact = others.unionByName(read_built(spark, "i94_immigration", locations["i94_immigration"]))
+    mart = warehouse.state_visitor_summary(fact, spark.table("us_city_demographics"))
+    write_built(mart, "us_state_visitor_demographics", locations["us_state_visitor_demographics"])
+    publish_parts(spark, "i94_immigration", locations["i94_immigration"], files)
+    publish_parts(spark, "world_temperatures", locations["world_temperatures"], [delivery])
+    publish(spark, {"us_state_visitor_demographics": locations["us_state_visitor_demographics"]})
+    return spark.table("us_state_visitor_demographics")
+
+
 def write_arrival_fact_layout(fact: DataFrame, path: str, partitions: int | None = None) -> None:
     """Store the fact partitioned by arrival year and month, rows sorted by state inside each file.
 

@@ -87,6 +87,35 @@ def test_monthly_reload_replaces_only_that_file(spark, odd, tmp_path):
     assert _bag(rest) == _bag(warehouse.build_arrival_fact(withdrawn, code_lists, ports))
 
 
+def test_monthly_update_changes_what_was_delivered_and_the_summary(spark, odd, tmp_path, monkeypatch):
+    tables = {n: read_table(spark, odd, n) for n in ("arrivals", "airports", "city_census", "temperatures",
+                                                     "code_lists", "ports")}
+    arrivals, lists, ports = tables["arrivals"], tables["code_lists"], tables["ports"]
+    root, file = str(tmp_path / "wh"), F.col("source_file")
+    refresh.full_warehouse_refresh(spark, tables, root)
+    files = [r[0] for r in arrivals.select(file).distinct().orderBy(file.desc()).limit(2).collect()]
+    # Made up for the test: one file loses half of its rows, the other all.
+    now = arrivals.where(~file.isin(files) | file.isNull() | ((file == files[0]) & (F.col("cicid") % 2 == 0)))
+    readings = tables["temperatures"].limit(7)
+    fact, cities = warehouse.build_arrival_fact(now, lists, ports), warehouse.build_city_demographics(tables["city_census"])
+    names = schemas.ARRIVAL_FACT.schema.names
+    before = _bag(spark.table("i94_immigration").select(names))
+    assert before == _bag(jobs.arrival_fact(spark, odd))
+
+    def update():
+        return refresh.monthly_update(spark, now, files, lists, ports, readings, "october", root)
+
+    with monkeypatch.context() as stopped:
+        stopped.setattr(warehouse, "state_visitor_summary", lambda *_: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            update()
+    assert _bag(spark.table("i94_immigration").select(names)) == before
+    for _ in range(2):
+        assert _bag(update()) == _bag(warehouse.state_visitor_summary(fact, cities))
+        assert _bag(spark.table("i94_immigration").select(names)) == _bag(fact) != before
+        assert spark.table("world_temperatures").count() == tables["temperatures"].count() + 7
+
+
 def test_batches_with_the_same_file_name_stay_apart(spark, odd, tmp_path):
     arrivals = read_table(spark, odd, "arrivals").withColumn("source_file", F.concat(F.col("i94mon").cast("int").cast("string"), F.lit("/jan.sas7bdat")))
     staged = staging.stage_arrival_batches(spark, arrivals, str(tmp_path / "staged"))
