@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tern import schemas
 from tern.plans import clickstream, weblogs
 from tern.plans.staging import align_schema
-
+from tern.session import path_exists
 
 BATCH_ID = "batch_id"
 
@@ -22,26 +22,31 @@ def _start(writer, checkpoint: str, available_now: bool) -> StreamingQuery:
     return writer.start()
 
 
-def _changelog(aggregate: DataFrame, result_path: str, checkpoint: str, available_now: bool) -> StreamingQuery:
-    """Run a streaming aggregation, appending the keys each micro-batch updated, tagged with its batch id.
+def _keep_results(aggregate: DataFrame, result_path: str, checkpoint: str, available_now: bool) -> StreamingQuery:
+    """Run a streaming aggregation of few groups, writing its whole result after every micro-batch.
 
-    The running counts live in the state store under ``checkpoint``.  The
-    result folder is append-only: nothing is ever removed from it.  A batch
-    replayed after a failure appends the same rows again under the same id,
-    which ``read_latest`` absorbs, so no row is counted twice.
+    The running counts live in the state store under ``checkpoint``.  Each
+    batch adds one small file in a folder of its own, so a result is seen
+    whole or not at all, and nothing is ever removed.  A batch replayed after
+    a failure adds the same rows to its folder again, which ``read_latest``
+    absorbs.  Counting would start anew without the checkpoint, so results that
+    have lost theirs raise ``ValueError``.
     """
+    spark = aggregate.sparkSession
+    if path_exists(spark, result_path) and not path_exists(spark, f"{checkpoint}/offsets"):
+        raise ValueError(f"{result_path} holds results of a stream whose progress is not in {checkpoint}")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn(BATCH_ID, F.lit(batch_id).cast("bigint")).write.mode("append").parquet(result_path)
+        batch.coalesce(1).withColumn(BATCH_ID, F.lit(batch_id)).write.mode("append").partitionBy(BATCH_ID).parquet(result_path)
 
-    return _start(aggregate.writeStream.outputMode("update").foreachBatch(write), checkpoint, available_now)
+    return _start(aggregate.writeStream.outputMode("complete").foreachBatch(write), checkpoint, available_now)
 
 
-def read_latest(spark: SparkSession, result_path: str, keys: Sequence[str]) -> DataFrame:
-    """The current result: for every key, its values from the latest micro-batch that updated it."""
-    changes = spark.read.parquet(result_path)
-    values = [c for c in changes.columns if c not in keys and c != BATCH_ID]
-    return changes.groupBy(*keys).agg(*[F.max_by(c, BATCH_ID).alias(c) for c in values])
+def read_latest(spark: SparkSession, result_path: str) -> DataFrame:
+    """The result after the latest micro-batch; only that batch's folder is read."""
+    results = spark.read.parquet(result_path)
+    latest = max(int(re.search(rf"/{BATCH_ID}=(\d+)/", file)[1]) for file in results.inputFiles())
+    return results.where(F.col(BATCH_ID) == latest).drop(BATCH_ID).distinct()
 
 
 def plays_per_hour_stream(spark: SparkSession, landing: str, result_path: str, checkpoint: str,
@@ -52,7 +57,7 @@ def plays_per_hour_stream(spark: SparkSession, landing: str, result_path: str, c
     one counter per hour of day, so it stays small however long the stream runs.
     """
     log = spark.readStream.schema(schemas.LISTEN_LOG).parquet(landing)
-    return _changelog(clickstream.hourly_plays(log), result_path, checkpoint, available_now)
+    return _keep_results(clickstream.hourly_plays(log), result_path, checkpoint, available_now)
 
 
 def access_status_counts_stream(spark: SparkSession, landing: str, result_path: str, checkpoint: str,
@@ -60,7 +65,7 @@ def access_status_counts_stream(spark: SparkSession, landing: str, result_path:
     """Request counts per response status over log text files landing in ``landing``."""
     lines = spark.readStream.option("lineSep", "\n").text(landing)
     counts = weblogs.access_status_counts(weblogs.parse_access_log(lines))
-    return _changelog(counts, result_path, checkpoint, available_now)
+    return _keep_results(counts, result_path, checkpoint, available_now)
 
 
 def ingest_arrival_files_stream(spark: SparkSession, landing: str, sink: str, checkpoint: str,

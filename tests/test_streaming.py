@@ -2,6 +2,7 @@
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from tern import schemas, streaming
@@ -31,11 +32,25 @@ def test_plays_per_hour_stream_survives_restart(spark, tmp_path):
         streaming.plays_per_hour_stream(spark, landing, result, checkpoint).awaitTermination()
         # Re-running with nothing new must not change the counts.
         streaming.plays_per_hour_stream(spark, landing, result, checkpoint).awaitTermination()
-        got = {r.hour: r.plays for r in streaming.read_latest(spark, result, ["hour"]).collect()}
+        got = {r.hour: r.plays for r in streaming.read_latest(spark, result).collect()}
         want = {r.hour: r.plays for r in clickstream.plays_per_hour(everything).collect()}
         assert got == want
 
 
+def test_stream_stopped_after_writing_a_batch_counts_it_once(spark, tmp_path):
+    hour = 3_600_000
+    landing, result, checkpoint = (str(tmp_path / n) for n in ("landing", "result", "checkpoint"))
+    _events(spark, [("NextSong", hour), ("NextSong", hour + 1)]).coalesce(1).write.parquet(os.path.join(landing, "batch=0"))
+    streaming.plays_per_hour_stream(spark, landing, result, checkpoint).awaitTermination()
+    # The stop came before the stream noted that the batch was done.
+    for name in ("0", ".0.crc"):
+        os.remove(os.path.join(checkpoint, "commits", name))
+    streaming.plays_per_hour_stream(spark, landing, result, checkpoint).awaitTermination()
+    assert [tuple(r) for r in streaming.read_latest(spark, result).collect()] == [(1, 2)]
+    with pytest.raises(ValueError, match="progress"):
+        streaming.plays_per_hour_stream(spark, landing, result, str(tmp_path / "lost"))
+
+
 def test_status_counts_stream_survives_restart(spark, tmp_path):
     # Log lines made up for the test.
     landing, result, checkpoint = (str(tmp_path / n) for n in ("landing", "result", "checkpoint"))
@@ -50,7 +65,7 @@ def test_status_counts_stream_survives_restart(spark, tmp_path):
             fh.write("\n".join(lines) + "\n")
         seen += lines
         streaming.access_status_counts_stream(spark, landing, result, checkpoint).awaitTermination()
-        got = {r.response_code: r.lines for r in streaming.read_latest(spark, result, ["response_code"]).collect()}
+        got = {r.response_code: r.lines for r in streaming.read_latest(spark, result).collect()}
         batch = weblogs.access_status_counts(weblogs.parse_access_log(spark.createDataFrame([(v,) for v in seen],
                                                                                             "value string")))
         assert got == {r.response_code: r.lines for r in batch.collect()}
