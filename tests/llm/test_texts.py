@@ -110,6 +110,20 @@ def test_words_that_give_an_address_away_are_found_and_removed(documents):
     assert "zorblatt" not in texts[0] and "[email]" in texts[0] and "note0" in texts[0] and texts[201] == PROSE and texts[205] is None
 
 
+def test_revealing_words_are_removed_far_from_the_address_and_without_it(documents):
+    def filler(i):
+        return " ".join(f"f{i}x{k}" for k in range(40))
+
+    # An invented person, named far from the address in two texts and without it in a third.
+    rows = [(i, f"Zorblatt {filler(i)} jo@corp.example", "a") for i in range(2)] + [(2, f"{filler(2)} ZORBLATT, too", "a")]
+    # Copies, exact and with one word changed, of a text with another invented address.
+    rows += [(3 + i, f"quillfeather {filler(3)} {word} al@corp.example", "a") for i, word in enumerate(["one", "one", "two"])]
+    docs = documents(rows + [(i, filler(i), "a") for i in range(10, 60)])
+    texts = dict(personal_data.sanitised(docs, personal_data.personal_spans(docs)).collect())
+    assert texts[0] == f" {filler(0)} [email]" and texts[2] == f"{filler(2)} , too"
+    assert texts[3] == f"quillfeather {filler(3)} one [email]" and texts[10] == filler(10)
+
+
 def test_forest_drops_long_words_and_keeps_keys(documents, spark):
     rng = random.Random(6)
     # Keys made up for the test.
