@@ -9,10 +9,10 @@ from tern.llm.tables import stored
 
 #: Fractional part of the golden ratio, whose multiples fill the unit interval evenly.
 GOLDEN = 0.6180339887498949
-#: Slots in the schedule, so blocks of a corpus hold about this share of its words, one word at least.
-SLOTS = 1 << 18
+#: Blocks that a source is cut into at most, of one word at least, so small sources have small blocks in any corpus.
+BLOCKS = 1 << 16
 MOST_PASSES = 3
-#: Parts in which each source's words are counted off, so that no task holds a whole source.
+#: Parts in which each source's words and the schedule's slots are counted off, so that no task holds all of them.
 _PARTS = 1024
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -39,33 +39,34 @@ def source_targets(sized: DataFrame) -> DataFrame:
     )
 
 
-def schedule(targets: DataFrame, slots: int, block: int) -> DataFrame:
-    """``slot, source_no, block_no``: which block of which source fills each slot of the mix.
+def schedule(targets: DataFrame) -> DataFrame:
+    """``targets`` with ``block``, the words in a block of the source, and ``slots``, how many slots of the mix it fills.
 
-    Multiples of the golden ratio are looked up in the cumulative targets.  A
-    source's slots take its blocks in turn, starting again after the last one.
+    There are as many slots as blocks in all targets.  Multiples of the golden
+    ratio are looked up in the cumulative targets, part by part.
     """
-    spark = targets.sparkSession
-    share = F.sum("target").over(Window.orderBy("source_no").rowsBetween(Window.unboundedPreceding, -1)) / F.sum("target").over(Window.partitionBy())
-    starts = targets.where("target > 0").select(F.coalesce(share, F.lit(0.0)).alias("point"), F.lit(-1).cast("long").alias("slot"), "source_no")
+    cut = targets.withColumn("block", F.greatest(F.lit(1), F.ceil(F.col("source_size") / BLOCKS)))
+    wanted = cut.where("target > 0").select("source_no", (F.col("target") / F.col("block")).alias("blocks"))
+    slots = round(wanted.agg(F.sum("blocks")).first()[0] or 0)
+    share = F.sum("blocks").over(Window.orderBy("source_no").rowsBetween(Window.unboundedPreceding, -1)) / F.sum("blocks").over(Window.partitionBy())
+    starts = wanted.select("source_no", F.coalesce(share, F.lit(0.0)).alias("point"))
+    ends = F.coalesce(F.lead("point").over(Window.orderBy("source_no")), F.lit(1.0))
+    parts = F.sequence(F.floor(F.col("point") * _PARTS), F.floor(ends * _PARTS))
+    starts = starts.withColumn("parts", parts).select(F.explode("parts").alias("part"), "point", F.lit(-1).cast("long").alias("slot"), "source_no")
     point = (F.col("id") + 0.5) * GOLDEN
-    points = spark.range(slots).select((point - F.floor(point)).alias("point"), F.col("id").alias("slot"), F.lit(None).cast("int").alias("source_no"))
-    along = Window.orderBy("point", "slot").rowsBetween(Window.unboundedPreceding, 0)
+    points = targets.sparkSession.range(slots).select((point - F.floor(point)).alias("point"), F.col("id").alias("slot"), F.lit(None).cast("int").alias("source_no"))
+    points = points.withColumn("part", F.floor(F.col("point") * _PARTS))
+    along = Window.partitionBy("part").orderBy("point", "slot").rowsBetween(Window.unboundedPreceding, 0)
     mapped = starts.unionByName(points).withColumn("source_no", F.last("source_no", ignorenulls=True).over(along)).where("slot >= 0")
-    ranked = mapped.withColumn("rank", F.row_number().over(Window.partitionBy("source_no").orderBy("slot")) - 1)
-    blocks = F.ceil(F.col("source_size") / block)
-    return (
-        ranked.join(F.broadcast(targets.select("source_no", "source_size")), "source_no")
-        .where(F.col("rank") < blocks * MOST_PASSES)
-        .select("slot", "source_no", (F.col("rank") % blocks).alias("block_no"))
-    )
+    return cut.join(mapped.groupBy("source_no").agg(F.count("*").alias("slots")), "source_no", "left").fillna(0, ["slots"])
 
 
 def mix(docs: DataFrame, words: Column | None = None) -> DataFrame:
     """How much of each document a mix with the targets of :func:`source_targets` takes.
 
     Each source's documents are laid end to end in an order hashed from
-    ``doc_id`` and cut into blocks of equally many words.  Returns ``doc_id,
+    ``doc_id`` and cut into blocks of equally many words, which fill its slots in turn,
+    starting again after the last one.  Returns ``doc_id,
     source, size, source_size, target, taken`` (words, repeats counted) and
     ``copies`` (how often the block with the document's first word is taken),
     a row for each row of ``docs``.  No document is taken more than three
@@ -75,10 +76,8 @@ def mix(docs: DataFrame, words: Column | None = None) -> DataFrame:
     size = words if words is not None else F.regexp_count(F.coalesce("text", F.lit("")), F.lit(WORD))
     key = F.xxhash64(F.lit("mix"), "doc_id")
     sized = stored(docs.select("doc_id", "source", size.cast("long").alias("size"), key.alias("key")), "document-sizes")
-    targets = stored(source_targets(sized), "source-targets")
-    total = targets.agg(F.sum("source_size")).first()[0] or 0
-    block = max(1, -(-total // SLOTS))
-    times = schedule(targets, total // block, block).groupBy("source_no", "block_no").agg(F.count("*").alias("times"))
+    targets = stored(schedule(stored(source_targets(sized), "source-targets")), "source-slots")
+    block = F.col("block")
 
     known = sized.join(targets, sized["source"].eqNullSafe(targets["source"])).drop(targets["source"])
     dealt = known.withColumn("part", F.pmod("key", F.lit(_PARTS)))
@@ -95,8 +94,10 @@ def mix(docs: DataFrame, words: Column | None = None) -> DataFrame:
     covered = placed.withColumn("block_no", F.explode_outer(
         F.when(F.col("size") > 0, F.sequence(F.floor(F.col("start") / block), F.floor((F.col("end") - 1) / block)))
     ))
-    # At most SLOTS rows of three numbers.
-    filled = covered.join(F.broadcast(times), ["source_no", "block_no"], "left").fillna(0, ["times"])
+    blocks = F.greatest(F.lit(1), F.ceil(F.col("source_size") / block))
+    whole = F.floor(F.col("slots") / blocks)
+    times = F.least(F.lit(MOST_PASSES), whole + (F.col("block_no") < F.col("slots") - whole * blocks).cast("int"))
+    filled = covered.withColumn("times", F.coalesce(times, F.lit(0)))
     words_in = F.least("end", (F.col("block_no") + 1) * block) - F.greatest("start", F.col("block_no") * block)
     return (
         filled.groupBy("source_no", "part", "row")

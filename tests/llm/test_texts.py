@@ -190,3 +190,11 @@ def test_mix_comes_near_its_targets(documents):
     assert all(0 <= r["taken"] <= 3 * r["size"] for r in got)
     assert mixing.mix(documents([])).count() == 0
     assert sorted(map(str, got)) == sorted(map(str, mixing.mix(documents(rows + [(None, None, None)])).collect()))
+
+
+def test_small_sources_reach_their_targets_in_a_large_corpus(spark):
+    # Only the sizes of texts count here: five billion words beside sources of 1,000, 6,000 and 20,000.
+    sizes = [("a", 50_000_000)] * 100 + [("b", 100)] * 10 + [("c", 600)] * 10 + [("d", 2000)] * 10
+    docs = spark.createDataFrame([(i, source, size) for i, (source, size) in enumerate(sizes)], "doc_id long, source string, words long")
+    got = mixing.mix(docs, docs["words"]).collect()
+    assert [sum(r["taken"] for r in got if r["source"] == source) for source in "bcd"] == pytest.approx([3000, 18_000, 60_000], rel=0.01)
