@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections import defaultdict
 from collections.abc import Iterator
 from itertools import repeat
@@ -81,6 +82,28 @@ class ItemIndex:
         values = words.astype(np.uint64)
         return _mixed(sum(values[i : i + count] * factor for i, factor in enumerate(_WORD_FACTORS)))
 
+    def _windows(self, hits: np.ndarray, hashes: np.ndarray, words: int) -> set[tuple[int, int]]:
+        """Size and start of every window that shares enough shingles with an item to be similar to it.
+
+        The shared shingles may stand in another order than in the item.
+        """
+        shared = defaultdict(list)
+        for hit in hits.tolist():
+            for item in {item for item, _ in self.places[int(hashes[hit])]}:
+                shared[item].append(hit)
+        windows = set()
+        for item, own in shared.items():
+            size, count = self.sizes[item], len(self.shingles[item])
+            # Of two texts with as many shingles each, similar ones share this many at least.
+            needed = math.ceil(2 * count * LEAST_SIMILARITY / (1 + LEAST_SIMILARITY) - 1e-9)
+            if words <= size:
+                needed = math.ceil(LEAST_SIMILARITY * count - 1e-9)  # the text may have fewer shingles
+            last = max(0, words - size)
+            for first, final in zip(own, own[needed - 1 :]):
+                if final - first < count:
+                    windows.update((size, start) for start in range(max(0, final - count + 1), min(first, last) + 1))
+        return windows
+
     def find(self, text: str) -> list[tuple[object, int, int, float]]:
         """Item, first word, words and similarity of each place in ``text`` that holds an item."""
         words = text.lower().split()
@@ -100,9 +123,7 @@ class ItemIndex:
             for at in np.flatnonzero(numbers == 0).tolist():
                 numbers[at] = -others.setdefault(words[at], len(others) + 1)
             hashes = self._hashes(numbers)
-        # Only windows that line up with a shingle of an item can be similar to it.
-        windows = {(self.sizes[item], max(0, min(hit - at, len(words) - self.sizes[item])))
-                   for hit in hits.tolist() for item, at in self.places[int(hashes[hit])]}
+        windows = self._windows(hits, hashes, len(words))
         found = []
         for size, start in windows:
             own = hashes[start : start + size - SHINGLE_WORDS + 1]
@@ -112,9 +133,10 @@ class ItemIndex:
                 if self.sizes[item] == size and (self.prints[item] ^ mark).bit_count() < 2 * BLOCKS:
                     alike = similarity(own, self.shingles[item])
                     if alike >= LEAST_SIMILARITY:
-                        found.append((-alike, start, item))
+                        in_place = np.count_nonzero(own == self.shingles[item][: len(own)])
+                        found.append((-alike, -in_place, start, item))
         taken, matches = defaultdict(list), []
-        for alike, start, item in sorted(found):
+        for alike, _, start, item in sorted(found):
             if all(abs(start - other) >= self.sizes[item] for other in taken[item]):
                 taken[item].append(start)
                 matches.append((self.ids[item], start, min(self.sizes[item], len(words)), -alike))

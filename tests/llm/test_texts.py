@@ -152,6 +152,14 @@ def test_benchmark_items_are_found_whole_and_slightly_changed(documents, spark):
     assert decontamination.benchmark_matches(docs, benchmark.limit(0)).count() == 0
 
 
+def test_an_item_with_exchanged_halves_is_found(documents, spark):
+    words = [f"q{i}" for i in range(60)]
+    benchmark = spark.createDataFrame([(1, " ".join(words))], "item_id long, text string")
+    docs = documents([(1, f"{PROSE} {' '.join(words[30:] + words[:30])} {PROSE}", "a")])
+    got = decontamination.benchmark_matches(docs, benchmark).collect()
+    assert [(r["first_word"], round(r["similarity"], 3)) for r in got] == [(240, 0.867)]
+
+
 def test_addresses_follow_rules_and_the_exact_list(spark):
     urls = [f"http://h{i}.example.net/p{i}?ref=x" if i % 7 == 0 else f"http://h{i}.example.net/p{i}" for i in range(3000)]
     odd = [None, "", "no scheme", "HTTP://A.Example.ORG", "http://example.org/es/x?y", "http://notexample.org/es/x", "x://example.org/en/12#z", "http://h0.EXAMPLE.net/p0"]
