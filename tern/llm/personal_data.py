@@ -96,12 +96,18 @@ def _sketch(words: list[str]) -> list[int]:
     return np.packbits(np.array(first, np.uint64) >> np.uint64(40) & np.uint64(1) == 1).view("<i8").tolist()
 
 
+def _small(batches: Iterator[pa.RecordBatch], rows: int = 256) -> Iterator[pa.RecordBatch]:
+    """The same rows in parts, so that the words of few texts are held at once."""
+    for batch in batches:
+        yield from (batch.slice(at, rows) for at in range(0, batch.num_rows, rows))
+
+
 def _scan(texts: DataFrame) -> DataFrame:
     """Each row's identifiers and, if it has any, its different words and their sketch."""
     spans = pa.list_(pa.struct([("kind", pa.int32()), ("start", pa.int64()), ("end", pa.int64())]))
 
     def scanned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _small(batches):
             found, entities, words, sketches = [], [], [], []
             for value in batch["text"]:
                 text = value.as_py() or ""
@@ -154,7 +160,7 @@ def _places(texts: DataFrame) -> DataFrame:
     spans = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
 
     def placed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _small(batches):
             places = []
             for value, sought in zip(batch["text"], batch["wanted"]):
                 text, wanted = value.as_py(), set(sought.as_py())
