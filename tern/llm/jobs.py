@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tern.llm import decontamination, exact_dedup, line_dedup, mixing, simhash_dedup, token_files, url_filter
+from tern.llm import decontamination, embedding_dedup, exact_dedup, line_dedup, mixing, simhash_dedup, token_files, url_filter, whitening
 from tern.llm import personal_data as pii
 from tern.llm.quality_classifier import quality_scores
 from tern.llm.tables import stored
@@ -98,3 +98,13 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Personal data found in each document: counts by kind, digest and places."""
     return pii.span_report(pii.personal_spans(table(spark, data_dir, "documents")))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding on the 16 strongest components of all embeddings, each scaled to variance 1."""
+    return whitening.whitened_components(table(spark, data_dir, "embeddings"), components=16)
+
+
+def near_copies_of_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of embeddings of the same label that are nearly equal."""
+    return embedding_dedup.near_duplicates(table(spark, data_dir, "embeddings"), least=0.98)
