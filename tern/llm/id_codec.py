@@ -1,14 +1,15 @@
 """Lossless compression of token ids: a range coder driven by predictions from the last two ids.
 
-Ids are cut into blocks.  Each block starts from the same empty state and has
-its own checksum, so any block can be read alone.  All blocks of a call
-advance together, one id of every block at a time, which lets numpy do each
-step for hundreds of blocks at once.
+Ids are cut into blocks.  Every block starts from the tables at the head of the
+data and has its own checksum, so any block can be read alone.  All blocks of a
+call advance together, one id of every block at a time, which lets numpy do
+each step for hundreds of blocks at once.
 
 For every id the model mixes three predictions: the id that last followed the
 two ids before it (order 2), the one that last followed the id before it
-(order 1), and the block's own id frequencies (order 0).  The mixing weights
-adapt to how often each was right when both were as sure as they are now.
+(order 1), and how common each id is in the data (order 0).  The guesses and
+the weights they are mixed with adapt within a block; a weight depends on how often
+its guess was right when both were as sure as they are now.
 """
 
 from __future__ import annotations
@@ -17,75 +18,79 @@ import zlib
 
 import numpy as np
 
-MAGIC = 0x4B4D4354
+MAGIC = 0x4B4D4355
 MAX_BLOCK_IDS = 8192
 BLOCKS_AT_ONCE = 1024
 _SLOTS = 4096
-_MIX_BITS, _ID_BITS = 16, 20
+#: Bits of the scale that choices are coded on, of the weights, and of the frequencies of ids.
+_BITS, _MIX_BITS, _ID_BITS = 28, 16, 20
 _SCALE, _ID_SCALE = 1 << _MIX_BITS, 1 << _ID_BITS
-#: No weight falls below this, so that every id keeps a part of the scale.
-_LEAST = 1024
+#: No weight falls below this and no frequency below that, so that every id keeps a part of the scale.
+_LEAST, _RAREST = _SCALE // 32, 4
+MOST_KINDS = _ID_SCALE // _RAREST
 _SURE = 3
-#: What the two weights move to when the order-2 guess, the order-1 guess or neither was right.
-_GOALS = [np.where(np.arange(3) == guess, _SCALE - _LEAST, _LEAST) for guess in range(2)]
+#: How likely a guess is right at first, by how sure it is.
+_AT_FIRST = np.array([_SCALE // 16, _SCALE // 3, _SCALE // 2, _SCALE * 3 // 4])
 #: How a kept guess gets less or more sure, by how sure it was, when it was wrong (first four) or right.
 _SURER = np.array([0, -1, -1, -1, 1, 1, 1, 0])
+#: Ids from which the first guesses are taken.
+_LEARNT_FROM = 1 << 18
 _U32 = np.uint64(32)
 _LOW_WORD = np.uint64(0xFFFFFFFF)
 
 
+def _slots(older: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where the guesses after two ids and after one are kept."""
+    return ((last * 40503 + older * 30011) >> 3) & (_SLOTS - 1), last & (_SLOTS - 1)
+
+
+def _first_guesses(ids: np.ndarray) -> np.ndarray:
+    """For both tables of guesses, the commonest id of each slot."""
+    ids = ids[:_LEARNT_FROM].astype(np.int64)
+    tables = np.zeros((2, _SLOTS), np.int32)
+    for table, slot in zip(tables, _slots(ids[:-2], ids[1:-1])):
+        pairs, counts = np.unique(slot << 32 | ids[2:], return_counts=True)
+        order = np.argsort(counts, kind="stable")
+        table[pairs[order] >> 32] = pairs[order] & 0xFFFFFFFF
+    return tables
+
+
+def _frequencies(counts: np.ndarray) -> np.ndarray:
+    """Where the part of each id begins on a scale of ``_ID_BITS``; the last entry ends the last part."""
+    total = max(1, int(counts.sum()))
+    sizes = counts.astype(np.int64) * (_ID_SCALE - _RAREST * len(counts)) // total + _RAREST
+    return np.append(0, np.cumsum(sizes))
+
+
 class _Model:
     """The predictions of all blocks, which coder and decoder update alike."""
 
-    def __init__(self, blocks: int, vocabulary: int, steps: int):
-        self.vocabulary, self.seen = vocabulary, np.zeros((steps, blocks), np.int32)
+    def __init__(self, blocks: int, guesses: np.ndarray):
         rows = np.arange(blocks)
-        self.slots_from, self.mix_from, self.row_from, self.scale_from = rows * _SLOTS, rows * 32, rows * (vocabulary + 1), rows << _ID_BITS
+        self.slots_from, self.mix_from = rows * _SLOTS, rows * 32
         # Each guess is kept with how sure it is, from 0 to 3, in its two lowest bits.
-        self.guesses = [np.zeros(blocks * _SLOTS, np.int32) for _ in range(2)]
+        self.guesses = [np.tile(table << 2, blocks) for table in guesses]
         # How likely the order-2 guess is right, and the order-1 guess if the other is wrong.
-        self.weights = [np.full(blocks * 32, _SCALE // 2, np.int64) for _ in range(2)]
-        self.last = self.older = np.zeros(blocks, np.int64)
-        self.step, self.refresh_at = 0, 128
-        self.cumulative = (np.arange(vocabulary + 1, dtype=np.int32) + self.scale_from[:, None].astype(np.int32)).reshape(-1)
-
-    def predict(self) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """The two guessed ids, and where the weights of the first and of both end on a scale of 16 bits."""
-        self.slots = [self.slots_from + (((self.last * 40503 + self.older * 30011) >> 3) & (_SLOTS - 1)), self.slots_from + (self.last & (_SLOTS - 1))]
+        self.weights = [np.tile(_AT_FIRST[of].astype(np.int64), blocks) for of in (np.arange(32) >> 2 & _SURE, np.arange(32) & _SURE)]
+
+    def predict(self, slots: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """The two guessed ids, and where the weights of the first and of both end on the scale of choices."""
+        self.slots = [self.slots_from + slot for slot in slots]
         self.kept = two, one = [table.take(slot) for table, slot in zip(self.guesses, self.slots)]
         guess, other = two >> 2, one >> 2
-        self.context = self.mix_from + ((guess == other) << 4) + ((two & _SURE) << 2) + (one & _SURE)
+        self.context = self.mix_from + (((guess == other) << 4) + ((two & _SURE) << 2) + (one & _SURE))
         self.odds = first, second = [table.take(self.context) for table in self.weights]
-        return guess, other, first, first + ((_SCALE - first) * second >> _MIX_BITS)
+        both = first + ((_SCALE - first) * second >> _MIX_BITS)
+        return guess, other, first << (_BITS - _MIX_BITS), both << (_BITS - _MIX_BITS)
 
-    def update(self, ids: np.ndarray, choice: np.ndarray) -> None:
-        first, second = self.odds
-        self.weights[0][self.context] = first + ((_GOALS[0].take(choice) - first) >> 5)
-        self.weights[1][self.context] = second + ((_GOALS[1].take(choice) - second) >> 5)
+    def update(self, ids: np.ndarray, right: np.ndarray, other_right: np.ndarray) -> None:
+        for weights, odds, hit in zip(self.weights, self.odds, (right, other_right)):
+            weights[self.context] = odds + ((np.where(hit, _SCALE - _LEAST, _LEAST) - odds) >> 5)
         fresh = ids << 2
         for table, slot, kept in zip(self.guesses, self.slots, self.kept):
             sure = kept & _SURE
             case = sure + ((kept - sure == fresh) << 2)
-            changed = kept + _SURER.take(case)
-            np.copyto(changed, fresh, where=case == 0)
-            table[slot] = changed
-        self.seen[self.step] = ids
-        self.last, self.older = ids, self.last
-        self.step += 1
-        if self.step == self.refresh_at:
-            self._refresh()
-
-    def _refresh(self) -> None:
-        """Take the order-0 frequencies from all ids so far; ids that are new get as much room as new ones took."""
-        self.refresh_at *= 2
-        seen = np.ascontiguousarray(self.seen[: self.step].T)
-        for row, start in enumerate(self.row_from):
-            counts = np.bincount(seen[row], minlength=self.vocabulary).astype(np.int32)
-            kinds = int(np.count_nonzero(counts))
-            floor = max(1, _ID_SCALE * kinds // (self.step + kinds) // self.vocabulary)
-            sizes = counts * np.int32((_ID_SCALE - floor * self.vocabulary) // self.step) + np.int32(floor)
-            sizes[0] += self.scale_from[row]
-            np.cumsum(sizes, dtype=np.int32, out=self.cumulative[start + 1 : start + 1 + self.vocabulary])
+            table[slot] = np.where(case == 0, fresh, kept + _SURER.take(case))
 
 
 class _Range:
@@ -95,11 +100,11 @@ class _Range:
         self.low = np.zeros(blocks, np.uint64)
         self.width = np.full(blocks, 0xFFFFFFFFFFFFFFFF, np.uint64)
 
-    def narrow(self, start: np.ndarray, size: np.ndarray, bits: int) -> np.ndarray:
+    def narrow(self, start: np.ndarray, size: np.ndarray) -> np.ndarray:
         """Keep a part of each interval; returns the blocks whose top word is settled."""
-        unit = self.width >> np.uint64(bits)
-        self.low += unit * start.astype(np.uint64)
-        self.width = unit * size.astype(np.uint64)
+        unit = self.width >> np.uint64(_BITS)
+        self.low += unit * start.view(np.uint64)
+        self.width = unit * size.view(np.uint64)
         return np.flatnonzero(self.width <= _LOW_WORD)
 
     def shift(self, at: np.ndarray) -> np.ndarray:
@@ -115,15 +120,19 @@ def _steps(count: int) -> int:
 
 
 def encode(ids: np.ndarray) -> bytes:
-    """``ids``, of at most 2**19 kinds, as a header, the ids that occur, a table of blocks and their words.
+    """``ids``, of at most ``MOST_KINDS`` kinds, as a header, the tables that all blocks start from, a table of blocks and their words.
 
-    The blocks hold each id's place among those that occur, which keeps the frequency tables small.
+    The blocks hold each id's place among those that occur, which keeps the tables small.
     """
-    known = np.flatnonzero(np.bincount(ids)) if len(ids) else np.zeros(0, np.int64)
-    lookup = np.zeros(known[-1] + 1 if len(known) else 0, np.int32)
+    counts = np.bincount(ids) if len(ids) else np.zeros(0, np.int64)
+    known = np.flatnonzero(counts)
+    if len(known) > MOST_KINDS:
+        raise ValueError(f"more than {MOST_KINDS} kinds of ids")
+    lookup = np.zeros(len(counts), np.int32)
     lookup[known] = np.arange(len(known))
-    places = lookup[ids]
-    steps, vocabulary = _steps(len(ids)), max(1, len(known))
+    places, counts = lookup[ids], counts[known]
+    guesses, cumulative = _first_guesses(places), _frequencies(counts)
+    steps = _steps(len(ids))
     blocks = -(-len(ids) // steps)
     header, bodies = [], []
     for first in range(0, blocks, BLOCKS_AT_ONCE):
@@ -132,28 +141,20 @@ def encode(ids: np.ndarray) -> bytes:
         rows = -(-len(part) // steps)
         padded = np.zeros(rows * steps, np.int32)
         padded[: len(part)] = part
-        words, used = _encode_rows(padded.reshape(rows, steps), vocabulary)
+        words, used = _encode_rows(padded.reshape(rows, steps), guesses, cumulative)
         for row in range(rows):
             own = whole[row * steps : (row + 1) * steps].astype("<u4")
             header.append((len(own), used[row], zlib.crc32(own)))
             bodies.append(words[row, : used[row]].astype("<u4").tobytes())
-    head = np.array([MAGIC, len(known), steps, blocks, *known], "<u4").tobytes()
-    return head + np.array(header, "<u4").reshape(-1, 3).tobytes() + b"".join(bodies)
+    tables = zlib.compress(np.concatenate([np.diff(known, prepend=0), counts, guesses.ravel()]).astype("<u4").tobytes())
+    head = np.array([MAGIC, len(known), len(tables), blocks], "<u4").tobytes()
+    return head + tables + np.array(header, "<u4").reshape(-1, 3).tobytes() + b"".join(bodies)
 
 
-def _part(choice: np.ndarray, first: np.ndarray, both: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Start and size of the part of the scale that stands for a choice."""
-    blocks = len(choice)
-    ends = np.concatenate([np.zeros(blocks, np.int64), first, both, np.full(blocks, _SCALE)])
-    cell = choice * blocks + np.arange(blocks)
-    start = ends.take(cell)
-    return start, ends.take(cell + blocks) - start
-
-
-def _encode_rows(ids: np.ndarray, vocabulary: int) -> tuple[np.ndarray, np.ndarray]:
+def _encode_rows(ids: np.ndarray, guesses: np.ndarray, cumulative: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     blocks, steps = ids.shape
-    model, coder = _Model(blocks, vocabulary, steps), _Range(blocks)
-    room = 2 * steps + 2
+    model, coder = _Model(blocks, guesses), _Range(blocks)
+    room = steps + 3
     words, used = np.zeros(blocks * room, np.uint32), np.arange(blocks) * room
 
     def put(at: np.ndarray) -> None:
@@ -161,16 +162,18 @@ def _encode_rows(ids: np.ndarray, vocabulary: int) -> tuple[np.ndarray, np.ndarr
         words[own] = coder.shift(at)
         used[at] = own + 1
 
+    older = last = np.zeros(blocks, np.int64)
     for own in np.ascontiguousarray(ids.T):
         own = own.astype(np.int64)
-        guess, other, first, both = model.predict()
-        choice = np.where(own == guess, 0, np.where(own == other, 1, 2))
-        put(coder.narrow(*_part(choice, first, both), _MIX_BITS))
-        cell, listed = model.row_from + own, choice == 2
-        begin = model.cumulative.take(cell)
-        size = np.where(listed, model.cumulative.take(cell + 1) - begin, _ID_SCALE)
-        put(coder.narrow(np.where(listed, begin & (_ID_SCALE - 1), 0), size, _ID_BITS))
-        model.update(own, choice)
+        guess, other, first, both = model.predict(_slots(older, last))
+        right, other_right = own == guess, own == other
+        rest, begin = (1 << _BITS) - both, cumulative.take(own)
+        start = both + (rest * begin >> _ID_BITS)
+        end = both + (rest * cumulative.take(own + 1) >> _ID_BITS)
+        start = np.where(right, 0, np.where(other_right, first, start))
+        put(coder.narrow(start, np.where(right, first, np.where(other_right, both, end)) - start))
+        model.update(own, right, other_right)
+        older, last = last, own
     coder.width[:] = 1
     every = np.arange(blocks)
     put(every)
@@ -180,19 +183,21 @@ def _encode_rows(ids: np.ndarray, vocabulary: int) -> tuple[np.ndarray, np.ndarr
 
 def decode(data: bytes, only: int | None = None) -> np.ndarray:
     """The ids in ``data``, or those of the block ``only``; a damaged block raises ``ValueError``."""
-    magic, kinds, _, blocks = np.frombuffer(data, "<u4", 4).tolist()
+    magic, kinds, size, blocks = np.frombuffer(data, "<u4", 4).tolist()
     if magic != MAGIC:
         raise ValueError("not a file of coded ids")
-    known = np.frombuffer(data, "<u4", kinds, 16)
-    header = np.frombuffer(data, "<u4", 3 * blocks, 16 + 4 * kinds).reshape(-1, 3).astype(np.int64)
-    ends = 16 + 4 * kinds + 12 * blocks + 4 * np.cumsum(header[:, 1])
+    tables = np.frombuffer(zlib.decompress(data[16 : 16 + size]), "<u4")
+    known, guesses = np.cumsum(tables[:kinds], dtype="<u4"), tables[2 * kinds :].astype(np.int32).reshape(2, _SLOTS)
+    cumulative = _frequencies(tables[kinds : 2 * kinds])
+    header = np.frombuffer(data, "<u4", 3 * blocks, 16 + size).reshape(-1, 3).astype(np.int64)
+    ends = 16 + size + 12 * blocks + 4 * np.cumsum(header[:, 1])
     wanted, found = range(blocks) if only is None else [only], []
     for first in range(0, len(wanted), BLOCKS_AT_ONCE):
         rows = list(wanted[first : first + BLOCKS_AT_ONCE])
-        words = np.zeros((len(rows), header[rows, 1].max() + 2), np.uint64)
+        words = np.zeros((len(rows), header[rows, 1].max() + 2), np.uint32)
         for i, row in enumerate(rows):
             words[i, : header[row, 1]] = np.frombuffer(data, "<u4", header[row, 1], ends[row] - 4 * header[row, 1])
-        ids = _decode_rows(words, max(1, kinds), header[rows, 0].max())
+        ids = _decode_rows(words, guesses, cumulative, header[rows, 0].max())
         for i, row in enumerate(rows):
             own = known[ids[i, : header[row, 0]]]
             if zlib.crc32(own) != header[row, 2]:
@@ -201,33 +206,29 @@ def decode(data: bytes, only: int | None = None) -> np.ndarray:
     return np.concatenate(found) if found else np.zeros(0, "<u4")
 
 
-def _decode_rows(words: np.ndarray, vocabulary: int, steps: int) -> np.ndarray:
+def _decode_rows(words: np.ndarray, guesses: np.ndarray, cumulative: np.ndarray, steps: int) -> np.ndarray:
     blocks, room = words.shape
-    model, coder = _Model(blocks, vocabulary, steps), _Range(blocks)
-    code, used = (words[:, 0] << _U32) | words[:, 1], np.arange(blocks) * room + 2
+    model, coder = _Model(blocks, guesses), _Range(blocks)
+    code, used = (words[:, 0].astype(np.uint64) << _U32) | words[:, 1], np.arange(blocks) * room + 2
     words, ends = words.reshape(-1), np.arange(1, blocks + 1) * room - 1
-
-    def take(at: np.ndarray) -> None:
-        coder.shift(at)
-        own = used[at]
-        code[at] = (code[at] << _U32) | words[np.minimum(own, ends[at])]
-        used[at] = own + 1
-
-    def value(bits: int) -> np.ndarray:
-        return np.minimum((code - coder.low) // (coder.width >> np.uint64(bits)), np.uint64((1 << bits) - 1)).astype(np.int64)
-
-    for _ in range(steps):
-        guess, other, first, both = model.predict()
-        at = value(_MIX_BITS)
-        choice = (at >= first).astype(np.int64) + (at >= both)
-        take(coder.narrow(*_part(choice, first, both), _MIX_BITS))
-        own, listed = np.where(choice == 0, guess, other).astype(np.int64), np.flatnonzero(choice == 2)
-        start, size = np.zeros(blocks, np.int64), np.full(blocks, _ID_SCALE)
-        sought = (value(_ID_BITS) + model.scale_from)[listed].astype(np.int32)
-        found = np.minimum(np.searchsorted(model.cumulative, sought, "right") - 1, model.row_from[listed] + vocabulary - 1)
-        begin = model.cumulative[found]
-        own[listed] = found - model.row_from[listed]
-        start[listed], size[listed] = begin & (_ID_SCALE - 1), model.cumulative[found + 1] - begin
-        take(coder.narrow(start, size, _ID_BITS))
-        model.update(own, choice)
-    return model.seen.T
+    seen, top = np.zeros((steps, blocks), np.int32), np.uint64((1 << _BITS) - 1)
+    older = last = np.zeros(blocks, np.int64)
+    for step in range(steps):
+        guess, other, first, both = model.predict(_slots(older, last))
+        at = np.minimum((code - coder.low) // (coder.width >> np.uint64(_BITS)), top).view(np.int64)
+        rest = (1 << _BITS) - both
+        # The last id whose part begins at or before ``at``, after the same rounding as in the encoder.
+        listed = np.searchsorted(cumulative, (((np.maximum(at - both, 0) + 1) << _ID_BITS) - 1) // rest, "right") - 1
+        guessed, other_guessed = at < first, at < both
+        own = np.where(guessed, guess, np.where(other_guessed, other, np.minimum(listed, len(cumulative) - 2)))
+        start = np.where(guessed, 0, np.where(other_guessed, first, both + (rest * cumulative.take(own) >> _ID_BITS)))
+        end = np.where(guessed, first, np.where(other_guessed, both, both + (rest * cumulative.take(own + 1) >> _ID_BITS)))
+        settled = coder.narrow(start, end - start)
+        coder.shift(settled)
+        follows = used[settled]
+        code[settled] = (code[settled] << _U32) | words[np.minimum(follows, ends[settled])]
+        used[settled] = follows + 1
+        model.update(own, own == guess, own == other)
+        seen[step] = own
+        older, last = last, own
+    return seen.T

@@ -7,6 +7,7 @@ import zlib
 from pathlib import Path
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from tokenizers import Tokenizer
 
@@ -29,6 +30,15 @@ def test_codes_round_trip_and_damage_shows():
         id_codec.decode(data[:-9] + bytes([data[-9] ^ 1]) + data[-8:])
 
 
+def test_codes_are_shorter_than_general_compression():
+    texts = pq.read_table(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01", "documents.parquet"), columns=["text"])["text"].to_pylist()
+    words = token_files._WordIds(Path(TOKENIZER).read_text(encoding="utf-8"))
+    ids = np.concatenate([words.encode(text or "") for text in texts])
+    data = id_codec.encode(ids)
+    assert (id_codec.decode(data) == ids).all()
+    assert len(data) < 0.95 * len(zlib.compress(ids.astype("<u2").tobytes(), 9))
+
+
 def test_remembered_words_give_the_ids_of_whole_texts():
     plain, words = Tokenizer.from_file(TOKENIZER), token_files._WordIds(Path(TOKENIZER).read_text(encoding="utf-8"))
     # Made up: marks after letters and digits, accents in two parts, sigmas, white space and names of special tokens.
