@@ -9,10 +9,13 @@ back from storage.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tern import schemas
+from tern.operators import quality
 from tern.plans import (
     arrival_reports,
+    cities,
     clickstream,
     climate,
     posts,
@@ -20,6 +23,7 @@ from tern.plans import (
     refresh,
     revenue,
     staging,
+    views,
     warehouse,
     weblogs,
 )
@@ -372,6 +376,11 @@ def payments_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
                     schemas.PAYMENTS)
 
 
+def payments_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All payments in time order with the running totals of their customer and of the business."""
+    return revenue.payments_ledger(_t(spark, data_dir, "payments"), new_work_dir(spark, "ledger"))
+
+
 # Staging, publishing and exports ----------------------------------------------------------------
 
 _RAW_TABLES = ("arrivals", "airports", "city_census", "temperatures", "code_lists", "ports")
@@ -394,6 +403,17 @@ def full_warehouse_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return refresh.full_warehouse_refresh(spark, tables, new_work_dir(spark, "warehouse")).report
 
 
+def analyst_sql_report(spark: SparkSession, data_dir: str, sql: str = views.ADMISSIONS_REPORT) -> DataFrame:
+    """The result of an analyst's SQL over the raw and the published tables, while the warehouse is refreshed around it."""
+    tables, root = {name: _t(spark, data_dir, name) for name in _RAW_TABLES}, new_work_dir(spark, "warehouse")
+    refresh.full_warehouse_refresh(spark, tables, root)
+    views.register_views(spark, data_dir, root)
+    views.register_functions(spark)
+    report = spark.sql(sql)
+    refresh.full_warehouse_refresh(spark, tables, root)
+    return report
+
+
 def incremental_month_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the fact stored by source file, then reload the first monthly file in place; returns the fact."""
     arrivals, code_lists, ports = (_t(spark, data_dir, n) for n in ("arrivals", "code_lists", "ports"))
@@ -415,3 +435,17 @@ def export_listen_log_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     path = new_work_dir(spark, "listen-log-csv")
     write_csv_new(_log(spark, data_dir), path)
     return read_csv_typed(spark, path, schemas.LISTEN_LOG)
+
+
+# Raw tables -------------------------------------------------------------------------------------
+
+def profile_raw_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missing, blank and distinct values and the range of every column of the raw tables."""
+    names = [*views.SOURCE_TABLES, "temperature_updates"]
+    tables = {name: _t(spark, data_dir, name) for name in names}
+    tables["posts"] = tables["posts"].select("kind", *[F.col(f"data.{f.name}").alias(f"data.{f.name}") for f in schemas.POST_DATA.fields])
+    return quality.profile_tables(tables)
+
+
+def city_name_crosswalk(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cities.city_name_crosswalk(*[_t(spark, data_dir, n) for n in ("city_census", "temperatures", "temperature_updates", "ports", "airports")])

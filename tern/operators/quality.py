@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -121,6 +122,13 @@ def gate(report: DataFrame) -> list[T.Row]:
     return rows
 
 
+def observed_write(df: DataFrame, write: Callable[[DataFrame], None], **metrics: Column) -> dict[str, int]:
+    """Write ``df`` with ``write`` and return aggregates of the rows written, computed in the same pass."""
+    seen = Observation()
+    write(df.observe(seen, *[metric.alias(name) for name, metric in metrics.items()]))
+    return seen.get
+
+
 def not_null_count(df: DataFrame, column: str) -> DataFrame:
     """One-row count of NULLs in ``column``."""
     return df.agg(F.count_if(F.col(column).isNull()).alias("n"))
@@ -152,3 +160,38 @@ def column_profile(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return df.agg(F.array(*aggs).alias("__p")).select(F.inline("__p"))
 
 
+def value_profile(df: DataFrame, table_name: str) -> DataFrame:
+    """One row for each column of ``df`` with missing, blank and distinct values and the range.
+
+    Every column is reduced to how often each of its values occurs, which tasks do for
+    their own rows first.  All figures follow from those counts, so the table is
+    read once and a value that most rows share is never sent around row by row.
+    """
+    cells = []
+    for i, field in enumerate(df.schema.fields):
+        value, kind = F.col(f"`{field.name}`"), field.dataType
+        numeric, text = isinstance(kind, T.NumericType), isinstance(kind, T.StringType)
+        # Adding 0 makes -0.0 equal to 0.0.
+        shown = (value + F.lit(0).cast(kind) if isinstance(kind, T.FractionalType) else value).cast("string")
+        number = value.cast("double") if numeric else F.lit(None).cast("double")
+        cells.append(F.struct(F.lit(i).alias("place"), F.lit(text).alias("text"), shown.alias("value"), number.alias("number")))
+    counted = df.select(F.inline(F.array(*cells))).groupBy("place", "text", "value", "number").agg(F.count(F.lit(1)).alias("n"))
+    numeric, given = F.col("number").isNotNull(), F.col("value").isNotNull()
+    names = F.array(*[F.lit(name) for name in df.columns])
+    return counted.groupBy("place", "text").agg(
+        F.sum("n").alias("total_rows"),
+        F.sum(F.when(given, 0).otherwise(F.col("n"))).alias("nulls"),
+        F.sum(F.when(F.trim("value") == "", F.col("n")).otherwise(0)).alias("blanks"),
+        F.count("value").alias("distinct_values"),
+        F.min(F.when(~numeric, F.col("value"))).alias("min_text"), F.max(F.when(~numeric, F.col("value"))).alias("max_text"),
+        F.min("number").alias("min_number"), F.max("number").alias("max_number"),
+        (F.sum(F.col("number") * F.col("n")) / F.sum(F.when(numeric, F.col("n")))).alias("mean_number"),
+    ).select(
+        F.lit(table_name).alias("table_name"), F.element_at(names, F.col("place") + 1).alias("column_name"), "total_rows", "nulls",
+        F.when(F.col("text"), F.col("blanks")).alias("blanks"), "distinct_values", "min_text", "max_text", "min_number", "max_number", "mean_number",
+    )
+
+
+def profile_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """:func:`value_profile` of several tables, named by their keys.  A table without rows has no values to report."""
+    return reduce(DataFrame.unionByName, [value_profile(df, name) for name, df in tables.items()])

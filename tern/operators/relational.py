@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -200,3 +200,39 @@ def count_flags_at_or_after(
     return joined.withColumn(out, (F.col("__in") + F.col("__later")).cast("long")).drop(
         "__gk", "__b", "__f", "__in", "__later"
     )
+
+
+def running_sums(df: DataFrame, order: Sequence[Column], sums: Mapping[str, tuple[Column, Sequence[str]]], path: str) -> DataFrame:
+    """``df`` with running sums in a total order, one row at a time.
+
+    ``sums`` gives for each new column its value and the columns that name its group; with none, the sum runs
+    over all rows.  The rows are cut into ranges of the order and stored under
+    ``path``.  Each range is summed by itself, and the sums of the ranges before it
+    are added, so neither all rows nor those of a large group meet in one task.
+    """
+    df.repartitionByRange(*order).withColumn("__range", F.spark_partition_id()).write.parquet(path)
+    rows = df.sparkSession.read.parquet(path).repartition("__range")
+    for name, (value, keys) in sums.items():
+        parts = rows.groupBy("__range", *keys).agg(F.sum(value).alias("__own"))
+        earlier = Window.partitionBy(*keys).orderBy("__range").rowsBetween(Window.unboundedPreceding, -1)
+        parts = parts.select(
+            F.col("__range").alias("__r"), *[F.col(k).alias(f"__k_{k}") for k in keys], F.sum("__own").over(earlier).alias("__before")
+        )
+        own = Window.partitionBy("__range", *keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+        here = F.col("__range") == F.col("__r")
+        for k in keys:
+            here &= F.col(k).eqNullSafe(F.col(f"__k_{k}"))
+        total = F.coalesce(F.col("__own"), F.lit(0)) + F.coalesce(F.col("__before"), F.lit(0))
+        rows = rows.withColumn("__own", F.sum(value).over(own)).join(parts, here).withColumn(name, total)
+        rows = rows.drop("__r", "__own", "__before", *[f"__k_{k}" for k in keys])
+    return rows.drop("__range")
+
+
+def map_to_columns(df: DataFrame, column: str, declared: Sequence[str] = ()) -> DataFrame:
+    """One text column for every key that occurs in the maps of ``column``, NULL where a map lacks it.
+
+    The keys are found in the data.  Those ``declared`` come first and are there even if no map has them.
+    """
+    found = df.select(F.explode(F.map_keys(column)).alias("key")).distinct().collect()
+    keys = [*declared, *sorted({row.key for row in found} - set(declared))]
+    return df.select(*[F.col(column)[key].alias(key) for key in keys])

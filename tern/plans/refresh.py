@@ -1,9 +1,8 @@
-"""Publishing the warehouse: full gated refreshes, monthly reloads and the partitioned fact layout.
+"""Publishing the warehouse: full gated refreshes, monthly updates and the partitioned fact layout.
 
-Plain Parquet tables have no transactions, so a refresh writes every built
-table into a fresh run folder, checks the written tables, and only then
-points the catalog tables at the new folders.  A failed check leaves the
-previously published tables in place.
+Every refresh writes the tables it builds into a fresh run folder, checks them,
+and only then publishes them as the next version of the warehouse (see
+:mod:`tern.plans.versions`).  A failed check leaves the current version as it is.
 """
 
 from __future__ import annotations
@@ -13,34 +12,28 @@ import re
 import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tern import schemas
-from tern.operators.quality import Check, CheckFailed, not_null_count, row_count, run_checks
-from tern.plans import staging, warehouse
+from tern.operators.quality import CheckFailed, observed_write
+from tern.plans import staging, versions, warehouse
+from tern.plans.versions import PUBLISHED_TABLES
+from tern.session import list_names
 from tern.sources import read_code_lists, read_csv_typed, read_delimited
 from tern.sources.sas import read_sas
 
 log = logging.getLogger(__name__)
 
-PUBLISHED_TABLES = {
-    "airport_codes": schemas.AIRPORT_DIMENSION,
-    "i94_immigration": schemas.ARRIVAL_FACT,
-    "us_city_demographics": schemas.CITY_DEMOGRAPHICS,
-    "world_temperatures": schemas.TEMPERATURE_SERIES,
-    "us_state_visitor_demographics": schemas.STATE_VISITOR_SUMMARY,
-}
-
-
 #: Tables published in parts that can be replaced one by one, with the column that names the delivery of a row.
 DELIVERIES = {"i94_immigration": schemas.SOURCE_FILE, "world_temperatures": "delivery"}
 FIRST_DELIVERY = "full refresh"
 #: Spark's name for the part of rows without a value.
 NO_DELIVERY = "__HIVE_DEFAULT_PARTITION__"
+#: Columns that must be filled in every row before a table is published.
+KEYS = {"airport_codes": "ident", "us_city_demographics": "state_code", "us_state_visitor_demographics": "state_code"}
+SUMMARY = "us_state_visitor_demographics"
 
 
 @dataclass(frozen=True)
@@ -65,73 +58,24 @@ def build_base_tables(staged: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     }
 
 
-def final_checks(spark: SparkSession, built: Mapping[str, DataFrame], staged: Mapping[str, DataFrame]) -> DataFrame:
-    """The checks run on the written tables before they are published."""
-    checks = [
-        Check("airport_null_ident", not_null_count(built["airport_codes"], "ident"), 0),
-        Check("fact_rows", row_count(built["i94_immigration"]), row_count(staged["arrivals"])),
-        Check("city_null_state", not_null_count(built["us_city_demographics"], "state_code"), 0),
-        Check("temperature_rows", row_count(built["world_temperatures"]), row_count(staged["temperatures"])),
-        Check("summary_null_state", not_null_count(built["us_state_visitor_demographics"], "state_code"), 0),
-    ]
-    return run_checks(checks)
-
-
-def publish(spark: SparkSession, locations: Mapping[str, str]) -> None:
-    """Point each catalog table at its new folder; a table that exists is never dropped, so it can always be read."""
-    for table, path in locations.items():
-        if table in DELIVERIES:
-            publish_parts(spark, table, path)
-        elif spark.catalog.tableExists(table):
-            spark.sql(f"ALTER TABLE {table} SET LOCATION '{path}'")
-            spark.catalog.refreshTable(table)
-        else:
-            spark.catalog.createTable(table, path=path, source="parquet", schema=PUBLISHED_TABLES[table].schema)
-
-
-def write_built(built: DataFrame, table: str, path: str) -> None:
-    """Write a built table into a new folder, one part for each delivery if it is published in parts."""
-    writer = built.write.mode("errorifexists")
-    (writer.partitionBy(DELIVERIES[table]) if table in DELIVERIES else writer).parquet(path)
-
+def write_built(built: DataFrame, table: str, path: str) -> dict[str, int]:
+    """Write a built table into a new folder, one part for each delivery if it is published in parts.
 
-def read_built(spark: SparkSession, table: str, path: str) -> DataFrame:
-    """A table that :func:`write_built` wrote, with the column of its deliveries last if it has one."""
-    schema = PUBLISHED_TABLES[table].schema
-    if table in DELIVERIES:
-        schema = T.StructType([*schema.fields, T.StructField(DELIVERIES[table], T.StringType())])
-    return spark.read.schema(schema).parquet(path)
-
-
-def _quoted(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    Returns its ``rows`` and the rows without a key (``keyless``), counted while they are written.
+    """
+    def write(rows: DataFrame) -> None:
+        writer = rows.write.mode("errorifexists")
+        (writer.partitionBy(DELIVERIES[table]) if table in DELIVERIES else writer).parquet(path)
 
+    keyless = F.count_if(F.col(KEYS[table]).isNull() if table in KEYS else F.lit(False))
+    return observed_write(built, write, rows=F.count(F.lit(1)), keyless=keyless)
 
-def publish_parts(spark: SparkSession, table: str, path: str, delivered: Sequence[str] | None = None) -> None:
-    """Point the parts of a published table at those under ``path``; no data is moved or removed.
 
-    Parts that ``path`` lacks are taken out of the table if ``delivered``
-    names them, or if it is not given.  Rows without a delivery form a part of their own.
-    """
-    column, built = DELIVERIES[table], read_built(spark, table, path)
-    if not spark.catalog.tableExists(table):
-        built.limit(0).write.partitionBy(column).option("path", f"{path}-table").saveAsTable(table)
-    new = {row[0] for row in built.select(column).distinct().collect()}
-    stored = {unquote(row[0].split("=", 1)[1]) for row in spark.sql(f"SHOW PARTITIONS {table}").collect()}
-    old = {None if part == NO_DELIVERY else part for part in stored}
-
-    def named(part: str | None) -> str:
-        return f"PARTITION ({column} = {'null' if part is None else _quoted(part)})"
-
-    for part in new:
-        location = _quoted(part_folder(path, column, part))
-        if part in old:
-            spark.sql(f"ALTER TABLE {table} {named(part)} SET LOCATION {location}")
-        else:
-            spark.sql(f"ALTER TABLE {table} ADD {named(part)} LOCATION {location}")
-    for part in (old if delivered is None else old & set(delivered)) - new:
-        spark.sql(f"ALTER TABLE {table} DROP {named(part)}")
-    spark.catalog.refreshTable(table)
+def parts_of(spark: SparkSession, table: str, path: str) -> dict[str, str]:
+    """The folder of each part that :func:`write_built` wrote under ``path``."""
+    if table not in DELIVERIES:
+        return {"all": path}
+    return {name: f"{path}/{name}" for name in list_names(spark, path) if name.startswith(f"{DELIVERIES[table]}=")}
 
 
 def full_warehouse_refresh(
@@ -148,30 +92,37 @@ def full_warehouse_refresh(
        as concurrent jobs, into a new run folder under ``root``; then build
        the summary mart from the written fact and city tables, so the fact
        is computed once.
-    3. Check the written tables; publish them (repoint the catalog tables) only
-       if every check passed.  Every check is reported before a failure is raised.
+    3. Publish the written tables as one new version, only if every check passed.  The
+       figures to check are taken while the tables are written, so none is read
+       again.  Every check is reported before a failure is raised.
     """
+    before = versions.read_version(spark, root)
     run_folder = f"{root.rstrip('/')}/run-{uuid.uuid4().hex[:12]}"
-    staging.load_staging_tables(spark, staging.staging_sources(tables), f"{run_folder}/staging", parallel=parallel)
-    staged = {name: spark.table(staging.staging_table_name(name)) for name in staging.STAGING_SCHEMAS}
+    loaded = staging.load_staging_tables(spark, staging.staging_sources(tables), f"{run_folder}/staging", parallel=parallel)
+    staged_rows = {row.staged_table: row.loaded_rows for row in loaded.collect()}
+    base = build_base_tables({name: spark.table(staging.staging_table_name(name)) for name in staging.STAGING_SCHEMAS})
     locations = {table: f"{run_folder}/{table}" for table in PUBLISHED_TABLES}
-
-    def read_back(table: str) -> DataFrame:
-        return read_built(spark, table, locations[table])
-
-    base = build_base_tables(staged)
-    staging.run_concurrently(
-        [lambda t=t: write_built(base[t], t, locations[t]) for t in base], parallel)
-    mart = warehouse.state_visitor_summary(read_back("i94_immigration"), read_back("us_city_demographics"))
-    write_built(mart, "us_state_visitor_demographics", locations["us_state_visitor_demographics"])
-    written = {t: read_back(t) for t in PUBLISHED_TABLES}
-    rows = final_checks(spark, written, staged).collect()
-    report = spark.createDataFrame(rows, "check_name string, expected bigint, actual bigint, passed boolean")
+    counts = dict(zip(base, staging.run_concurrently([lambda t=t: write_built(base[t], t, locations[t]) for t in base], parallel)))
+    parts = {table: parts_of(spark, table, locations[table]) for table in base} | {SUMMARY: {"all": locations[SUMMARY]}}
+    written = versions.Version(0, parts)
+    mart = warehouse.state_visitor_summary(*[versions.table(spark, written, t) for t in ("i94_immigration", "us_city_demographics")])
+    counts[SUMMARY] = write_built(mart, SUMMARY, locations[SUMMARY])
+    measured = [
+        ("airport_null_ident", 0, counts["airport_codes"]["keyless"]),
+        ("fact_rows", staged_rows["arrivals"], counts["i94_immigration"]["rows"]),
+        ("city_null_state", 0, counts["us_city_demographics"]["keyless"]),
+        ("temperature_rows", staged_rows["temperatures"], counts["world_temperatures"]["rows"]),
+        ("summary_null_state", 0, counts[SUMMARY]["keyless"]),
+    ]
+    report = spark.createDataFrame(
+        [(*check, check[1] == check[2]) for check in measured], "check_name string, expected bigint, actual bigint, passed boolean"
+    )
+    rows = report.collect()
     for r in rows:
         log.warning("check %s expected=%s actual=%s passed=%s", *r)
     passed = all(r.passed for r in rows)
     if passed:
-        publish(spark, locations)
+        versions.publish(spark, root, parts, before)
     elif fail_on_check:
         raise CheckFailed(rows)
     return RefreshResult(report, passed, run_folder)
@@ -204,7 +155,7 @@ def warehouse_from_files(spark: SparkSession, files: RawFiles, root: str) -> Dat
         "code_lists": read_code_lists(spark, files.code_lists),
     }
     full_warehouse_refresh(spark, tables, root)
-    return spark.table("us_state_visitor_demographics")
+    return versions.table(spark, versions.read_version(spark, root), SUMMARY)
 
 
 def build_fact_by_file(arrivals: DataFrame, code_lists: DataFrame, ports: DataFrame) -> DataFrame:
@@ -275,7 +226,7 @@ def monthly_update(
     delivery: str,
     root: str,
 ) -> DataFrame:
-    """Take a month's deliveries into the published warehouse and return its refreshed summary.
+    """Take a month's deliveries into the warehouse published under ``root`` and return its refreshed summary.
 
     ``files`` names the arrival files that were delivered.  Their rows in
     ``arrivals`` replace those published for them; a file without rows is
@@ -286,20 +237,22 @@ def monthly_update(
     that fails leaves the tables as they were, and running it again gives the
     same tables.
     """
+    before = versions.read_version(spark, root)
     run_folder = f"{root.rstrip('/')}/run-{uuid.uuid4().hex[:12]}"
-    locations = {t: f"{run_folder}/{t}" for t in (*DELIVERIES, "us_state_visitor_demographics")}
-    delivered = F.col(schemas.SOURCE_FILE).isin(*files)
-    readings = warehouse.build_temperature_series(temperatures).withColumn(DELIVERIES["world_temperatures"], F.lit(delivery))
-    write_built(build_fact_by_file(arrivals.where(delivered), code_lists, ports), "i94_immigration", locations["i94_immigration"])
-    write_built(readings, "world_temperatures", locations["world_temperatures"])
-    others = spark.table("i94_immigration").where(~F.coalesce(delivered, F.lit(False)))
-    fact = others.unionByName(read_built(spark, "i94_immigration", locations["i94_immigration"]))
-    mart = warehouse.state_visitor_summary(fact, spark.table("us_city_demographics"))
-    write_built(mart, "us_state_visitor_demographics", locations["us_state_visitor_demographics"])
-    publish_parts(spark, "i94_immigration", locations["i94_immigration"], files)
-    publish_parts(spark, "world_temperatures", locations["world_temperatures"], [delivery])
-    publish(spark, {"us_state_visitor_demographics": locations["us_state_visitor_demographics"]})
-    return spark.table("us_state_visitor_demographics")
+    fact, series = "i94_immigration", "world_temperatures"
+    readings = warehouse.build_temperature_series(temperatures).withColumn(DELIVERIES[series], F.lit(delivery))
+    delivered = arrivals.where(F.col(schemas.SOURCE_FILE).isin(*files))
+    parts = {table: dict(folders) for table, folders in before.parts.items()}
+    for table, rows, names in ((fact, build_fact_by_file(delivered, code_lists, ports), files), (series, readings, [delivery])):
+        path = f"{run_folder}/{table}"
+        write_built(rows, table, path)
+        replaced = {part_folder(path, DELIVERIES[table], name).rsplit("/", 1)[1] for name in names}
+        parts[table] = {name: folder for name, folder in parts[table].items() if name not in replaced} | parts_of(spark, table, path)
+    after = versions.Version(before.number, parts)
+    mart = warehouse.state_visitor_summary(versions.table(spark, after, fact), versions.table(spark, after, "us_city_demographics"))
+    write_built(mart, SUMMARY, f"{run_folder}/{SUMMARY}")
+    parts[SUMMARY] = {"all": f"{run_folder}/{SUMMARY}"}
+    return versions.table(spark, versions.publish(spark, root, parts, before), SUMMARY)
 
 
 def write_arrival_fact_layout(fact: DataFrame, path: str, partitions: int | None = None) -> None:

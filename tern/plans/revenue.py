@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tern.functions import flexible_timestamp
-from tern.operators.relational import top_k
+from tern.operators.relational import running_sums, top_k
 
 
 def exact_sum(amount: str) -> Column:
@@ -38,6 +38,22 @@ def top_customers_by_revenue(payments: DataFrame, k: int = 10) -> DataFrame:
     return top_k(paid, [F.desc("paid"), F.asc("customer_id")], k)
 
 
+def payments_ledger(payments: DataFrame, path: str) -> DataFrame:
+    """Each payment once in time order, undated ones last, with its position and the running totals so far.
+
+    Amounts are rounded to cents.  The rows are kept under ``path`` while totals are added up.
+    """
+    ledger = payments_dedup(payments).select(
+        "payment_id", "customer_id", flexible_timestamp("payment_date").cast("timestamp").alias("paid_at"),
+        F.col("amount").cast("decimal(18,2)").alias("amount"),
+    )
+    sums = {"position": (F.lit(1), []), "customer_total": (F.col("amount"), ["customer_id"]), "business_total": (F.col("amount"), [])}
+    totals = running_sums(ledger, [F.col("paid_at").asc_nulls_last(), F.col("payment_id").asc()], sums, path)
+    return totals.select(
+        "position", "payment_id", "customer_id", "paid_at", "amount", *[F.col(c).cast("decimal(18,2)").alias(c) for c in ("customer_total", "business_total")]
+    )
+
+
 def payments_dedup(payments: DataFrame) -> DataFrame:
     """Each payment once.  Rows sharing a payment id are full copies, so keying on the id is enough."""
     return payments.dropDuplicates(["payment_id"])
@@ -71,3 +87,15 @@ ORDER BY rank LIMIT 10
 PAYMENTS_DEDUP_SQL = """
 SELECT DISTINCT payment_id, customer_id, staff_id, rental_id, amount, payment_date FROM payments
 """
+
+PAYMENTS_LEDGER_SQL = """
+WITH p AS (
+    SELECT DISTINCT payment_id, customer_id, CAST(ROUND(amount, 2) AS DECIMAL(18, 2)) AS amount,
+           CASE WHEN regexp_matches(payment_date, '^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]{1,9})?)?$')
+                THEN TRY_CAST(payment_date AS TIMESTAMP) END AS paid_at
+    FROM payments)
+SELECT ROW_NUMBER() OVER w AS position, payment_id, customer_id, paid_at, amount,
+       CAST(SUM(amount) OVER (PARTITION BY customer_id ORDER BY paid_at NULLS LAST, payment_id) AS DECIMAL(18, 2)) AS customer_total,
+       CAST(SUM(amount) OVER w AS DECIMAL(18, 2)) AS business_total
+FROM p WINDOW w AS (ORDER BY paid_at NULLS LAST, payment_id)
+"""

@@ -25,12 +25,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
-def read_csv_typed(spark: SparkSession, path: str, schema: T.StructType, sep: str = ",") -> DataFrame:
+def read_csv_typed(spark: SparkSession, path: str, schema: T.StructType, sep: str = ",", line_breaks: bool = True) -> DataFrame:
     """CSV with a header line into a declared schema, binding columns by position.
 
     Quotes are '"' and inner quotes are doubled.  An empty unquoted field is
     NULL while a quoted empty field stays ''.  A value that does not fit its
-    declared type fails the read instead of silently becoming NULL.
+    declared type fails the read instead of silently becoming NULL.  Quoted text
+    may hold line breaks, so one task reads a file whole; without ``line_breaks``
+    there must be none, and large files are split.
     """
     return (
         spark.read.schema(schema)
@@ -42,7 +44,7 @@ def read_csv_typed(spark: SparkSession, path: str, schema: T.StructType, sep: st
         .option("emptyValue", "")
         .option("mode", "FAILFAST")
         .option("enforceSchema", True)
-        .option("multiLine", False)
+        .option("multiLine", line_breaks)
         .csv(path)
     )
 

@@ -16,6 +16,10 @@ def write_parquet(df: DataFrame, path: str, mode: str = "errorifexists",
     writer.parquet(path)
 
 
+#: Rows of a CSV file.  Files whose texts hold line breaks cannot be split when they are read.
+ROWS_IN_A_FILE = 500_000
+
+
 def write_csv_new(df: DataFrame, path: str, sep: str = ",") -> None:
     """Write CSV files with a header into a folder that must not exist yet.
 
@@ -27,6 +31,7 @@ def write_csv_new(df: DataFrame, path: str, sep: str = ",") -> None:
     (
         df.write.mode("errorifexists")
         .option("header", True)
+        .option("maxRecordsPerFile", ROWS_IN_A_FILE)
         .option("sep", sep)
         .option("quote", '"')
         .option("escape", '"')

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from tern import jobs, schemas
 from tern.operators.quality import CheckFailed
-from tern.plans import refresh, staging, warehouse
+from tern.plans import refresh, staging, versions, warehouse
+from tern.session import write_new_file
 from tern.sources import read_table
 
 from .support import data_dir
@@ -29,7 +30,7 @@ def test_stage_batches_skips_finished_and_rewrites_unmarked(spark, odd, tmp_path
     expected = _bag(arrivals.select(*schemas.STAGED_ARRIVALS_WITH_SOURCE.names))
     assert _bag(first) == expected
     assert set(first.columns) == set(schemas.STAGED_ARRIVALS_WITH_SOURCE.names)
-    folders = sorted(os.listdir(root))
+    folders = sorted(name for name in os.listdir(root) if name.startswith("batch="))
     assert len(folders) == 12
     # A crash mid-way: one month lost its marker and holds partial output.
     victim = os.path.join(root, folders[0])
@@ -42,6 +43,25 @@ def test_stage_batches_skips_finished_and_rewrites_unmarked(spark, odd, tmp_path
     assert sorted(os.listdir(untouched)) == before
 
 
+def test_pending_batches_are_written_by_one_scan(spark, odd, tmp_path, monkeypatch):
+    arrivals, root, marked = read_table(spark, odd, "arrivals"), str(tmp_path / "staged"), []
+
+    def stop(session, path, text=""):
+        if len(marked) == 5:
+            raise KeyboardInterrupt
+        marked.append(path)
+        write_new_file(session, path, text)
+
+    with monkeypatch.context() as stopped:
+        stopped.setattr(staging, "write_new_file", stop)
+        with pytest.raises(KeyboardInterrupt):
+            staging.stage_arrival_batches(spark, arrivals, root)
+    files = {path: os.listdir(os.path.dirname(path)) for path in marked}
+    again = staging.stage_arrival_batches(spark, arrivals, root)
+    assert _bag(again) == _bag(arrivals.select(*schemas.STAGED_ARRIVALS_WITH_SOURCE.names))
+    assert {path: os.listdir(os.path.dirname(path)) for path in marked} == files
+
+
 def test_load_staging_tables_reports_counts(spark, odd, tmp_path):
     tables = {n: read_table(spark, odd, n) for n in ("arrivals", "airports", "city_census", "temperatures",
                                                      "code_lists", "ports")}
@@ -55,18 +75,19 @@ def test_load_staging_tables_reports_counts(spark, odd, tmp_path):
 def test_refresh_keeps_published_tables_when_a_check_fails(spark, odd, tmp_path):
     tables = {n: read_table(spark, odd, n) for n in ("arrivals", "airports", "city_census", "temperatures",
                                                      "code_lists", "ports")}
-    good = refresh.full_warehouse_refresh(spark, tables, str(tmp_path / "wh"))
+    root = str(tmp_path / "wh")
+    good = refresh.full_warehouse_refresh(spark, tables, root)
     assert good.published and all(r.passed for r in good.report.collect())
-    published = spark.table("airport_codes").count()
+    published = versions.read_version(spark, root)
     # An airport row without an ident (made up for the test) breaks a final check.
     bad_airport = tables["airports"].limit(1).withColumn("ident", F.lit(None).cast("string")).withColumn(
         "iso_region", F.lit("US-PA"))
     broken = dict(tables, airports=tables["airports"].unionByName(bad_airport))
     with pytest.raises(CheckFailed) as err:
-        refresh.full_warehouse_refresh(spark, broken, str(tmp_path / "wh"))
+        refresh.full_warehouse_refresh(spark, broken, root)
     failed = [r.check_name for r in err.value.report if not r.passed]
     assert failed == ["airport_null_ident"] and len(err.value.report) == 5
-    assert spark.table("airport_codes").count() == published
+    assert versions.read_version(spark, root) == published
 
 
 def test_monthly_reload_replaces_only_that_file(spark, odd, tmp_path):
@@ -98,8 +119,11 @@ def test_monthly_update_changes_what_was_delivered_and_the_summary(spark, odd, t
     now = arrivals.where(~file.isin(files) | file.isNull() | ((file == files[0]) & (F.col("cicid") % 2 == 0)))
     readings = tables["temperatures"].limit(7)
     fact, cities = warehouse.build_arrival_fact(now, lists, ports), warehouse.build_city_demographics(tables["city_census"])
-    names = schemas.ARRIVAL_FACT.schema.names
-    before = _bag(spark.table("i94_immigration").select(names))
+
+    def current(table):
+        return versions.table(spark, versions.read_version(spark, root), table)
+
+    before = _bag(current("i94_immigration"))
     assert before == _bag(jobs.arrival_fact(spark, odd))
 
     def update():
@@ -109,11 +133,11 @@ def test_monthly_update_changes_what_was_delivered_and_the_summary(spark, odd, t
         stopped.setattr(warehouse, "state_visitor_summary", lambda *_: 1 / 0)
         with pytest.raises(ZeroDivisionError):
             update()
-    assert _bag(spark.table("i94_immigration").select(names)) == before
+    assert _bag(current("i94_immigration")) == before
     for _ in range(2):
         assert _bag(update()) == _bag(warehouse.state_visitor_summary(fact, cities))
-        assert _bag(spark.table("i94_immigration").select(names)) == _bag(fact) != before
-        assert spark.table("world_temperatures").count() == tables["temperatures"].count() + 7
+        assert _bag(current("i94_immigration")) == _bag(fact) != before
+        assert current("world_temperatures").count() == tables["temperatures"].count() + 7
 
 
 def test_batches_with_the_same_file_name_stay_apart(spark, odd, tmp_path):
@@ -122,16 +146,6 @@ def test_batches_with_the_same_file_name_stay_apart(spark, odd, tmp_path):
     assert _bag(staged) == _bag(arrivals.select(*schemas.STAGED_ARRIVALS_WITH_SOURCE.names))
 
 
-def test_failed_publish_keeps_the_old_table(spark, tmp_path):
-    schema = refresh.PUBLISHED_TABLES["airport_codes"].schema
-    old = str(tmp_path / "old")
-    spark.createDataFrame([], schema).write.parquet(old)
-    refresh.publish(spark, {"airport_codes": old})
-    with pytest.raises(Exception, match="empty string"):
-        refresh.publish(spark, {"airport_codes": ""})
-    assert spark.table("airport_codes").count() == 0
-
-
 def test_fact_layout_prunes_by_month(spark, odd, tmp_path, capsys):
     fact = jobs.arrival_fact(spark, odd)
     path = str(tmp_path / "layout")
