@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tern.session import new_work_dir
@@ -28,3 +31,15 @@ def spread_join(rows: DataFrame, groups: DataFrame, key: str, spread_by: Column,
     dealt = rows.withColumn("_way", F.pmod(F.xxhash64(spread_by), F.lit(ways)).cast("int"))
     repeated = groups.withColumn("_way", F.explode(F.sequence(F.lit(0), F.lit(ways - 1))))
     return dealt.join(repeated, [key, "_way"], how).drop("_way")
+
+
+@contextmanager
+def arrow_batches(spark: SparkSession, rows: int) -> Iterator[None]:
+    """Send Python tasks at most so many rows at once, for jobs run within the block whose rows are large."""
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(name)
+    spark.conf.set(name, rows)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)

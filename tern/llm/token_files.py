@@ -14,11 +14,14 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tern.llm import id_codec
+from tern.llm.tables import arrow_batches, stored
 
 #: Ids after which a row of a token file is full; the last document in it stays whole.
-IDS_IN_A_ROW = id_codec.MAX_BLOCK_IDS // 2 * id_codec.BLOCKS_AT_ONCE
+IDS_IN_A_ROW = 1 << 20
+#: Texts, and rows of token files, that a task is sent at once.
+_TEXTS_AT_ONCE, _ROWS_AT_ONCE = 500, 4
 #: A task remembers the ids of this many distinct words, and of those it met in the same number before them.
-_REMEMBERED_WORDS = 150_000
+_REMEMBERED_WORDS = 100_000
 _MARKS = [".", ","]
 
 
@@ -67,7 +70,7 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, end_id: int, path: s
     """Write the ids of every whole text, each followed by ``end_id``, in ascending ``doc_id`` order.
 
     The tokenizer must ignore case and drop white space.  ``path`` becomes a Parquet folder
-    with about four million ids in a row: ``part`` and ``row`` give the order,
+    with about a million ids in a row: ``part`` and ``row`` give the order,
     ``doc_ids`` and ``n_tokens`` the documents, ``ids`` the bytes that
     :func:`tern.llm.id_codec.decode` reads.  A null text is an empty one; null
     ``doc_id`` come first, and rows with the same ``doc_id`` follow each other.
@@ -99,9 +102,9 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, end_id: int, path: s
     schema = pa.schema([("part", pa.int32()), ("row", pa.int32()), ("doc_ids", pa.list_(pa.int64())),
                         ("n_tokens", pa.list_(pa.int64())), ("total", pa.int64()), ("ids", pa.binary())])
     ordered = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
-    ordered.mapInArrow(
-        packed, "part int, row int, doc_ids array<long>, n_tokens array<long>, total long, ids binary"
-    ).write.parquet(path)
+    rows = ordered.mapInArrow(packed, "part int, row int, doc_ids array<long>, n_tokens array<long>, total long, ids binary")
+    with arrow_batches(docs.sparkSession, _TEXTS_AT_ONCE):
+        rows.write.parquet(path)
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
@@ -130,5 +133,6 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
 def token_digests(docs: DataFrame, tokenizer_file: str, end_id: int, path: str) -> DataFrame:
     """Write token files under ``path``, read them back and return ``doc_id, start, n_tokens, ids_crc32``."""
     write_token_files(docs, tokenizer_file, end_id, path)
-    read = read_token_files(docs.sparkSession, path)
-    return read.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+    digests = read_token_files(docs.sparkSession, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+    with arrow_batches(docs.sparkSession, _ROWS_AT_ONCE):
+        return stored(digests, "token-digests")
