@@ -15,11 +15,13 @@ from tern import schemas
 from tern.operators import quality
 from tern.plans import (
     arrival_reports,
+    churn,
     cities,
     clickstream,
     climate,
     posts,
     quality_reports,
+    quarantine,
     refresh,
     revenue,
     staging,
@@ -202,6 +204,11 @@ def port_temperature_anomaly(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def arrival_pattern_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether visitor numbers go with temperatures or with the population's figures."""
+    return arrival_reports.arrival_pattern_drivers(port_temperature_anomaly(spark, data_dir), state_visitor_summary_plan(spark, data_dir))
+
+
 def overstays_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     return arrival_reports.overstays_by_country(
         arrival_fact(spark, data_dir, "i94cit", "i94visa", "depdate", "dtaddto"), _t(spark, data_dir, "code_lists")
@@ -300,6 +307,11 @@ def approx_daily_listeners(spark: SparkSession, data_dir: str) -> DataFrame:
     return clickstream.approx_daily_listeners(_log(spark, data_dir))
 
 
+def downgrade_risk(spark: SparkSession, data_dir: str, learn_from: str = "2018-10-01", current: str = "2018-11-01") -> DataFrame:
+    """How likely each current listener is to downgrade, by a model of the month before."""
+    return churn.downgrade_risk(_log(spark, data_dir), learn_from, current, new_work_dir(spark, "downgrade-risk"))
+
+
 # Access log -------------------------------------------------------------------------------------
 
 def _parsed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -342,6 +354,11 @@ def approx_daily_unique_hosts(spark: SparkSession, data_dir: str) -> DataFrame:
     return weblogs.approx_daily_unique_hosts(_parsed(spark, data_dir))
 
 
+def web_visits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Visits of each host, with where they begin and end."""
+    return weblogs.web_visits(_parsed(spark, data_dir))
+
+
 # Posts ------------------------------------------------------------------------------------------
 
 def title_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -391,6 +408,12 @@ def stage_arrival_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     return staging.stage_arrival_batches(spark, _t(spark, data_dir, "arrivals"), new_work_dir(spark, "staged"))
 
 
+def quarantine_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Split the arrivals into a clean and a quarantine table; returns what was quarantined and why."""
+    faulty = quarantine.quarantine_arrivals(_t(spark, data_dir, "arrivals"), new_work_dir(spark, "quarantine"))
+    return faulty.select("source_file", "cicid", "admnum", "arrdate", "depdate", "i94bir", "dtaddto", "reasons")
+
+
 def load_staging_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the nine staging tables and report their count checks (fails after reporting if one differs)."""
     tables = {name: _t(spark, data_dir, name) for name in _RAW_TABLES}

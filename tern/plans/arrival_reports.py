@@ -12,6 +12,7 @@ from tern.plans.warehouse import (
     AIRPORT_DIMENSION_SQL,
     ARRIVAL_FACT_SQL,
     CITY_DEMOGRAPHICS_SQL,
+    STATE_VISITOR_SUMMARY_SQL,
     arrival_code_rules,
     code_lookup,
     lookup,
@@ -236,6 +237,42 @@ def port_temperature_anomaly(
                          (F.col("temperature") - F.col("long_run_mean")).alias("anomaly"))
 
 
+#: Census figures of a state that may go with its visitor numbers, from the columns of the state visitor summary.
+POPULATION_FACTORS = {
+    "median_age": "census_median_age",
+    "household_size": "census_average_household_size",
+    "female_share": "census_female / census_total",
+    "foreign_born_share": "census_foreign_born / census_total",
+}
+
+
+def arrival_pattern_drivers(anomalies: DataFrame, summary: DataFrame, year: int = 2016) -> DataFrame:
+    """Correlation of visitor numbers with temperatures (by port and month) and with census figures (by state).
+
+    ``anomalies`` comes from :func:`port_temperature_anomaly` and ``summary`` is the state visitor summary.
+    A month counts by its share of the port's records, a state by its visitors
+    per inhabitant.  ``correlation`` is NULL where one side never varies.
+    """
+    share = F.col("records") / F.sum("records").over(Window.partitionBy("i94port"))
+    months = anomalies.withColumn("measure", share)
+    states = summary.where((F.col("visit_year") == year) & (F.col("census_total") > 0)).withColumn(
+        "measure", F.col("visit_total") / F.col("census_total"))
+
+    def observed(rows: DataFrame, factors: dict[str, str]) -> DataFrame:
+        pairs = [F.struct(F.lit(name).alias("factor"), F.expr(value).cast("double").alias("x"), F.col("measure").alias("y"))
+                 for name, value in factors.items()]
+        # A row without values for each factor reports those that nothing was observed for.
+        none = F.array(*[F.struct(F.lit(name).alias("factor"), F.lit(None).cast("double").alias("x"), F.lit(None).cast("double").alias("y"))
+                         for name in factors])
+        return rows.select(F.inline(F.array(*pairs))).where("x IS NOT NULL AND y IS NOT NULL").unionByName(
+            rows.sparkSession.range(1).select(F.inline(none)))
+
+    pairs = observed(months, {"temperature": "temperature", "anomaly": "anomaly"}).unionByName(observed(states, POPULATION_FACTORS))
+    varies = (F.min("x") < F.max("x")) & (F.min("y") < F.max("y"))
+    bounded = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.corr("x", "y")))
+    return pairs.groupBy("factor").agg(F.count("x").alias("observations"), F.when(varies, bounded).alias("correlation"))
+
+
 def overstays_by_country(fact: DataFrame, code_lists: DataFrame) -> DataFrame:
     """Per country of citizenship and visa category: records that left after their admitted-until date or never left."""
     limited, late = F.col("dtaddto").isNotNull(), F.col("depdate") > F.col("dtaddto")
@@ -462,6 +499,20 @@ FROM v JOIN cities c ON rtrim(v.i94port) = c.port
 LEFT JOIN climate r ON lower(trim(c.us_city)) = r.city AND v.month = r.month
 """
 
+ARRIVAL_PATTERN_DRIVERS_SQL = f"""
+WITH a AS (SELECT *, records / SUM(records) OVER (PARTITION BY i94port) AS share FROM ({PORT_TEMPERATURE_ANOMALY_SQL})),
+s AS (SELECT *, visit_total / census_total AS rate FROM ({STATE_VISITOR_SUMMARY_SQL}) WHERE visit_year = 2016 AND census_total > 0),
+f AS (SELECT UNNEST(['temperature', 'anomaly', 'median_age', 'household_size', 'female_share', 'foreign_born_share']) AS factor),
+o AS (SELECT 'temperature' AS factor, CAST(temperature AS DOUBLE) AS x, share AS y FROM a
+      UNION ALL SELECT 'anomaly', anomaly, share FROM a
+      UNION ALL SELECT 'median_age', census_median_age, rate FROM s
+      UNION ALL SELECT 'household_size', census_average_household_size, rate FROM s
+      UNION ALL SELECT 'female_share', census_female / census_total, rate FROM s
+      UNION ALL SELECT 'foreign_born_share', census_foreign_born / census_total, rate FROM s)
+SELECT factor, COUNT(x) AS observations, CASE WHEN MIN(x) < MAX(x) AND MIN(y) < MAX(y) THEN CORR(y, x) END AS correlation
+FROM f LEFT JOIN (SELECT * FROM o WHERE x IS NOT NULL AND y IS NOT NULL) USING (factor) GROUP BY factor
+"""
+
 OVERSTAYS_BY_COUNTRY_SQL = f"""
 WITH labels AS (SELECT TRY_CAST(code AS INTEGER) AS code, MIN(label) AS country_label
                 FROM code_lists WHERE list_name = 'country' GROUP BY ALL)

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tern.functions import log_fields, log_instant, log_parts
@@ -46,15 +48,15 @@ def access_status_counts(parsed: DataFrame) -> DataFrame:
     return parsed.groupBy("response_code").agg(F.count(F.lit(1)).alias("lines"))
 
 
-def _instants(parsed: DataFrame) -> DataFrame:
-    """Host and instant of every line whose time is valid.
+def _instants(parsed: DataFrame, *columns: str) -> DataFrame:
+    """Host, instant and ``columns`` of every line whose time is valid.
 
     Invalid times are dropped by exploding an empty array rather than by a
     filter: a filter would be pushed below the parsing projection and repeat
     the pattern match, while this keeps one match per line.
     """
     instant = log_instant("date_time")
-    return parsed.select("host", F.explode(F.when(instant.isNotNull(), F.array(instant))).alias("__instant"))
+    return parsed.select("host", *columns, F.explode(F.when(instant.isNotNull(), F.array(instant))).alias("__instant"))
 
 
 def access_requests_per_hour(parsed: DataFrame) -> DataFrame:
@@ -94,6 +96,36 @@ def approx_daily_unique_hosts(parsed: DataFrame, lg_config_k: int = 14) -> DataF
     )
 
 
+def _joined_visits(parts: DataFrame, keys: Sequence[str], gap_seconds: int) -> DataFrame:
+    """Parts of visits put together where at most ``gap_seconds`` lie between one and the next of the same ``keys``."""
+    in_time = Window.partitionBy(*keys).orderBy("visit_start")
+    pause = F.unix_seconds("visit_start") - F.unix_seconds(F.lag("visit_end").over(in_time))
+    numbered = parts.withColumn("__new", F.when(pause <= gap_seconds, 0).otherwise(1)).withColumn("__visit", F.sum("__new").over(in_time))
+    return numbered.groupBy(*keys, "__visit").agg(
+        F.min("visit_start").alias("visit_start"), F.max("visit_end").alias("visit_end"),
+        F.sum("requests").alias("requests"), F.sum("bytes").alias("bytes"),
+        F.min_by("entry_endpoint", "visit_start").alias("entry_endpoint"), F.max_by("exit_endpoint", "visit_end").alias("exit_endpoint"),
+    ).drop("__visit")
+
+
+def web_visits(parsed: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """Each host's requests as visits; a pause of more than ``gap_minutes`` ends one.
+
+    Requests of a host in the same second are summed first.  Visits are then
+    formed within each hour and joined across hours, so a host with a large share
+    of all requests is spread over many tasks, and what meets in one task is a few rows an hour.
+    Of several endpoints requested in a visit's first or last second, the smallest counts.
+    """
+    moments = _instants(parsed, "endpoint", "content_size").groupBy("host", F.col("__instant").alias("visit_start")).agg(
+        F.count(F.lit(1)).alias("requests"), F.sum(F.coalesce("content_size", F.lit(0))).alias("bytes"),
+        F.min("endpoint").alias("entry_endpoint"),
+    ).withColumns({"visit_end": F.col("visit_start"), "exit_endpoint": F.col("entry_endpoint"),
+                   "__hour": F.floor(F.unix_seconds("visit_start") / 3600)})
+    within_hours = _joined_visits(moments, ["host", "__hour"], gap_minutes * 60)
+    return _joined_visits(within_hours, ["host"], gap_minutes * 60).select(
+        "host", "visit_start", "visit_end", "requests", "bytes", "entry_endpoint", "exit_endpoint")
+
+
 # Reference SQL (DuckDB) of the analyses above.
 
 PARSE_ACCESS_LOG_SQL = """
@@ -163,3 +195,15 @@ ACCESS_DAILY_UNIQUE_HOSTS_SQL = f"""
 SELECT CAST(utc_time AS DATE) AS day, COUNT(DISTINCT host) AS hosts, COUNT(*) AS requests
 FROM ({ACCESS_INSTANTS_SQL}) GROUP BY 1
 """
+
+WEB_VISITS_SQL = f"""
+WITH r AS (SELECT host, endpoint, content_size, utc_time, lag(utc_time) OVER (PARTITION BY host ORDER BY utc_time) AS before
+           FROM ({ACCESS_INSTANTS_SQL})),
+v AS (SELECT *, COUNT(*) FILTER (WHERE before IS NULL OR utc_time - before > INTERVAL 30 MINUTE)
+                OVER (PARTITION BY host ORDER BY utc_time) AS visit FROM r),
+s AS (SELECT *, MIN(utc_time) OVER w AS visit_start, MAX(utc_time) OVER w AS visit_end FROM v WINDOW w AS (PARTITION BY host, visit))
+SELECT host, visit_start, visit_end, COUNT(*) AS requests, CAST(SUM(COALESCE(content_size, 0)) AS BIGINT) AS bytes,
+       MIN(endpoint) FILTER (WHERE utc_time = visit_start) AS entry_endpoint,
+       MIN(endpoint) FILTER (WHERE utc_time = visit_end) AS exit_endpoint
+FROM s GROUP BY ALL
+"""
