@@ -43,18 +43,24 @@ def repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
     of a passage have a fingerprint in common.  Only windows whose fingerprint
     occurs again are compared, which a Bloom filter picks out where they are.  Windows that begin and windows that end at
     each line extend a match both ways to the last line that is equal.
-    The copy in the smallest ``doc_id`` stays, within a text the first.
+    The copy in the smallest ``doc_id`` stays, within a text the first; a copy
+    that overlaps the first one is no later copy, so the first occurrence of every line stays.
     ``version`` tells texts with the same ``doc_id`` apart.
     """
     runs = stored(_runs(_lines(docs), min_words), "line-windows")
     common = runs.groupBy("fingerprint").agg(F.min("place").alias("a"), F.max("place").alias("b")).where("a != b")
     likely = runs.where(bloom.among(common.select(F.col("fingerprint").alias("key")))(F.col("fingerprint")))
-    place = F.struct("doc_id", "version", "first")
+    place = F.struct("doc_id", "version", "first", "last")
     origin = likely.groupBy("content").agg(F.min(place).alias("origin"), F.max(place).alias("latest")).where("origin != latest").drop("latest")
-    later = spread_join(likely, origin, "content", F.xxhash64(*_DOC)).where(place > F.col("origin"))
-    removed = later.select(*_DOC, F.explode(F.sequence("first", "last")).alias("line")).distinct()
-    island = F.col("line") - F.row_number().over(Window.partitionBy(*_DOC).orderBy("line"))
-    spans = removed.withColumn("island", island).groupBy(*_DOC, "island").agg(F.min("line").alias("first"), F.max("line").alias("last"))
+    joined = spread_join(likely, origin, "content", F.xxhash64(*_DOC))
+    # If the first copy reaches into this one, so does every other earlier copy.
+    same_text = F.col("origin.doc_id").eqNullSafe(F.col("doc_id")) & F.col("origin.version").eqNullSafe(F.col("version"))
+    later = joined.where((place > F.col("origin")) & ~(same_text & (F.col("origin.last") >= F.col("first"))))
+    in_order = Window.partitionBy(*_DOC).orderBy("first", "last")
+    reached = F.max("last").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    begins = later.select(*_DOC, "first", "last", F.when(F.col("first") <= reached + 1, 0).otherwise(1).alias("begins"))
+    spans = begins.withColumn("span", F.sum("begins").over(in_order.rowsBetween(Window.unboundedPreceding, 0))).groupBy(*_DOC, "span").agg(
+        F.min("first").alias("first"), F.max("last").alias("last"))
     return spans.groupBy(*_DOC).agg(F.array_sort(F.collect_list(F.struct("first", "last"))).alias("spans"))
 
 

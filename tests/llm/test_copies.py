@@ -84,6 +84,35 @@ def test_later_passages_go_and_the_first_stays(documents):
     assert next(r for r in got if r["doc_id"] == 2)["removed_lines"] == 4
 
 
+def _lines_to_remove(texts, min_words):
+    """By definition: lines in a long enough run that has an equal one which ends before it begins."""
+    runs, first = [], {}
+    for doc_id in sorted(texts):
+        lines = [(i, line.strip(" ")) for i, line in enumerate(texts[doc_id].split("\n")) if line.split()]
+        for a in range(len(lines)):
+            for b in range(a, len(lines)):
+                content = tuple(line for _, line in lines[a : b + 1])
+                if sum(len(line.split()) for line in content) >= min_words:
+                    runs.append((content, doc_id, lines[a][0], lines[b][0]))
+                    first.setdefault(content, runs[-1][1:])
+    removed = set()
+    for content, doc_id, start, end in runs:
+        if first[content][0] < doc_id or first[content][2] < start:
+            removed |= {(doc_id, line) for line in range(start, end + 1)}
+    return removed
+
+
+def test_repeated_passages_by_definition(documents):
+    rng = np.random.default_rng(11)
+    kinds = [" ".join(f"k{i}w{j}" for j in range(size)) for i, size in enumerate((1, 2, 3, 5, 8, 13))] + ["", " "]
+    texts = {i: "\n".join(kinds[k] for k in rng.choice(len(kinds) if i % 3 else 3, rng.integers(1, 14))) for i in range(40)}
+    texts[-1] = "\n".join(["same words in each line"] * 6)  # overlapping copies of a run of lines
+    found = line_dedup.repeated_passages(documents([(i, text, "a") for i, text in texts.items()]), 10).collect()
+    got = {(row["doc_id"], line) for row in found for span in row["spans"] for line in range(span["first"], span["last"] + 1)}
+    assert got == _lines_to_remove(texts, 10)
+    assert {line for doc_id, line in got if doc_id == -1} == {2, 3, 4, 5}
+
+
 def test_counts_of_common_texts_are_exact(documents):
     rows = [(i, "same text" if i % 3 else f"text {i}", "a") for i in range(600)]
     sizes = exact_dedup.exact_duplicates(documents(rows)).where("group_size > 1").agg(F.count("*"), F.max("group_size"), F.max("keep_id")).first()
