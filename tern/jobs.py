@@ -307,6 +307,11 @@ def approx_daily_listeners(spark: SparkSession, data_dir: str) -> DataFrame:
     return clickstream.approx_daily_listeners(_log(spark, data_dir))
 
 
+def song_length_medians(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Median length of the songs that paying and other listeners play, by gender."""
+    return clickstream.song_length_medians(_log(spark, data_dir), new_work_dir(spark, "song-lengths"))
+
+
 def downgrade_risk(spark: SparkSession, data_dir: str, learn_from: str = "2018-10-01", current: str = "2018-11-01") -> DataFrame:
     """How likely each current listener is to downgrade, by a model of the month before."""
     return churn.downgrade_risk(_log(spark, data_dir), learn_from, current, new_work_dir(spark, "downgrade-risk"))
@@ -354,6 +359,11 @@ def approx_daily_unique_hosts(spark: SparkSession, data_dir: str) -> DataFrame:
     return weblogs.approx_daily_unique_hosts(_parsed(spark, data_dir))
 
 
+def busiest_host_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten pairs of host and page with the most requests."""
+    return weblogs.busiest_host_pages(_parsed(spark, data_dir))
+
+
 def web_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Visits of each host, with where they begin and end."""
     return weblogs.web_visits(_parsed(spark, data_dir))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tern.functions import epoch_day, epoch_hour_of_day, unicode_lower
 from tern.operators.quality import column_profile
 from tern.operators.relational import count_flags_at_or_after, rows_at_max, top_k
+from tern.operators.selection import narrowed_median
 
 SONG_PAGE = "NextSong"
 HOME_PAGE = "Home"
@@ -31,6 +32,12 @@ def plays_per_hour(log: DataFrame) -> DataFrame:
     return hourly_plays(log).orderBy("hour")
 
 
+def song_length_medians(log: DataFrame, path: str) -> DataFrame:
+    """Median length of the songs played, per subscription level and gender; intermediate tables go under ``path``."""
+    plays = log.where(F.col("page") == SONG_PAGE)
+    return narrowed_median(plays, ["level", "gender"], "length", path).withColumnRenamed("median", "median_length")
+
+
 def label_downgrade_phases(log: DataFrame, bucket_width: int = HOUR_MS) -> DataFrame:
     """Each signed-in user's events labelled with the phase they fall in around downgrades.
 
@@ -234,3 +241,8 @@ WITH steps AS (
 per_session AS (SELECT page, next_page, sessionId, COUNT(*) AS n FROM steps WHERE followed = 1 GROUP BY ALL)
 SELECT page, next_page, CAST(SUM(n) AS BIGINT) AS transitions, COUNT(*) AS sessions FROM per_session GROUP BY ALL
 """
+
+SONG_LENGTH_MEDIANS_SQL = """
+SELECT level, gender, MEDIAN(length) AS median_length FROM listen_log
+WHERE page = 'NextSong' AND length IS NOT NULL GROUP BY ALL
+"""

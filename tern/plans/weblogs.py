@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tern.functions import log_fields, log_instant, log_parts
 from tern.operators.relational import top_k
+from tern.operators.selection import frequent_top_k
 
 NOT_FOUND = 404
 
@@ -96,6 +97,14 @@ def approx_daily_unique_hosts(parsed: DataFrame, lg_config_k: int = 14) -> DataF
     )
 
 
+def busiest_host_pages(parsed: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` pairs of host and endpoint with the most requests, to find clients that ask for one page over and over.
+
+    Most pairs are rare, so only likely ones are counted.  Unparsed lines form a pair of NULLs that may rank.
+    """
+    return frequent_top_k(parsed.select("host", "endpoint"), ["host", "endpoint"], k).withColumnRenamed("rows", "requests")
+
+
 def _joined_visits(parts: DataFrame, keys: Sequence[str], gap_seconds: int) -> DataFrame:
     """Parts of visits put together where at most ``gap_seconds`` lie between one and the next of the same ``keys``."""
     in_time = Window.partitionBy(*keys).orderBy("visit_start")
@@ -207,3 +216,9 @@ SELECT host, visit_start, visit_end, COUNT(*) AS requests, CAST(SUM(COALESCE(con
        MIN(endpoint) FILTER (WHERE utc_time = visit_end) AS exit_endpoint
 FROM s GROUP BY ALL
 """
+
+BUSIEST_HOST_PAGES_SQL = f"""
+SELECT CAST(ROW_NUMBER() OVER (ORDER BY requests DESC, host NULLS LAST, endpoint NULLS LAST) AS INTEGER) AS rank, host, endpoint, requests
+FROM (SELECT host, endpoint, COUNT(*) AS requests FROM ({PARSE_ACCESS_LOG_SQL}) GROUP BY ALL)
+ORDER BY rank LIMIT 10
+"""
