@@ -30,7 +30,7 @@ from tern.plans import (
     weblogs,
 )
 from tern.session import new_work_dir
-from tern.sources import read_csv_typed, read_table, write_csv_new
+from tern.sources import read_clustered, read_csv_typed, read_table, write_clustered, write_csv_new
 from tern.sources.sinks import write_parquet
 
 
@@ -456,6 +456,13 @@ def incremental_month_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     return refresh.incremental_month_reload(spark, arrivals, code_lists, ports, fact_path, first_file)
 
 
+def write_clustered_arrival_fact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The arrival fact stored so that filters by state, by day of arrival or by both open few files, and read back."""
+    path = new_work_dir(spark, "clustered-fact")
+    write_clustered(_written(spark, arrival_fact(spark, data_dir), "i94_immigration", schemas.ARRIVAL_FACT.schema), path, ["i94addr", "arrdate"])
+    return read_clustered(spark, path, schemas.ARRIVAL_FACT.schema)
+
+
 def write_arrival_fact_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the fact partitioned by arrival year and month, sorted by state in files; read it back."""
     path = new_work_dir(spark, "fact-by-month")

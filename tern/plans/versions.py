@@ -61,7 +61,7 @@ def publish(spark: SparkSession, root: str, parts: Mapping[str, Mapping[str, str
 
     If another run has published since ``after`` was read, this one fails and changes nothing.
     """
-    version = Version(after.number + 1 if after else 1, {table: dict(parts[table]) for table in PUBLISHED_TABLES})
+    version = Version(after.number + 1 if after else 1, {table: dict(folders) for table, folders in parts.items()})
     write_new_file(spark, _path(root, version.number), json.dumps(version.parts, indent=1))
     return version
 

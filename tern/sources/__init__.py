@@ -12,7 +12,7 @@ from tern.sources.readers import (
     read_table,
     read_text_lines,
 )
-from tern.sources.sinks import write_bucketed, write_csv_new, write_parquet
+from tern.sources.sinks import read_clustered, write_bucketed, write_clustered, write_csv_new, write_parquet
 
 __all__ = [
     "read_code_lists",
@@ -25,7 +25,9 @@ __all__ = [
     "read_parquet_tree",
     "read_table",
     "read_text_lines",
+    "read_clustered",
     "write_bucketed",
+    "write_clustered",
     "write_csv_new",
     "write_parquet",
 ]

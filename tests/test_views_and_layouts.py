@@ -1,8 +1,10 @@
 """SQL over the registered views, and bucketed tables that join without a shuffle."""
 
+import datetime
+
 from tern import jobs
 from tern.plans.views import register_views
-from tern.sources import write_bucketed
+from tern.sources import read_clustered, write_bucketed, write_clustered
 
 from .support import assert_same_bag, data_dir
 
@@ -38,3 +40,28 @@ def test_bucketed_tables_join_without_a_shuffle(spark, tmp_path, capsys):
         assert joined.count() == expected.count()
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+
+
+def test_filters_on_either_clustering_column_open_few_files(spark, tmp_path):
+    fact = jobs.arrival_fact(spark, data_dir("sf0.01"), "cicid", "i94addr", "arrdate")
+    path = str(tmp_path / "clustered")
+    write_clustered(fact, path, ["i94addr", "arrdate"], files=64)
+    assert_same_bag(read_clustered(spark, path, fact.schema).collect(), fact.collect())
+    day = datetime.date(2016, 6, 10)
+    for within in ({"i94addr": ("NY", "NY")}, {"arrdate": (day, day)}, {"i94addr": ("CA", "FL"), "arrdate": (day, datetime.date(2016, 6, 30))}):
+        found = read_clustered(spark, path, fact.schema, **within)
+        expected = fact
+        for column, ends in within.items():
+            expected = expected.where(expected[column].between(*ends))
+        assert_same_bag(found.collect(), expected.collect())
+        assert len(found.inputFiles()) <= 24
+    assert read_clustered(spark, path, fact.schema, arrdate=(datetime.date(1990, 1, 1), datetime.date(1990, 1, 2))).count() == 0
+
+
+def test_clustering_odd_columns(spark, tmp_path):
+    rows = [(None, None), (float("nan"), ""), (1.5, "é"), *[(7.0, "same")] * 50]
+    table = spark.createDataFrame(rows, "number double, text string")
+    for name, frame in (("odd", table), ("empty", table.where("false"))):
+        write_clustered(frame, str(tmp_path / name), ["number", "text"], files=4)
+        assert read_clustered(spark, str(tmp_path / name), frame.schema).count() == frame.count()
+    assert read_clustered(spark, str(tmp_path / "odd"), table.schema, text=("same", "same")).count() == 50
