@@ -11,6 +11,7 @@ from itertools import combinations
 import numpy as np
 
 WORD_BITS = 23
+_CODEWORDS = 1 << 12
 #: x^11 + x^9 + x^7 + x^6 + x^5 + x + 1, which generates the code.
 GENERATOR = 0b101011100011
 
@@ -38,11 +39,14 @@ def nearest(words: np.ndarray) -> np.ndarray:
     return (words ^ _ERRORS[_remainder(words)]) >> 11
 
 
-def near(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Indices of the codewords to which a word, or one that differs from it in a bit, decodes.
+def near(words: np.ndarray, bits: int = WORD_BITS) -> tuple[np.ndarray, np.ndarray]:
+    """Indices of the codewords to which a word, or one that differs from it in one of the lowest ``bits``, decodes.
 
-    Returns a table with one sorted row for each word and a mask without repeats.
+    There are at most six: a word three bits from its codeword is four bits from five others.
+    Returns a table with one row for each word and a mask of the places in use.
     """
-    flips = np.concatenate([[0], 1 << np.arange(WORD_BITS)])
+    flips = np.concatenate([[0], 1 << np.arange(bits)])
     table = np.sort(np.stack([nearest(words ^ flip) for flip in flips], axis=1), axis=1)
-    return table, np.concatenate([np.ones((len(words), 1), bool), table[:, 1:] != table[:, :-1]], axis=1)
+    table[:, 1:][table[:, 1:] == table[:, :-1]] = _CODEWORDS
+    table = np.sort(table, axis=1)[:, :6]
+    return table, table < _CODEWORDS

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import combinations, repeat
+from functools import partial
+from itertools import permutations, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +20,8 @@ from tern.llm.tables import spread_join, stored
 SEGMENTS = ((0, 22), (22, 21), (43, 21))
 #: Differing bits up to which the keys find every pair.
 GUARANTEED_BITS = 4
+#: Where a key says of which kind it is.
+_KIND_AT = 40
 _HASH_SEED = 42
 _VOTES_AT_ONCE = 1 << 15
 
@@ -60,50 +63,46 @@ def _segments(batch: pa.RecordBatch) -> list[np.ndarray]:
     return [((values >> np.uint64(at)) & np.uint64((1 << width) - 1)).astype(np.int64) for at, width in SEGMENTS]
 
 
-def _listed(batch: pa.RecordBatch, keys: np.ndarray, used: np.ndarray) -> pa.RecordBatch:
-    ends = np.concatenate([[0], np.cumsum(used.sum(axis=1))]).astype(np.int32)
-    lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(keys[used]))
-    return pa.RecordBatch.from_arrays([batch["fingerprint"], lists], ["fingerprint", "keys"])
-
-
-def _own_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A key for each segment as it is, and one for each pair of segments from the codewords they decode to."""
-    for batch in batches:
-        parts = _segments(batch)
-        keys = [part | (kind << 32) for kind, part in enumerate(parts)]
-        near = [golay.nearest(part) for part in parts]
-        keys += [near[i] << 12 | near[j] | (kind << 32) for kind, (i, j) in enumerate(combinations(range(3), 2), 3)]
-        table = np.stack(keys, axis=1)
-        yield _listed(batch, table, np.ones(table.shape, bool))
-
-
-def _sought_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The keys under which every fingerprint within ``GUARANTEED_BITS`` is found."""
+def _with_keys(batches: Iterator[pa.RecordBatch], sought: bool) -> Iterator[pa.RecordBatch]:
+    """Each fingerprint with its keys, as one that is sought or as one to be found; see :func:`fingerprint_links`."""
     for batch in batches:
         parts = _segments(batch)
-        keys, used = [(part | (kind << 32))[:, None] for kind, part in enumerate(parts)], [np.ones((batch.num_rows, 3), bool)]
-        near = [golay.near(part) for part in parts]
-        for kind, (i, j) in enumerate(combinations(range(3), 2), 3):
-            (a, a_used), (b, b_used) = near[i], near[j]
-            keys.append((a[:, :, None] << 12 | b[:, None, :] | (kind << 32)).reshape(batch.num_rows, -1))
-            used.append((a_used[:, :, None] & b_used[:, None, :]).reshape(batch.num_rows, -1))
-        yield _listed(batch, np.concatenate(keys, axis=1), np.concatenate(used, axis=1))
+        near = [golay.near(part, width) for part, (_, width) in zip(parts, SEGMENTS)]
+        own = [(golay.nearest(part)[:, None], np.ones((batch.num_rows, 1), bool)) for part in parts]
+        keys, used = [], []
+        for kind, (i, j) in enumerate(permutations(range(3), 2), 1):
+            keys.append(kind << _KIND_AT | parts[i][:, None] << 12 | near[j][0])
+            used.append(near[j][1])
+        for (a, a_used), (b, b_used), (c, c_used) in [near] if sought else [[*own[:i], near[i], *own[i + 1 :]] for i in range(3)]:
+            keys.append((a[:, :, None, None] << 24 | b[:, None, :, None] << 12 | c[:, None, None, :]).reshape(batch.num_rows, -1))
+            used.append((a_used[:, :, None, None] & b_used[:, None, :, None] & c_used[:, None, None, :]).reshape(batch.num_rows, -1))
+        table, mask = np.concatenate(keys, axis=1), np.concatenate(used, axis=1)
+        ends = np.concatenate([[0], np.cumsum(mask.sum(axis=1))]).astype(np.int32)
+        yield pa.RecordBatch.from_arrays([batch["fingerprint"], pa.ListArray.from_arrays(pa.array(ends), pa.array(table[mask]))], ["fingerprint", "keys"])
 
 
 def fingerprint_links(distinct: DataFrame, max_bits: int) -> DataFrame:
     """Pairs ``a, b`` of different values of ``fingerprint`` that differ in at most ``max_bits`` bits.
 
-    Four flipped bits over three segments leave either a segment intact or two
-    segments with one flipped bit each.  The first kind shares that segment;
-    in the second, each of the two decodes to a codeword to which the other
-    fingerprint's segment decodes after one flip.  So equal keys find all
-    pairs, and counting the differing bits drops the rest inside the join.
+    Four flipped bits may leave one of three segments intact.  Then another one has
+    at most two of them, and the word halfway between its two values decodes to
+    a codeword that both sides reach by one flip: the key is the intact segment and
+    that codeword.  Otherwise one segment has at most two flipped bits and the
+    others have one each: the key is a codeword for each segment, where the
+    sought side tries a flip in all three and the other side in one.
+
+    So equal keys find all pairs, and counting the differing bits drops the
+    rest inside the join.  With keys of 33 bits and more, 10^9 random fingerprints
+    share keys with less than a hundred others each.
     """
     if not 0 <= max_bits <= GUARANTEED_BITS:
         raise ValueError(f"the keys find pairs of up to {GUARANTEED_BITS} differing bits, not {max_bits}")
-    kind = "fingerprint long, keys array<long>"
-    own = distinct.select("fingerprint").mapInArrow(_own_keys, kind).select(F.col("fingerprint").alias("b"), F.explode("keys").alias("key"))
-    sought = distinct.select("fingerprint").mapInArrow(_sought_keys, kind).select(F.col("fingerprint").alias("a"), F.explode("keys").alias("key"))
+    own, sought = (
+        distinct.select("fingerprint")
+        .mapInArrow(partial(_with_keys, sought=side == "a"), "fingerprint long, keys array<long>")
+        .select(F.col("fingerprint").alias(side), F.explode("keys").alias("key"))
+        for side in ("b", "a")
+    )
     near = (sought["key"] == own["key"]) & (F.col("a") < F.col("b")) & (F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_bits)
     return sought.join(own.hint("shuffle_hash"), near).select("a", "b").distinct()
 

@@ -1,6 +1,7 @@
 """Exact copies, near copies and repeated passages against brute force."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -33,6 +34,35 @@ def test_every_word_is_within_three_bits_of_its_codeword():
     assert len(set(golay.nearest(np.arange(1 << 15)).tolist())) <= 4096
 
 
+def test_codewords_near_a_word_are_those_of_all_flips():
+    words = np.random.default_rng(4).integers(0, 1 << 21, 300)
+    table, used = golay.near(words, 21)
+    for word, found, mask in zip(words, table, used):
+        flipped = np.array([word, *(word ^ 1 << bit for bit in range(21))])
+        assert found[mask].tolist() == sorted(set(golay.nearest(flipped).tolist()))
+
+
+def test_few_unlike_fingerprints_share_a_key():
+    values = np.random.default_rng(6).integers(-(1 << 63), 1 << 63, 20000)
+    batch = pa.RecordBatch.from_arrays([pa.array(values)], ["fingerprint"])
+    sought, own = (next(simhash_dedup._with_keys([batch], side))["keys"].flatten().to_numpy() for side in (True, False))
+    kinds, counts = np.unique(own, return_counts=True)
+    at = np.searchsorted(kinds, sought).clip(max=len(kinds) - 1)
+    shared = counts[at][kinds[at] == sought].sum() / len(values) ** 2
+    assert shared < 60 / len(values)  # each meets itself, under several keys, and hardly any other
+
+
+def test_every_split_of_four_flipped_bits_is_found():
+    rng = np.random.default_rng(8)
+    for split in [(4, 0, 0), (0, 4, 0), (0, 0, 4), (3, 1, 0), (0, 3, 1), (1, 0, 3), (2, 2, 0), (0, 2, 2), (2, 0, 2), (2, 1, 1), (1, 2, 1), (1, 1, 2)]:
+        a = rng.integers(0, 1 << 63, 300)
+        flips = [sum(1 << start + int(b) for (start, width), n in zip(simhash_dedup.SEGMENTS, split) for b in rng.choice(width, n, replace=False)) for _ in a]
+        b = (a.view(np.uint64) ^ np.array(flips, np.uint64)).view(np.int64)
+        keys = [next(simhash_dedup._with_keys([pa.RecordBatch.from_arrays([pa.array(v)], ["fingerprint"])], side))["keys"].to_pylist()
+                for v, side in ((a, True), (b, False))]
+        assert all(set(x) & set(y) for x, y in zip(*keys))
+
+
 def test_links_are_all_pairs_within_four_bits(spark):
     rng = np.random.default_rng(5)
     start = rng.integers(-(1 << 63), 1 << 63, 60)
