@@ -82,7 +82,7 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words the mix of sources takes from each document."""
-    return mixing.mix(table(spark, data_dir, "documents")).select("doc_id", "size", "source_size", "target", "taken", "copies")
+    return mixing.mix(table(spark, data_dir, "documents")).select("doc_id", "size", "source_size", "target", "taken", "copies", "places")
 
 
 def texts_without_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -39,26 +39,35 @@ def source_targets(sized: DataFrame) -> DataFrame:
     )
 
 
-def schedule(targets: DataFrame) -> DataFrame:
-    """``targets`` with ``block``, the words in a block of the source, and ``slots``, how many slots of the mix it fills.
+def with_blocks(targets: DataFrame) -> DataFrame:
+    """``targets`` with ``block``, the words in a block of the source, and ``blocks``, how many it has."""
+    cut = targets.withColumn("block", F.greatest(F.lit(1), F.ceil(F.col("source_size") / BLOCKS)))
+    return cut.withColumn("blocks", F.greatest(F.lit(1), F.ceil(F.col("source_size") / F.col("block"))))
+
 
-    There are as many slots as blocks in all targets.  Multiples of the golden
-    ratio are looked up in the cumulative targets, part by part.
+def schedule(cut: DataFrame) -> DataFrame:
+    """``source_no, block_no, places``: the slots of the mix that each block fills, at most ``MOST_PASSES``.
+
+    There are as many slots as blocks in all targets, numbered in the order of
+    the mix.  Multiples of the golden ratio are looked up in the cumulative
+    targets, part by part, which spreads each source evenly over the mix.  A
+    source's slots, at most ``MOST_PASSES * BLOCKS``, are ranked and take its blocks in turn.
     """
-    cut = targets.withColumn("block", F.greatest(F.lit(1), F.ceil(F.col("source_size") / BLOCKS)))
-    wanted = cut.where("target > 0").select("source_no", (F.col("target") / F.col("block")).alias("blocks"))
-    slots = round(wanted.agg(F.sum("blocks")).first()[0] or 0)
-    share = F.sum("blocks").over(Window.orderBy("source_no").rowsBetween(Window.unboundedPreceding, -1)) / F.sum("blocks").over(Window.partitionBy())
+    wanted = cut.where("target > 0").select("source_no", (F.col("target") / F.col("block")).alias("share"))
+    slots = round(wanted.agg(F.sum("share")).first()[0] or 0)
+    share = F.sum("share").over(Window.orderBy("source_no").rowsBetween(Window.unboundedPreceding, -1)) / F.sum("share").over(Window.partitionBy())
     starts = wanted.select("source_no", F.coalesce(share, F.lit(0.0)).alias("point"))
     ends = F.coalesce(F.lead("point").over(Window.orderBy("source_no")), F.lit(1.0))
     parts = F.sequence(F.floor(F.col("point") * _PARTS), F.floor(ends * _PARTS))
     starts = starts.withColumn("parts", parts).select(F.explode("parts").alias("part"), "point", F.lit(-1).cast("long").alias("slot"), "source_no")
     point = (F.col("id") + 0.5) * GOLDEN
-    points = targets.sparkSession.range(slots).select((point - F.floor(point)).alias("point"), F.col("id").alias("slot"), F.lit(None).cast("int").alias("source_no"))
+    points = cut.sparkSession.range(slots).select((point - F.floor(point)).alias("point"), F.col("id").alias("slot"), F.lit(None).cast("int").alias("source_no"))
     points = points.withColumn("part", F.floor(F.col("point") * _PARTS))
     along = Window.partitionBy("part").orderBy("point", "slot").rowsBetween(Window.unboundedPreceding, 0)
     mapped = starts.unionByName(points).withColumn("source_no", F.last("source_no", ignorenulls=True).over(along)).where("slot >= 0")
-    return cut.join(mapped.groupBy("source_no").agg(F.count("*").alias("slots")), "source_no", "left").fillna(0, ["slots"])
+    ranked = mapped.withColumn("turn", F.row_number().over(Window.partitionBy("source_no").orderBy("slot")) - 1)
+    turns = ranked.join(cut.select("source_no", "blocks"), "source_no").where(F.col("turn") < MOST_PASSES * F.col("blocks"))
+    return turns.groupBy("source_no", F.pmod("turn", "blocks").alias("block_no")).agg(F.array_sort(F.collect_list("slot")).alias("places"))
 
 
 def mix(docs: DataFrame, words: Column | None = None) -> DataFrame:
@@ -67,16 +76,16 @@ def mix(docs: DataFrame, words: Column | None = None) -> DataFrame:
     Each source's documents are laid end to end in an order hashed from
     ``doc_id`` and cut into blocks of equally many words, which fill its slots in turn,
     starting again after the last one.  Returns ``doc_id,
-    source, size, source_size, target, taken`` (words, repeats counted) and
-    ``copies`` (how often the block with the document's first word is taken),
-    a row for each row of ``docs``.  No document is taken more than three
+    source, size, source_size, target, taken`` (words, repeats counted),
+    ``places`` (the slots that the block with the document's first word fills,
+    which put the mix in order) and ``copies``, their number, a row for each row of ``docs``.  No document is taken more than three
     times.  Null and empty texts have size 0 and are never taken; ``source``
     may be null.  The same rows always give the same mix.
     """
     size = words if words is not None else F.regexp_count(F.coalesce("text", F.lit("")), F.lit(WORD))
     key = F.xxhash64(F.lit("mix"), "doc_id")
     sized = stored(docs.select("doc_id", "source", size.cast("long").alias("size"), key.alias("key")), "document-sizes")
-    targets = stored(schedule(stored(source_targets(sized), "source-targets")), "source-slots")
+    targets = stored(with_blocks(source_targets(sized)), "source-targets")
     block = F.col("block")
 
     known = sized.join(targets, sized["source"].eqNullSafe(targets["source"])).drop(targets["source"])
@@ -94,27 +103,28 @@ def mix(docs: DataFrame, words: Column | None = None) -> DataFrame:
     covered = placed.withColumn("block_no", F.explode_outer(
         F.when(F.col("size") > 0, F.sequence(F.floor(F.col("start") / block), F.floor((F.col("end") - 1) / block)))
     ))
-    blocks = F.greatest(F.lit(1), F.ceil(F.col("source_size") / block))
-    whole = F.floor(F.col("slots") / blocks)
-    times = F.least(F.lit(MOST_PASSES), whole + (F.col("block_no") < F.col("slots") - whole * blocks).cast("int"))
-    filled = covered.withColumn("times", F.coalesce(times, F.lit(0)))
+    filled = covered.join(schedule(targets), ["source_no", "block_no"], "left")
+    filled = filled.withColumn("places", F.coalesce("places", F.array().cast("array<long>")))
     words_in = F.least("end", (F.col("block_no") + 1) * block) - F.greatest("start", F.col("block_no") * block)
     return (
         filled.groupBy("source_no", "part", "row")
         .agg(
             *[F.first(name).alias(name) for name in ("doc_id", "source", "size", "source_size", "target")],
-            F.coalesce(F.sum(words_in * F.col("times")), F.lit(0)).alias("taken"),
-            F.coalesce(F.min_by("times", "block_no"), F.lit(0)).alias("copies"),
+            F.coalesce(F.sum(words_in * F.size("places")), F.lit(0)).alias("taken"),
+            F.coalesce(F.min_by("places", "block_no"), F.array().cast("array<long>")).alias("places"),
         )
+        .withColumn("copies", F.size("places"))
         .drop("source_no", "part", "row")
     )
 
 
-def mixed(docs: DataFrame) -> DataFrame:
+def mixed(docs: DataFrame, place: str | None = None) -> DataFrame:
     """``docs`` with each document as often as :func:`mix` takes the block it begins in, up to three times.
 
-    Rows with the same ``doc_id`` are taken equally often.
+    Sorted by the column that ``place`` names, if it is given, every long stretch
+    has words of all sources near their target shares.  Rows with the same ``doc_id`` are taken equally often.
     """
-    copies = mix(docs).groupBy("doc_id").agg(F.max("copies").alias("_copies")).where("_copies > 0").withColumnRenamed("doc_id", "_mixed")
-    taken = docs.join(copies, F.col("doc_id").eqNullSafe(F.col("_mixed")))
-    return taken.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int")))).select(*docs.columns)
+    most = F.max(F.struct("copies", "places"))["places"]
+    taken = mix(docs).where("copies > 0").groupBy(F.col("doc_id").alias("_mixed")).agg(most.alias("_places"))
+    placed = docs.join(taken, F.col("doc_id").eqNullSafe(F.col("_mixed"))).withColumn("_place", F.explode("_places"))
+    return placed.select(*docs.columns, *([F.col("_place").alias(place)] if place else []))

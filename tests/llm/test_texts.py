@@ -216,3 +216,28 @@ def test_small_sources_reach_their_targets_in_a_large_corpus(spark):
     docs = spark.createDataFrame([(i, source, size) for i, (source, size) in enumerate(sizes)], "doc_id long, source string, words long")
     got = mixing.mix(docs, docs["words"]).collect()
     assert [sum(r["taken"] for r in got if r["source"] == source) for source in "bcd"] == pytest.approx([3000, 18_000, 60_000], rel=0.01)
+
+
+def test_every_stretch_of_the_mix_has_the_target_shares(documents):
+    rows = [(i, "w " * (i % 9 + 1), "abbcccccc"[i * 7 % 9]) for i in range(1800)]
+    docs = documents(rows)
+    got = mixing.mix(docs).collect()
+    slots = sorted(place for r in got for place in r["places"])
+    assert len(slots) == len(set(slots)) and all(r["copies"] == len(r["places"]) for r in got)
+    targets = {r["source"]: r["target"] for r in got}
+    ordered = [(r["source"], r["n_words"]) for r in mixing.mixed(docs.selectExpr("*", "size(split(trim(text), ' ')) AS n_words"), "place").orderBy("place").collect()]
+    total = sum(n for _, n in ordered)
+    assert total == pytest.approx(sum(targets.values()), rel=0.1)
+    for start in range(0, len(ordered) - 450, 450):
+        stretch = ordered[start : start + 450]
+        for source, target in targets.items():
+            share = sum(n for s, n in stretch if s == source) / sum(n for _, n in stretch)
+            assert share == pytest.approx(target / sum(targets.values()), abs=0.08)
+
+
+def test_slots_follow_the_cumulative_targets(spark):
+    # Two sources of 30 and 70 words that are taken whole: the slot's point tells its source.
+    cut = mixing.with_blocks(spark.createDataFrame([(0, 30, 30.0), (1, 70, 70.0)], "source_no int, source_size long, target double"))
+    found = {place: r["source_no"] for r in mixing.schedule(cut).collect() for place in r["places"]}
+    points = {i: (i + 0.5) * mixing.GOLDEN % 1 for i in range(100)}
+    assert found == {i: int(point >= 0.3) for i, point in points.items()}
