@@ -69,16 +69,18 @@ def access_status_counts_stream(spark: SparkSession, landing: str, result_path:
 
 
 def ingest_arrival_files_stream(spark: SparkSession, landing: str, sink: str, checkpoint: str,
-                                available_now: bool = True, files_per_batch: int = 1) -> StreamingQuery:
+                                available_now: bool = True, bytes_per_batch: int = 8 << 30) -> StreamingQuery:
     """Stage monthly arrival Parquet files as they land, each exactly once, into the Parquet folder ``sink``.
 
     Files are read with the declared schema (surplus columns such as June's
     extras are never read).  The file sink's commit log makes every file's
-    rows visible exactly once, also across restarts.
+    rows visible exactly once, also across restarts.  A micro-batch takes all
+    files that have landed, up to ``bytes_per_batch``, so the whole cluster works on it
+    and a restart repeats no more than that.
     """
     arrivals = (
         spark.readStream.schema(schemas.STAGED_ARRIVALS_WITH_SOURCE)
-        .option("maxFilesPerTrigger", files_per_batch)
+        .option("maxBytesPerTrigger", bytes_per_batch)
         .parquet(landing)
     )
     staged = align_schema(arrivals, schemas.STAGED_ARRIVALS_WITH_SOURCE)

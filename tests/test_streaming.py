@@ -90,3 +90,18 @@ def test_arrival_files_ingested_exactly_once(spark, tmp_path):
         assert got.columns == schemas.STAGED_ARRIVALS_WITH_SOURCE.names
         counts = {r.source_file: r["count"] for r in got.groupBy("source_file").count().collect()}
         assert counts == {f"arr_{k:02d}": 5 for k in months}
+
+
+def test_files_that_landed_together_are_ingested_in_one_batch(spark, tmp_path):
+    # Arrival files made up for the test.
+    landing, sink, checkpoint = (str(tmp_path / n) for n in ("landing", "sink", "checkpoint"))
+    row = {c: None for c in schemas.STAGED_ARRIVALS_WITH_SOURCE.names}
+    rows = [tuple(dict(row, cicid=float(i), source_file="arr").values()) for i in range(12)]
+    spark.createDataFrame(rows, schemas.STAGED_ARRIVALS_WITH_SOURCE).repartition(6).write.parquet(landing)
+    streaming.ingest_arrival_files_stream(spark, landing, sink, checkpoint).awaitTermination()
+    assert sorted(r.cicid for r in streaming.read_ingested_arrivals(spark, sink).collect()) == [float(i) for i in range(12)]
+    assert [name for name in os.listdir(os.path.join(checkpoint, "commits")) if name.isdigit()] == ["0"]
+    # A smaller bound still takes every file once.
+    sink, checkpoint = str(tmp_path / "small-sink"), str(tmp_path / "small-checkpoint")
+    streaming.ingest_arrival_files_stream(spark, landing, sink, checkpoint, bytes_per_batch=1).awaitTermination()
+    assert streaming.read_ingested_arrivals(spark, sink).count() == 12
