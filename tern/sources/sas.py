@@ -25,7 +25,8 @@ from pyspark.sql import types as T
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
 FORMAT_NAME = "tern_sas"
-DEFAULT_CHUNK_ROWS = 50_000
+#: Rows that a task decodes at once. Larger chunks scatter a worker's memory, which then grows with the length of its files.
+DEFAULT_CHUNK_ROWS = 10_000
 
 # Tasks unpickle the reader by value, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -70,25 +71,28 @@ class SasReader(DataSourceReader):
             pa.field(f.name, pa.string() if isinstance(f.dataType, T.StringType) else pa.float64())
             for f in self.schema.fields
         ])
+
+        def as_batch(chunk: pd.DataFrame) -> pa.RecordBatch:
+            chunk.columns = [str(c) for c in chunk.columns]
+            lowered = {c.lower(): c for c in chunk.columns}
+            arrays = []
+            for field in arrow_schema:
+                if field.name == self.source_column:
+                    arrays.append(pa.array([name] * len(chunk), pa.string()))
+                    continue
+                src = lowered.get(field.name.lower())
+                if src is None:
+                    arrays.append(pa.nulls(len(chunk), field.type))
+                elif pa.types.is_string(field.type):
+                    arrays.append(_texts(chunk[src]))
+                else:
+                    values = pd.to_numeric(chunk[src], errors="raise").to_numpy(dtype="float64")
+                    arrays.append(pa.array(values, type=pa.float64(), from_pandas=True))
+            return pa.RecordBatch.from_arrays(arrays, schema=arrow_schema)
+
         with pd.read_sas(path, format=fmt, chunksize=self.chunk_rows, encoding=self.encoding) as chunks:
             chunks.convert_dates = False  # dates stay the day counts that the file stores
-            for chunk in chunks:
-                chunk.columns = [str(c) for c in chunk.columns]
-                lowered = {c.lower(): c for c in chunk.columns}
-                arrays = []
-                for field in arrow_schema:
-                    if field.name == self.source_column:
-                        arrays.append(pa.array([name] * len(chunk), pa.string()))
-                        continue
-                    src = lowered.get(field.name.lower())
-                    if src is None:
-                        arrays.append(pa.nulls(len(chunk), field.type))
-                    elif pa.types.is_string(field.type):
-                        arrays.append(_texts(chunk[src]))
-                    else:
-                        values = pd.to_numeric(chunk[src], errors="raise").to_numpy(dtype="float64")
-                        arrays.append(pa.array(values, type=pa.float64(), from_pandas=True))
-                yield pa.RecordBatch.from_arrays(arrays, schema=arrow_schema)
+            yield from map(as_batch, chunks)  # each chunk goes before the next is read
 
 
 def _local_path(path: str) -> str:
