@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import unicodedata
 from collections.abc import Iterator
 from pathlib import Path
@@ -19,7 +20,7 @@ from tern.llm.tables import arrow_batches, stored
 #: Ids after which a row of a token file is full; the last document in it stays whole.
 IDS_IN_A_ROW = 1 << 20
 #: Texts, and rows of token files, that a task is sent at once.
-_TEXTS_AT_ONCE, _ROWS_AT_ONCE = 500, 4
+_TEXTS_AT_ONCE, _ROWS_AT_ONCE = 100, 1
 #: A task remembers the ids of this many distinct words, and of those it met in the same number before them.
 _REMEMBERED_WORDS = 100_000
 _MARKS = [".", ","]
@@ -29,6 +30,8 @@ class _WordIds:
     """Ids of whole texts from a tokenizer that ignores case and drops white space, so that each distinct word is encoded once."""
 
     def __init__(self, tokenizer_json: str):
+        # Spark runs a task on each core. Threads of the tokenizer would wait for each other and keep memory of their own.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer, self.known, self.older = Tokenizer.from_str(tokenizer_json), {}, {}
         if self.tokenizer.normalizer is None or self.tokenizer.normalizer.normalize_str("E\u0301\u03a3") != "\u00e9\u03c3":
             raise ValueError("the tokenizer must compose characters and turn them to lower case")

@@ -3,6 +3,8 @@
 import os
 import random
 import re
+import subprocess
+import sys
 import zlib
 from pathlib import Path
 
@@ -56,6 +58,21 @@ def test_forgotten_words_are_encoded_again(monkeypatch):
     assert len(words.known) + len(words.older) < 14
 
 
+def test_the_tokenizer_starts_no_threads_of_its_own():
+    script = """if True:
+        import os, sys
+        from pathlib import Path
+        from tern.llm.token_files import _WordIds
+        words = _WordIds(Path(sys.argv[1]).read_text(encoding="utf-8"))
+        before = len(os.listdir("/proc/self/task"))
+        words.encode(" ".join(map(str, range(2000))))
+        print(len(os.listdir("/proc/self/task")) - before)
+    """
+    env = {name: value for name, value in os.environ.items() if name != "TOKENIZERS_PARALLELISM"}
+    env["PYTHONPATH"] = str(Path(__file__).parents[2])
+    assert subprocess.run([sys.executable, "-c", script, TOKENIZER], env=env, capture_output=True, text=True, check=True).stdout == "0\n"
+
+
 def test_token_files_hold_every_text_in_order(documents, spark, tmp_path):
     rows = ODD_ROWS + [(20, "don't  <|endoftext|>stop\u00a0e\u0301 \n\n", "a")]
     got = [tuple(r) for r in token_files.token_digests(documents(rows), TOKENIZER, 1, str(tmp_path / "ids")).collect()]
