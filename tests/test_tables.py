@@ -6,6 +6,7 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
+from tern.operators import quality
 from tern.operators.quality import profile_tables
 from tern.operators.relational import map_to_columns, running_sums
 from tern.plans.cities import city_key
@@ -43,6 +44,23 @@ def test_profile_of_undefined_numbers(spark):
     assert row.distinct_values == 2 and row.min_number == 1.0 and math.isnan(row.mean_number)
 
 
+def test_profile_of_many_values_takes_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(quality, "VALUES_IN_A_TASK", 100, raising=False)
+    coalesce, before = "spark.sql.adaptive.coalescePartitions.enabled", spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set(coalesce, False)
+    spark.sparkContext.setJobGroup("profile", "profile of many values")
+    try:
+        rows = profile_tables({"t": spark.range(1000).select("id", (-F.col("id")).alias("less"))}).collect()
+    finally:
+        spark.conf.unset(coalesce)
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert [r.distinct_values for r in rows] == [1000, 1000]
+    seen = spark.sparkContext.statusTracker()
+    stages = [seen.getStageInfo(stage) for job in seen.getJobIdsForGroup("profile") for stage in seen.getJobInfo(job).stageIds]
+    assert max(stage.numTasks for stage in stages if stage) == 20
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
+
+
 def test_every_key_of_a_map_becomes_a_column(spark):
     frame = spark.createDataFrame([({"b": "1", "x y": "2"},), ({},), (None,), ({"b": None, "q.r": "3"},)], "m map<string,string>")
     table = map_to_columns(frame, "m", declared=["a", "b"])
