@@ -134,6 +134,7 @@ def scan(docs: DataFrame, findings: DataFrame, path: str | None = None, threshol
     if training.select("label").distinct().count() < 2:
         return found.select("doc_id", "start", "end", F.lit(1.0).alias("score"), F.lit(True).alias("secret"))
     forest = RandomForestClassifier(featuresCol="inputs", labelCol="label", numTrees=30, maxDepth=6, seed=11).fit(training)
-    scored = forest.transform(found.withColumn("inputs", array_to_vector("features")))
+    # The trained model keeps a summary with the session, which can't be sent to tasks once the session has observed metrics. A copy has none.
+    scored = forest.copy().transform(found.withColumn("inputs", array_to_vector("features")))
     score = vector_to_array("probability")[1]
     return scored.select("doc_id", "start", "end", score.alias("score"), (score >= threshold).alias("secret"))

@@ -11,6 +11,8 @@ from pathlib import Path
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tern.llm import decontamination, id_codec, mixing, personal_data, quality_classifier, secret_scan, token_files, url_filter
@@ -165,6 +167,17 @@ def test_forest_drops_long_words_and_keeps_keys(documents, spark):
     assert secret_scan.scan(docs, findings.limit(0)).where("NOT secret").count() == 0
 
 
+def test_a_scan_follows_observed_metrics(documents, spark):
+    seen = Observation()
+    spark.range(3).observe(seen, F.count(F.lit(1)).alias("rows")).collect()
+    assert seen.get == {"rows": 3}
+    # Keys made up for the test.
+    keys = [f"{i:02d}ab" * 8 for i in range(20)]
+    docs = documents([(i, f"password = {key}", "a") for i, key in enumerate(keys)])
+    findings = spark.createDataFrame([(i, key, i % 2) for i, key in enumerate(keys)], "doc_id long, value string, label int")
+    assert len(secret_scan.scan(docs, findings).collect()) == 20
+
+
 def test_benchmark_items_are_found_whole_and_slightly_changed(documents, spark):
     item = " ".join(f"q{i}" for i in range(60))
     changed = item.replace("q59", "other")
