@@ -1,15 +1,16 @@
 """Lossless compression of token ids: a range coder driven by predictions from the last two ids.
 
-Ids are cut into blocks.  Every block starts from the tables at the head of the
+Ids are cut into blocks.  Every block starts afresh from the tables at the head of the
 data and has its own checksum, so any block can be read alone.  All blocks of a
 call advance together, one id of every block at a time, which lets numpy do
 each step for hundreds of blocks at once.
 
-For every id the model mixes three predictions: the id that last followed the
-two ids before it (order 2), the one that last followed the id before it
-(order 1), and how common each id is in the data (order 0).  The guesses and
-the weights they are mixed with adapt within a block; a weight depends on how often
-its guess was right when both were as sure as they are now.
+For every id the model mixes three predictions: the id that most often follows the
+two ids before it (order 2), the one that most often follows the id before it
+(order 1), and how common each id is (order 0).  The surer of the two guesses counts.
+How sure it is picks one of eight tables of frequencies, for "as guessed" and for every id.
+All tables are counted before coding, so a step only looks them up.  The coder is the range variant of
+asymmetric numeral systems, which codes from the last id to the first and decodes forwards.
 """
 
 from __future__ import annotations
@@ -18,101 +19,52 @@ import zlib
 
 import numpy as np
 
-MAGIC = 0x4B4D4355
+MAGIC = 0x4B4D4356
 MAX_BLOCK_IDS = 8192
 BLOCKS_AT_ONCE = 1024
-_SLOTS = 4096
-#: Bits of the scale that choices are coded on, of the weights, and of the frequencies of ids.
-_BITS, _MIX_BITS, _ID_BITS = 28, 16, 20
-_SCALE, _ID_SCALE = 1 << _MIX_BITS, 1 << _ID_BITS
-#: No weight falls below this and no frequency below that, so that every id keeps a part of the scale.
-_LEAST, _RAREST = _SCALE // 32, 4
-MOST_KINDS = _ID_SCALE // _RAREST
-_SURE = 3
-#: How likely a guess is right at first, by how sure it is.
-_AT_FIRST = np.array([_SCALE // 16, _SCALE // 3, _SCALE // 2, _SCALE * 3 // 4])
-#: How a kept guess gets less or more sure, by how sure it was, when it was wrong (first four) or right.
-_SURER = np.array([0, -1, -1, -1, 1, 1, 1, 0])
-#: Ids from which the first guesses are taken.
-_LEARNT_FROM = 1 << 18
-_U32 = np.uint64(32)
-_LOW_WORD = np.uint64(0xFFFFFFFF)
-
-
-def _slots(older: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Where the guesses after two ids and after one are kept."""
-    return ((last * 40503 + older * 30011) >> 3) & (_SLOTS - 1), last & (_SLOTS - 1)
-
-
-def _first_guesses(ids: np.ndarray) -> np.ndarray:
-    """For both tables of guesses, the commonest id of each slot."""
-    ids = ids[:_LEARNT_FROM].astype(np.int64)
-    tables = np.zeros((2, _SLOTS), np.int32)
-    for table, slot in zip(tables, _slots(ids[:-2], ids[1:-1])):
-        pairs, counts = np.unique(slot << 32 | ids[2:], return_counts=True)
-        order = np.argsort(counts, kind="stable")
-        table[pairs[order] >> 32] = pairs[order] & 0xFFFFFFFF
-    return tables
-
-
-def _frequencies(counts: np.ndarray) -> np.ndarray:
-    """Where the part of each id begins on a scale of ``_ID_BITS``; the last entry ends the last part."""
-    total = max(1, int(counts.sum()))
-    sizes = counts.astype(np.int64) * (_ID_SCALE - _RAREST * len(counts)) // total + _RAREST
-    return np.append(0, np.cumsum(sizes))
-
-
-class _Model:
-    """The predictions of all blocks, which coder and decoder update alike."""
-
-    def __init__(self, blocks: int, guesses: np.ndarray):
-        rows = np.arange(blocks)
-        self.slots_from, self.mix_from = rows * _SLOTS, rows * 32
-        # Each guess is kept with how sure it is, from 0 to 3, in its two lowest bits.
-        self.guesses = [np.tile(table << 2, blocks) for table in guesses]
-        # How likely the order-2 guess is right, and the order-1 guess if the other is wrong.
-        self.weights = [np.tile(_AT_FIRST[of].astype(np.int64), blocks) for of in (np.arange(32) >> 2 & _SURE, np.arange(32) & _SURE)]
-
-    def predict(self, slots: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """The two guessed ids, and where the weights of the first and of both end on the scale of choices."""
-        self.slots = [self.slots_from + slot for slot in slots]
-        self.kept = two, one = [table.take(slot) for table, slot in zip(self.guesses, self.slots)]
-        guess, other = two >> 2, one >> 2
-        self.context = self.mix_from + (((guess == other) << 4) + ((two & _SURE) << 2) + (one & _SURE))
-        self.odds = first, second = [table.take(self.context) for table in self.weights]
-        both = first + ((_SCALE - first) * second >> _MIX_BITS)
-        return guess, other, first << (_BITS - _MIX_BITS), both << (_BITS - _MIX_BITS)
-
-    def update(self, ids: np.ndarray, right: np.ndarray, other_right: np.ndarray) -> None:
-        for weights, odds, hit in zip(self.weights, self.odds, (right, other_right)):
-            weights[self.context] = odds + ((np.where(hit, _SCALE - _LEAST, _LEAST) - odds) >> 5)
-        fresh = ids << 2
-        for table, slot, kept in zip(self.guesses, self.slots, self.kept):
-            sure = kept & _SURE
-            case = sure + ((kept - sure == fresh) << 2)
-            table[slot] = np.where(case == 0, fresh, kept + _SURER.take(case))
-
-
-class _Range:
-    """One interval for each block; a block's words leave or enter 32 bits at a time."""
-
-    def __init__(self, blocks: int):
-        self.low = np.zeros(blocks, np.uint64)
-        self.width = np.full(blocks, 0xFFFFFFFFFFFFFFFF, np.uint64)
-
-    def narrow(self, start: np.ndarray, size: np.ndarray) -> np.ndarray:
-        """Keep a part of each interval; returns the blocks whose top word is settled."""
-        unit = self.width >> np.uint64(_BITS)
-        self.low += unit * start.view(np.uint64)
-        self.width = unit * size.view(np.uint64)
-        return np.flatnonzero(self.width <= _LOW_WORD)
-
-    def shift(self, at: np.ndarray) -> np.ndarray:
-        """Drop and return the top words of the blocks ``at``; an interval over two top words keeps the first."""
-        low, width = self.low[at], self.width[at]
-        room = (_LOW_WORD - (low & _LOW_WORD)) + np.uint64(1)
-        self.low[at], self.width[at] = low << _U32, np.minimum(width, room) << _U32
-        return low >> _U32
+_SLOTS = 1 << 16
+#: A guess is kept as its id in so many bits, and above them how sure it is.
+_ID_BITS = 18
+MOST_KINDS = 1 << _ID_BITS
+_ID = MOST_KINDS - 1
+#: Shares of right guesses from which a guess is one step surer; below the first, or seen less often than this, there is none.
+_SURER_FROM = np.array([0.06, 0.12, 0.25, 0.4, 0.6, 0.8, 0.95])
+_LEAST_SEEN = 4
+_CLASSES = len(_SURER_FROM) + 1
+#: States of the coder stay between these powers of two; what is above leaves in words of 32 bits.
+_LOW_BITS, _HIGH_BITS = 31, 63
+_WORD = np.uint64(32)
+
+
+def _slots(older: np.ndarray, last: np.ndarray) -> np.ndarray:
+    """Where the guess after two ids is kept."""
+    return (last * 40503 + older * 30011) & (_SLOTS - 1)
+
+
+def _guesses(slots: np.ndarray, ids: np.ndarray, size: int) -> np.ndarray:
+    """For each slot its commonest id and, above ``_ID_BITS``, how sure that guess is."""
+    pairs, counts = np.unique(slots << _ID_BITS | ids, return_counts=True)
+    often = counts >= _LEAST_SEEN
+    pairs, counts = pairs[often], counts[often]
+    order = np.argsort(counts, kind="stable")
+    pairs, counts = pairs[order], counts[order]
+    slot = pairs >> _ID_BITS
+    sure = np.digitize(counts / np.bincount(slots, minlength=size)[slot], _SURER_FROM)
+    table = np.zeros(size, np.int32)
+    table[slot] = np.where(sure > 0, sure << _ID_BITS | pairs & _ID, 0)
+    return table
+
+
+def _parts(counts: np.ndarray, bits: int) -> np.ndarray:
+    """The part of each symbol on its class's scale of ``bits``; symbols that never occur have none."""
+    occurs = counts > 0
+    sizes = occurs + counts * ((1 << bits) - occurs.sum(1, keepdims=True)) // counts.sum(1, keepdims=True)
+    sizes[:, -1] += (1 << bits) - sizes.sum(1)
+    return sizes.ravel()
+
+
+def _scale_bits(kinds: int) -> int:
+    return max(12, kinds.bit_length() + 3)
 
 
 def _steps(count: int) -> int:
@@ -128,57 +80,63 @@ def encode(ids: np.ndarray) -> bytes:
     known = np.flatnonzero(counts)
     if len(known) > MOST_KINDS:
         raise ValueError(f"more than {MOST_KINDS} kinds of ids")
-    lookup = np.zeros(len(counts), np.int32)
+    lookup = np.zeros(len(counts), np.int64)
     lookup[known] = np.arange(len(known))
-    places, counts = lookup[ids], counts[known]
-    guesses, cumulative = _first_guesses(places), _frequencies(counts)
-    steps = _steps(len(ids))
+    steps, kinds = _steps(len(ids)), len(known)
     blocks = -(-len(ids) // steps)
+    places = np.zeros((blocks, steps), np.int64)
+    places.ravel()[: len(ids)] = lookup[ids]
+    last, slots = np.zeros_like(places), np.zeros_like(places)
+    last[:, 1:] = places[:, :-1]
+    slots[:, 1:] = _slots(last[:, :-1], last[:, 1:])
+    places, last, slots = places.ravel(), last.ravel(), slots.ravel()
+    after_two, after_one = _guesses(slots, places, _SLOTS), _guesses(last, places, kinds)
+    guess = np.maximum(after_two[slots], after_one[last])
+    del last, slots
+    # The last symbol of each class stands for "as guessed".
+    symbols = (guess >> _ID_BITS) * (kinds + 1) + np.where(guess & _ID == places, kinds, places)
+    counts = np.bincount(symbols, minlength=_CLASSES * (kinds + 1)).reshape(_CLASSES, kinds + 1)
+    counts[:, -1] = np.maximum(counts[:, -1], 1)
+    sizes = _parts(counts, _scale_bits(kinds))
     header, bodies = [], []
     for first in range(0, blocks, BLOCKS_AT_ONCE):
-        span = slice(first * steps, (first + BLOCKS_AT_ONCE) * steps)
-        part, whole = places[span], ids[span]
-        rows = -(-len(part) // steps)
-        padded = np.zeros(rows * steps, np.int32)
-        padded[: len(part)] = part
-        words, used = _encode_rows(padded.reshape(rows, steps), guesses, cumulative)
-        for row in range(rows):
-            own = whole[row * steps : (row + 1) * steps].astype("<u4")
-            header.append((len(own), used[row], zlib.crc32(own)))
-            bodies.append(words[row, : used[row]].astype("<u4").tobytes())
-    tables = zlib.compress(np.concatenate([np.diff(known, prepend=0), counts, guesses.ravel()]).astype("<u4").tobytes())
-    head = np.array([MAGIC, len(known), len(tables), blocks], "<u4").tobytes()
+        rows = symbols[first * steps : (first + BLOCKS_AT_ONCE) * steps].reshape(-1, steps)
+        words, begins = _encode_rows(rows, sizes, _scale_bits(kinds))
+        for row, begin in enumerate(begins.tolist(), first):
+            own, body = ids[row * steps : (row + 1) * steps].astype("<u4"), words[row - first, begin:]
+            header.append((len(own), len(body), zlib.crc32(own)))
+            bodies.append(body.astype("<u4").tobytes())
+    tables = np.concatenate([np.diff(known, prepend=0), sizes, after_one, after_two]).astype("<u4")
+    # The first bytes of all numbers, then the second ones and so on: like bytes compress better together.
+    tables = zlib.compress(tables.view(np.uint8).reshape(-1, 4).T.tobytes())
+    head = np.array([MAGIC, kinds, len(tables), blocks], "<u4").tobytes()
     return head + tables + np.array(header, "<u4").reshape(-1, 3).tobytes() + b"".join(bodies)
 
 
-def _encode_rows(ids: np.ndarray, guesses: np.ndarray, cumulative: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    blocks, steps = ids.shape
-    model, coder = _Model(blocks, guesses), _Range(blocks)
-    room = steps + 3
-    words, used = np.zeros(blocks * room, np.uint32), np.arange(blocks) * room
+def _encode_rows(symbols: np.ndarray, sizes: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """The words of each row, which fill it from its end, and where they begin."""
+    blocks, steps = symbols.shape
+    starts = ((np.cumsum(sizes) - sizes) & ((1 << bits) - 1)).astype(np.uint64)
+    sizes, scale, full = sizes.astype(np.uint64), np.uint64(bits), np.uint64(_HIGH_BITS - bits)
+    room = steps + 2
+    words, begins = np.zeros(blocks * room, np.uint32), np.arange(1, blocks + 1) * room
+    state = np.full(blocks, 1 << _LOW_BITS, np.uint64)
 
     def put(at: np.ndarray) -> None:
-        own = used[at]
-        words[own] = coder.shift(at)
-        used[at] = own + 1
-
-    older = last = np.zeros(blocks, np.int64)
-    for own in np.ascontiguousarray(ids.T):
-        own = own.astype(np.int64)
-        guess, other, first, both = model.predict(_slots(older, last))
-        right, other_right = own == guess, own == other
-        rest, begin = (1 << _BITS) - both, cumulative.take(own)
-        start = both + (rest * begin >> _ID_BITS)
-        end = both + (rest * cumulative.take(own + 1) >> _ID_BITS)
-        start = np.where(right, 0, np.where(other_right, first, start))
-        put(coder.narrow(start, np.where(right, first, np.where(other_right, both, end)) - start))
-        model.update(own, right, other_right)
-        older, last = last, own
-    coder.width[:] = 1
+        begins[at] -= 1
+        own = state[at]
+        words[begins[at]] = own.astype(np.uint32)
+        state[at] = own >> _WORD
+
+    for own in np.ascontiguousarray(symbols.T)[::-1]:
+        size = sizes.take(own)
+        put(np.flatnonzero(state >> full >= size))
+        whole = state // size
+        state += whole * ((np.uint64(1) << scale) - size) + starts.take(own)
     every = np.arange(blocks)
     put(every)
     put(every)
-    return words.reshape(blocks, room), used - every * room
+    return words.reshape(blocks, room), begins - every * room
 
 
 def decode(data: bytes, only: int | None = None) -> np.ndarray:
@@ -186,49 +144,47 @@ def decode(data: bytes, only: int | None = None) -> np.ndarray:
     magic, kinds, size, blocks = np.frombuffer(data, "<u4", 4).tolist()
     if magic != MAGIC:
         raise ValueError("not a file of coded ids")
-    tables = np.frombuffer(zlib.decompress(data[16 : 16 + size]), "<u4")
-    known, guesses = np.cumsum(tables[:kinds], dtype="<u4"), tables[2 * kinds :].astype(np.int32).reshape(2, _SLOTS)
-    cumulative = _frequencies(tables[kinds : 2 * kinds])
+    tables = np.frombuffer(zlib.decompress(data[16 : 16 + size]), np.uint8).reshape(4, -1).T.copy().view("<u4").ravel()
+    known, sizes, after_one, after_two = np.split(tables, np.cumsum([kinds, _CLASSES * (kinds + 1), kinds]))
+    known, guesses = np.cumsum(known, dtype="<u4"), (after_two.astype(np.int64), after_one.astype(np.int64))
     header = np.frombuffer(data, "<u4", 3 * blocks, 16 + size).reshape(-1, 3).astype(np.int64)
     ends = 16 + size + 12 * blocks + 4 * np.cumsum(header[:, 1])
     wanted, found = range(blocks) if only is None else [only], []
     for first in range(0, len(wanted), BLOCKS_AT_ONCE):
         rows = list(wanted[first : first + BLOCKS_AT_ONCE])
-        words = np.zeros((len(rows), header[rows, 1].max() + 2), np.uint32)
+        words = np.zeros((len(rows), header[rows, 1].max() + 1), np.uint32)
         for i, row in enumerate(rows):
             words[i, : header[row, 1]] = np.frombuffer(data, "<u4", header[row, 1], ends[row] - 4 * header[row, 1])
-        ids = _decode_rows(words, guesses, cumulative, header[rows, 0].max())
+        ids = known[_decode_rows(words, guesses, sizes.astype(np.int64), _scale_bits(kinds), header[rows, 0].max())]
         for i, row in enumerate(rows):
-            own = known[ids[i, : header[row, 0]]]
+            own = ids[i, : header[row, 0]]
             if zlib.crc32(own) != header[row, 2]:
                 raise ValueError(f"block {row} is damaged")
             found.append(own)
     return np.concatenate(found) if found else np.zeros(0, "<u4")
 
 
-def _decode_rows(words: np.ndarray, guesses: np.ndarray, cumulative: np.ndarray, steps: int) -> np.ndarray:
+def _decode_rows(words: np.ndarray, guesses: tuple[np.ndarray, np.ndarray], sizes: np.ndarray, bits: int, steps: int) -> np.ndarray:
     blocks, room = words.shape
-    model, coder = _Model(blocks, guesses), _Range(blocks)
-    code, used = (words[:, 0].astype(np.uint64) << _U32) | words[:, 1], np.arange(blocks) * room + 2
-    words, ends = words.reshape(-1), np.arange(1, blocks + 1) * room - 1
-    seen, top = np.zeros((steps, blocks), np.int32), np.uint64((1 << _BITS) - 1)
+    after_two, after_one = guesses
+    # The symbol at each point of the scales, which follow each other, and what it stands for.
+    symbols, starts = np.repeat(np.arange(len(sizes), dtype=np.int32), sizes), np.cumsum(sizes) - sizes
+    kinds, top = len(after_one), (1 << bits) - 1
+    meant = np.tile(np.append(np.arange(kinds), -1), _CLASSES)
+    state, used = words[:, 0].astype(np.int64) << 32 | words[:, 1], np.arange(blocks) * room + 2
+    words, ends = words.ravel().astype(np.int64), np.arange(1, blocks + 1) * room - 1
+    seen = np.zeros((steps, blocks), np.int32)
     older = last = np.zeros(blocks, np.int64)
     for step in range(steps):
-        guess, other, first, both = model.predict(_slots(older, last))
-        at = np.minimum((code - coder.low) // (coder.width >> np.uint64(_BITS)), top).view(np.int64)
-        rest = (1 << _BITS) - both
-        # The last id whose part begins at or before ``at``, after the same rounding as in the encoder.
-        listed = np.searchsorted(cumulative, (((np.maximum(at - both, 0) + 1) << _ID_BITS) - 1) // rest, "right") - 1
-        guessed, other_guessed = at < first, at < both
-        own = np.where(guessed, guess, np.where(other_guessed, other, np.minimum(listed, len(cumulative) - 2)))
-        start = np.where(guessed, 0, np.where(other_guessed, first, both + (rest * cumulative.take(own) >> _ID_BITS)))
-        end = np.where(guessed, first, np.where(other_guessed, both, both + (rest * cumulative.take(own + 1) >> _ID_BITS)))
-        settled = coder.narrow(start, end - start)
-        coder.shift(settled)
-        follows = used[settled]
-        code[settled] = (code[settled] << _U32) | words[np.minimum(follows, ends[settled])]
-        used[settled] = follows + 1
-        model.update(own, own == guess, own == other)
-        seen[step] = own
-        older, last = last, own
-    return seen.T
+        guess = np.maximum(after_two.take(_slots(older, last)), after_one.take(last))
+        point = (guess >> _ID_BITS << bits) + (state & top)
+        symbol = symbols.take(point)
+        state = sizes.take(symbol) * (state >> bits) + point - starts.take(symbol)
+        at = np.flatnonzero(state < 1 << _LOW_BITS)
+        follows = used[at]
+        state[at] = state[at] << 32 | words[np.minimum(follows, ends[at])]
+        used[at] = follows + 1
+        own = meant.take(symbol)
+        older, last = last, np.where(own < 0, guess & _ID, own)
+        seen[step] = last
+    return np.ascontiguousarray(seen.T)

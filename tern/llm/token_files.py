@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import os
+import struct
 import unicodedata
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import lru_cache
 from pathlib import Path
+from string import punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -21,9 +24,18 @@ from tern.llm.tables import arrow_batches, stored
 IDS_IN_A_ROW = 1 << 20
 #: Texts, and rows of token files, that a task is sent at once.
 _TEXTS_AT_ONCE, _ROWS_AT_ONCE = 100, 1
-#: A task remembers the ids of this many distinct words, and of those it met in the same number before them.
-_REMEMBERED_WORDS = 100_000
-_MARKS = [".", ","]
+#: A Python worker remembers the ids of this many distinct words, and of those it met in the same number before them.
+_REMEMBERED_WORDS = 500_000
+
+
+class _Asking(dict):
+    """A dictionary that asks for what it doesn't hold."""
+
+    def __init__(self, ask: Callable):
+        self.ask = ask
+
+    def __missing__(self, key):
+        return self.ask(key)
 
 
 class _WordIds:
@@ -32,12 +44,14 @@ class _WordIds:
     def __init__(self, tokenizer_json: str):
         # Spark runs a task on each core. Threads of the tokenizer would wait for each other and keep memory of their own.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        self.tokenizer, self.known, self.older = Tokenizer.from_str(tokenizer_json), {}, {}
+        self.tokenizer, self.known, self.older = Tokenizer.from_str(tokenizer_json), _Asking(self._learn), {}
         if self.tokenizer.normalizer is None or self.tokenizer.normalizer.normalize_str("E\u0301\u03a3") != "\u00e9\u03c3":
             raise ValueError("the tokenizer must compose characters and turn them to lower case")
         self.special = [token.content.lower() for token in self.tokenizer.get_added_tokens_decoder().values()]
         # Words reach the tokenizer in lower case, so it need not normalise them again.
         self.normalizer, self.tokenizer.normalizer = self.tokenizer.normalizer, None
+        self.model, self.letters = self.tokenizer.model, _Asking(self._letter)
+        self.keeps_words = all(self._pieces("a" + mark) == ["a", mark] for mark in punctuation)
 
     def encode(self, text: str) -> np.ndarray:
         # Unlike str.lower, the tokenizer has one lower-case sigma for all places in a word.
@@ -47,26 +61,42 @@ class _WordIds:
             ids = self.tokenizer.encode(text, add_special_tokens=False).ids
             self.tokenizer.normalizer = None
             return np.array(ids, "<u4")
-        words = lower.replace("\n", " ").split(" ")
         if len(self.known) > _REMEMBERED_WORDS:
-            self.known, self.older = {}, self.known
-        new = set(words).difference(self.known)
+            self.known, self.older = _Asking(self._learn), self.known
+        return np.frombuffer(b"".join(map(self.known.__getitem__, lower.replace("\n", " ").split(" "))), "<u4")
+
+    def _learn(self, word: str) -> bytes:
+        # The tokenizer cuts between a word and the marks after it, so each is remembered by itself.
+        stem = word.rstrip(punctuation)
+        if len(stem) < len(word) and stem.isalpha() and self.keeps_words:
+            return self.known[stem] + self.known[word[len(stem) :]]
         # Words in use move on, so that only those not met for long are forgotten.
-        again = {word: self.older[word] for word in new if word in self.older}
-        self.known.update(again)
-        new -= again.keys()
-        # A full stop or comma right after a letter is a token of its own.
-        marked = [word for word in new if word[-1:] in _MARKS and word[-2:-1].isalpha()]
-        stems = dict.fromkeys([word[:-1] for word in marked] + _MARKS)
-        self._learn([word for word in stems if word not in self.known])
-        for word in marked:
-            self.known[word] = self.known[word[:-1]] + self.known[word[-1]]
-        self._learn([word for word in new if word not in self.known])
-        return np.frombuffer(b"".join(map(self.known.__getitem__, words)), "<u4")
-
-    def _learn(self, words: list[str]) -> None:
-        for word, coded in zip(words, self.tokenizer.encode_batch_fast(words, add_special_tokens=False)):
-            self.known[word] = np.array(coded.ids, "<u4").tobytes()
+        coded = self.known[word] = self.older[word] if word in self.older else self._encode_word(word)
+        return coded
+
+    def _encode_word(self, word: str) -> bytes:
+        # The tokenizer leaves a word of letters whole for its model, which alone takes half the time.
+        if self.keeps_words and word.isalpha() and " " not in (letters := word.translate(self.letters)):
+            ids = [token.id for token in self.model.tokenize(letters)]
+        else:
+            ids = self.tokenizer.encode(word, add_special_tokens=False).ids
+        return struct.pack(f"<{len(ids)}I", *ids)
+
+    def _pieces(self, word: str) -> list[str]:
+        cut = self.tokenizer.pre_tokenizer
+        return [piece for piece, _ in cut.pre_tokenize_str(word)] if cut else [word]
+
+    def _letter(self, code: int) -> str:
+        """How the model sees a letter within a word; a space if the tokenizer cuts words there."""
+        pieces = self._pieces("a" + chr(code))
+        seen = self.letters[code] = pieces[0][1:] if len(pieces) == 1 else " "
+        return seen
+
+
+@lru_cache(maxsize=1)
+def _word_ids(tokenizer_json: str) -> _WordIds:
+    """One for all tasks that a Python worker runs, as they meet the same words."""
+    return _WordIds(tokenizer_json)
 
 
 def write_token_files(docs: DataFrame, tokenizer_file: str, end_id: int, path: str) -> None:
@@ -81,7 +111,7 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, end_id: int, path: s
     tokenizer_json = Path(tokenizer_file).read_text(encoding="utf-8")
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, part, row = _WordIds(tokenizer_json), TaskContext.get().partitionId(), 0
+        words, part, row = _word_ids(tokenizer_json), TaskContext.get().partitionId(), 0
         doc_ids, counts, ids, size = [], [], [], 0
 
         def full() -> pa.RecordBatch:

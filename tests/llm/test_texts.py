@@ -24,7 +24,7 @@ TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 def test_codes_round_trip_and_damage_shows():
     rng = np.random.default_rng(2)
-    for ids in (np.zeros(0, int), rng.integers(0, 49408, 5000), np.minimum(rng.zipf(1.4, 30000), 49407), np.full(3000, 7)):
+    for ids in (np.zeros(0, int), rng.integers(0, 49408, 5000), np.minimum(rng.zipf(1.4, 30000), 49407), np.full(3000, 7), np.arange(id_codec.MOST_KINDS)):
         data = id_codec.encode(ids)
         assert (id_codec.decode(data) == ids).all()
     many = np.minimum(rng.zipf(1.4, 3000), 49407)
@@ -60,6 +60,16 @@ def test_forgotten_words_are_encoded_again(monkeypatch):
     assert len(words.known) + len(words.older) < 14
 
 
+def test_words_are_encoded_once_whatever_marks_follow_them_and_for_all_tasks():
+    plain, text = Tokenizer.from_file(TOKENIZER), Path(TOKENIZER).read_text(encoding="utf-8")
+    words = token_files._word_ids(text)
+    # Made up: one word with several marks, contractions, and letters of other scripts.
+    for line in ["tea) tea?! tea: tea's tea' tea_ tea%%% \"tea\"", "\u00e9t\u00e9; \u0434\u0430! \u8336, \u0915\u093f. \u02b0a \u00aa. na\u00efve... x2) \u00bd."]:
+        assert words.encode(line).tolist() == plain.encode(line, add_special_tokens=False).ids
+    assert "tea" in words.known and not {"tea)", "tea?!", "tea%%%"} & words.known.keys()
+    assert token_files._word_ids(text[:9] + text[9:]) is words
+
+
 def test_the_tokenizer_starts_no_threads_of_its_own():
     script = """if True:
         import os, sys
